@@ -15,10 +15,10 @@ from advertflow.schemas import WHOLE
 
 ColumnLike = Column | str
 
-NBSP = " "
+NBSP = "\u00a0"
 
 # A plain decimal numeral: optional sign, digits, optionally a point and digits.
-_NUMERAL = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
+NUMERAL_DECIMAL = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
 # A date written as yyyy-MM-dd.
 _ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
@@ -34,7 +34,7 @@ def parse_whole_number(c: ColumnLike) -> Column:
     text give NULL, as does a value too large for 38 digits.
     """
     c = col(c)
-    return F.when(c.rlike(_NUMERAL), c.try_cast(WHOLE))
+    return F.when(c.rlike(NUMERAL_DECIMAL), c.try_cast(WHOLE))
 
 
 def whole_number_or_zero(c: ColumnLike) -> Column:

@@ -188,3 +188,116 @@ STAGE_SQL = {
     "WHERE NOT del_missing AND NOT del_tiny AND NOT del_oversized AND NOT del_sale",
     "drop_rent_outliers": CLEAN_LISTINGS_SQL,
 }
+
+
+KEYED_SQL = f"WITH {BUILD_LISTINGS_CTE}, keyed AS (SELECT *, {KEY} AS calculated FROM listings)"
+RANKED_SQL = (
+    f"{KEYED_SQL}, ranked AS (SELECT *, row_number() OVER (PARTITION BY calculated ORDER BY {LATEST_FIRST}) AS cc "
+    "FROM keyed)"
+)
+
+COMPOSITE_KEY_SQL = f"{KEYED_SQL} SELECT Id, calculated FROM keyed"
+RANK_WITHIN_KEY_SQL = f"{RANKED_SQL} SELECT Id, calculated, Date, CAST(cc AS INTEGER) AS cc FROM ranked"
+LIST_DUPLICATES_SQL = (
+    f"{RANKED_SQL} SELECT calculated, CAST(cc AS INTEGER) AS cc, {LISTING_SELECT} FROM ranked WHERE cc > 1 "
+    "ORDER BY calculated, Date DESC NULLS FIRST"
+)
+DELETE_BY_KEYS_SQL = (
+    f"{RANKED_SQL} SELECT {LISTING_SELECT} FROM keyed WHERE Id NOT IN (SELECT Id FROM ranked WHERE cc > 1)"
+)
+ADD_COLUMN_SQL = (
+    f"WITH {TRACE_CTE} SELECT {_stage_select('a0', normalized=False)}, CAST(NULL AS BIGINT) AS PricePerM2 FROM trace"
+)
+EXTRACT_AREA_TITLE_SQL = f"WITH {TRACE_CTE} SELECT Id, T FROM trace"
+EXTRACT_AREA_DESCRIPTION_SQL = f"WITH {TRACE_CTE} SELECT Id, D FROM trace"
+EXTRACT_AREA_FIRST_SQL = f"WITH {TRACE_CTE} SELECT Id, N FROM trace"
+FILTER_MISSING_AREA_SQL = (
+    f"WITH {TRACE_CTE} SELECT {_stage_select('a0', normalized=False)} FROM trace WHERE a0 IS NULL OR a0 = 0"
+)
+FILTER_ID_EXCEPTIONS_SQL = STAGE_SQL["dedup_keep_latest"]
+FILTER_LAYOUT_SQL = (
+    f"WITH {TRACE_CTE}, n AS (SELECT Id, replace(Title, chr(160), ' ') AS Title FROM trace) "
+    f"SELECT Id, Title FROM n WHERE {MARKED}"
+)
+FILTER_ON_DATE_SQL = (
+    f"WITH {CLEAN_LISTINGS_CTE} SELECT * FROM clean WHERE Date = DATE '2021-02-10' AND propertyType = 'apartment'"
+)
+AREA_ORIGIN_SQL = f"""WITH {TRACE_CTE}
+SELECT Id, a5 AS livingArea,
+    CASE WHEN hit_large THEN 'large' WHEN hit_small THEN 'small' WHEN hit_huge THEN 'huge'
+         WHEN (a0 IS NULL OR a0 = 0) AND (a1 IS NULL OR a1 = 0) THEN 'description'
+         WHEN a0 IS NULL OR a0 = 0 THEN 'title' ELSE 'stored' END AS origin
+FROM trace WHERE {CLEAN_WHERE}"""
+
+REVIEW_MISSING_AREA_SQL = f"""WITH {TRACE_CTE}
+SELECT Id, replace(Title, chr(160), ' ') AS Title, a2 AS livingArea, replace(Description, chr(160), ' ') AS Description,
+    propertyType, T AS extracted_area, D AS extracted_area_d
+FROM trace WHERE apt AND (a2 IS NULL OR a2 = 0) ORDER BY extracted_area NULLS LAST"""
+REVIEW_AREA_HUGE_SQL = f"""WITH {TRACE_CTE}
+SELECT Id, replace(Title, chr(160), ' ') AS Title, a2 AS livingArea, D AS extracted_area_d,
+    replace(Description, chr(160), ' ') AS Description, propertyType
+FROM trace WHERE NOT del_missing AND hit_huge ORDER BY livingArea"""
+REVIEW_AREA_SMALL_SQL = f"""WITH {TRACE_CTE}
+SELECT Id, replace(Title, chr(160), ' ') AS Title, a3 AS livingArea, N AS extracted_area_first, D AS extracted_area_d,
+    replace(Description, chr(160), ' ') AS Description, propertyType
+FROM trace WHERE NOT del_missing AND hit_small ORDER BY livingArea"""
+REVIEW_AREA_LARGE_SQL = f"""WITH {TRACE_CTE}
+SELECT Id, replace(Title, chr(160), ' ') AS Title, a4 AS livingArea, D AS extracted_area_d,
+    replace(Description, chr(160), ' ') AS Description, propertyType
+FROM trace WHERE NOT del_missing AND hit_large ORDER BY livingArea"""
+REVIEW_AREA_OUTLIERS_SQL = f"""WITH {TRACE_CTE}
+SELECT rule, * EXCLUDE (rule, part) FROM (
+    SELECT 'tiny' AS rule, 0 AS part, {_stage_select('a5')} FROM trace WHERE NOT del_missing AND del_tiny
+    UNION ALL
+    SELECT 'oversized', 1, {_stage_select('a5')} FROM trace WHERE NOT del_missing AND NOT del_tiny AND del_oversized
+) ORDER BY part, livingArea"""
+REVIEW_PRICE_PER_M2_SQL = f"""WITH {TRACE_CTE}
+SELECT {_stage_select('a5', ppm2=True)} FROM trace
+WHERE NOT del_missing AND NOT del_tiny AND NOT del_oversized AND apt ORDER BY PricePerM2"""
+REVIEW_PRICE_OUTLIERS_SQL = f"""WITH {TRACE_CTE}
+SELECT rule, * EXCLUDE (rule, part, sortkey) FROM (
+    SELECT 'sale' AS rule, 0 AS part, -Price AS sortkey, {_stage_select('a5', ppm2=True)} FROM trace
+    WHERE NOT del_missing AND NOT del_tiny AND NOT del_oversized AND del_sale
+    UNION ALL
+    SELECT 'rent', 1, Price, {_stage_select('a5', ppm2=True)} FROM trace
+    WHERE NOT del_missing AND NOT del_tiny AND NOT del_oversized AND NOT del_sale AND del_rent
+) ORDER BY part, sortkey"""
+
+AUDIT_COUNTS_SQL = f"""WITH {TRACE_CTE},
+c AS (SELECT
+    (SELECT count(*) FROM listings) AS s1,
+    (SELECT count(*) FROM listings) - count(*) AS s2,
+    count(*) AS s3,
+    count(*) FILTER (WHERE a0 IS NULL OR a0 = 0) AS s4,
+    count(*) FILTER (WHERE a1 IS NULL OR a1 = 0) AS s5,
+    count(*) FILTER (WHERE del_missing) AS s6,
+    count(*) FILTER (WHERE NOT del_missing AND hit_huge) AS s7,
+    count(*) FILTER (WHERE NOT del_missing AND hit_small) AS s8,
+    count(*) FILTER (WHERE NOT del_missing AND hit_large) AS s9,
+    count(*) FILTER (WHERE NOT del_missing AND del_tiny) AS s10,
+    count(*) FILTER (WHERE NOT del_missing AND NOT del_tiny AND del_oversized) AS s11,
+    count(*) FILTER (WHERE NOT del_missing AND NOT del_tiny AND NOT del_oversized AND ppm2 IS NOT NULL) AS s12,
+    count(*) FILTER (WHERE NOT del_missing AND NOT del_tiny AND NOT del_oversized AND del_sale) AS s13,
+    count(*) FILTER (WHERE NOT del_missing AND NOT del_tiny AND NOT del_oversized AND NOT del_sale AND del_rent)
+        AS s14
+    FROM trace)
+SELECT CAST(step_no AS INTEGER) AS step_no, step, CAST(rows_affected AS BIGINT) AS rows_affected FROM (
+    SELECT 1 AS step_no, 'build_listings' AS step, s1 AS rows_affected FROM c UNION ALL
+    SELECT 2, 'dedup_keep_latest', s2 FROM c UNION ALL
+    SELECT 3, 'normalize_nbsp', s3 FROM c UNION ALL
+    SELECT 4, 'fill_area_title', s4 FROM c UNION ALL
+    SELECT 5, 'fill_area_description', s5 FROM c UNION ALL
+    SELECT 6, 'drop_missing_area', s6 FROM c UNION ALL
+    SELECT 7, 'repair_area_huge', s7 FROM c UNION ALL
+    SELECT 8, 'repair_area_small', s8 FROM c UNION ALL
+    SELECT 9, 'repair_area_large', s9 FROM c UNION ALL
+    SELECT 10, 'drop_tiny_area', s10 FROM c UNION ALL
+    SELECT 11, 'drop_oversized_apartments', s11 FROM c UNION ALL
+    SELECT 12, 'price_per_m2', s12 FROM c UNION ALL
+    SELECT 13, 'drop_sale_outliers', s13 FROM c UNION ALL
+    SELECT 14, 'drop_rent_outliers', s14 FROM c)"""
+
+DUPLICATE_RATE_BY_SOURCE_SQL = f"""{RANKED_SQL}
+SELECT Source, count(*) AS listings, count(*) FILTER (WHERE cc > 1) AS removed,
+    count(*) FILTER (WHERE cc > 1) / count(*) AS removed_share
+FROM ranked GROUP BY Source"""
