@@ -24,6 +24,8 @@ from advertflow.plans import reviews as V
 from advertflow.plans import side_tables as S
 from advertflow.schemas import LISTING_COLUMNS
 from advertflow.sources import tables as TB
+from advertflow.streaming import listings_stream as ST
+from advertflow.streaming import upsert_log
 
 MAIN_TABLE = "main_table"
 SALARY_TABLE = "salary_table"
@@ -333,3 +335,33 @@ def approx_distinct_listing_keys(spark: SparkSession, data_dir: str) -> DataFram
 
 def approx_price_per_m2_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.approx_price_per_m2_quantiles(_clean(spark, data_dir))
+
+
+# --- streaming --------------------------------------------------------------------------
+# Each run takes a fresh folder under the session's checkpoint directory for its
+# checkpoint and change log, processes every file available and returns the result.
+
+
+def daily_new_listings_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    run = upsert_log.run_folder(spark, "daily_new_listings_stream")
+    query = ST.start_daily_new_listings(
+        ST.raw_stream(spark, data_dir), TB.region_rules(spark, data_dir), f"{run}/checkpoint", f"{run}/log"
+    )
+    query.awaitTermination()
+    return ST.current_daily_new_listings(spark, f"{run}/log")
+
+
+def clean_listings_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    run = upsert_log.run_folder(spark, "clean_listings_stream")
+    query = ST.start_clean_listings(
+        ST.raw_stream(spark, data_dir), TB.region_rules(spark, data_dir), f"{run}/checkpoint", f"{run}/log"
+    )
+    query.awaitTermination()
+    return ST.current_clean_listings(spark, f"{run}/log")
+
+
+def merge_rescrapes(spark: SparkSession, data_dir: str) -> DataFrame:
+    run = upsert_log.run_folder(spark, "merge_rescrapes")
+    query = ST.start_merge_rescrapes(ST.raw_stream(spark, data_dir), f"{run}/checkpoint", f"{run}/log")
+    query.awaitTermination()
+    return ST.current_rescrapes(spark, f"{run}/log")

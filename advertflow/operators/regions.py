@@ -10,8 +10,8 @@ ignored.
 Two strategies give the same answer:
 
 * compiled (default): the rule table is small, so it is read once on the
-  driver after its row count has been checked against ``MAX_COMPILED_RULES``
-  and turned into one ``CASE WHEN`` expression.  Classification is then a
+  driver, at most ``MAX_COMPILED_RULES`` rows of it, and turned into one
+  ``CASE WHEN`` expression.  Classification is then a
   projection inside the scan stage: no join, no shuffle, no Python per row.
 * joined: for rule tables beyond that bound.  District rules become an
   equi-join on the district; address rules are matched against the distinct
@@ -35,13 +35,22 @@ _GRAM = 3
 _KINDS = ("district", "address")
 
 
-def _rule_groups(rules: DataFrame) -> list[tuple[str, list[str], list[str]]]:
-    """Rules in trial order as (region, districts, address fragments)."""
+def _bounded_rules(rules: DataFrame, max_rows: int) -> list | None:
+    """The usable rule rows, or None when there are more than ``max_rows``.
+
+    One small job: at most ``max_rows + 1`` rows ever reach the driver.
+    """
     rows = (
         rules.where(F.col("match_kind").isin(*_KINDS) & (F.col("match_value") != ""))
         .select("rule_order", "region", "match_kind", "match_value")
+        .limit(max_rows + 1)
         .collect()
     )
+    return rows if len(rows) <= max_rows else None
+
+
+def _rule_groups(rows: list) -> list[tuple[str, list[str], list[str]]]:
+    """Rules in trial order as (region, districts, address fragments)."""
     grouped: dict[tuple[int, str], dict[str, list[str]]] = {}
     for r in rows:
         slot = grouped.setdefault((r["rule_order"], r["region"]), {k: [] for k in _KINDS})
@@ -84,9 +93,10 @@ def classify_region(
     max_compiled_rules: int = MAX_COMPILED_RULES,
 ) -> DataFrame:
     """Adds column ``out``: the region of the first matching rule, else ``default``."""
-    if rules.count() <= max_compiled_rules:
+    rows = _bounded_rules(rules, max_compiled_rules)
+    if rows is not None:
         lowered = "__address_lower"
-        expr = region_expression(_rule_groups(rules), F.col(district), F.col(lowered), default)
+        expr = region_expression(_rule_groups(rows), F.col(district), F.col(lowered), default)
         # The lower-cased address is computed once per row and shared by all
         # rules.  The region comes out of a one-element generator: a later
         # filter on it (such as dropping unrecognised adverts) is then applied

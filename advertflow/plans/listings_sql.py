@@ -301,3 +301,6 @@ DUPLICATE_RATE_BY_SOURCE_SQL = f"""{RANKED_SQL}
 SELECT Source, count(*) AS listings, count(*) FILTER (WHERE cc > 1) AS removed,
     count(*) FILTER (WHERE cc > 1) / count(*) AS removed_share
 FROM ranked GROUP BY Source"""
+
+DAILY_NEW_LISTINGS_STREAM_SQL = f"WITH {BUILD_LISTINGS_CTE} SELECT Date, Region, count(*) AS listings FROM listings GROUP BY Date, Region"
+CLEAN_LISTINGS_STREAM_SQL = CLEAN_LISTINGS_SQL

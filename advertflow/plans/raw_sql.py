@@ -83,3 +83,14 @@ UNRECOGNIZED_DISTRICTS_SQL = f"""WITH d AS (
     SELECT data_address, {DISTRICT} AS District FROM listing_items WHERE {RAW_FILTER}),
 r AS (SELECT *, {REGION_OF.format(district='District', address='data_address')} AS Region FROM d)
 SELECT District, count(*) AS rows FROM r WHERE Region = 'Not recognized' GROUP BY District"""
+
+MERGE_RESCRAPES_SQL = """SELECT * EXCLUDE (ts, rn) FROM (
+    SELECT *, TRY_CAST(updatedAt AS TIMESTAMPTZ) AS ts,
+        row_number() OVER (PARTITION BY id ORDER BY TRY_CAST(updatedAt AS TIMESTAMPTZ) DESC NULLS LAST,
+            createdAt DESC NULLS LAST, updatedAt DESC NULLS LAST, data_title DESC NULLS LAST,
+            data_description DESC NULLS LAST, data_arrangement DESC NULLS LAST, data_offerType DESC NULLS LAST,
+            data_type DESC NULLS LAST, data_priceTotal DESC NULLS LAST, data_priceCurrency DESC NULLS LAST,
+            data_livingArea DESC NULLS LAST, data_url DESC NULLS LAST,
+            googleGeometry_location_coordinates_0 DESC NULLS LAST, googleGeometry_location_coordinates_1 DESC NULLS LAST,
+            data_address DESC NULLS LAST, data_city DESC NULLS LAST, data_district DESC NULLS LAST) AS rn
+    FROM listing_items) WHERE rn = 1"""
