@@ -18,6 +18,7 @@ from advertflow.operators import dedup as DD
 from advertflow.operators import relational as R
 from advertflow.plans import analytics as A
 from advertflow.plans import listings as L
+from advertflow.plans import models as M
 from advertflow.plans import profiles as P
 from advertflow.plans import raw as RAW
 from advertflow.plans import reviews as V
@@ -365,3 +366,19 @@ def merge_rescrapes(spark: SparkSession, data_dir: str) -> DataFrame:
     query = ST.start_merge_rescrapes(ST.raw_stream(spark, data_dir), f"{run}/checkpoint", f"{run}/log")
     query.awaitTermination()
     return ST.current_rescrapes(spark, f"{run}/log")
+
+
+# --- models -------------------------------------------------------------------------------
+
+
+def price_per_m2_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every cleaned advert scored by a price-per-m² model trained on four fifths of them."""
+    clean = _clean(spark, data_dir)
+    return M.score_price_per_m2(clean, M.fit_price_per_m2(clean))
+
+
+def missing_area_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Adverts the cleaning job deletes for want of an area, with an area predicted from the rest."""
+    trace = _trace(spark, data_dir)
+    clean = L.stage(trace, "drop_rent_outliers")
+    return M.predict_missing_area(trace, M.fit_missing_area(clean))
