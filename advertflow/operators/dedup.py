@@ -9,6 +9,11 @@ rerun picks the same row.
 per-partition top-1 before the shuffle and a final top-1 after it
 (``WindowGroupLimit``), so every mapper sends at most one row per key and a
 key holding a large share of the rows cannot overload one task.
+
+``rank_latest`` numbers every row of a key.  A plain window over the key
+would sort a hot key's rows in one task; instead positions are assembled
+from pieces no larger than one input split plus a running sum over one small
+row per piece (see its docstring).
 """
 
 from __future__ import annotations
@@ -48,9 +53,45 @@ def rank_latest(
     rest: Sequence[str] = (),
     out: str = "cc",
 ) -> DataFrame:
-    """Numbers the rows of each key from 1, newest first."""
-    w = Window.partitionBy(key).orderBy(*latest_first(date, tiebreak, rest))
-    return df.withColumn(out, F.row_number().over(w))
+    """Numbers the rows of each key from 1, newest first, ties by smallest id.
+
+    Rows equal in key, date and id (a tie group) take consecutive numbers; among
+    them, rows from earlier input partitions come first, then ``rest`` decides.
+    Positions are assembled from bounded pieces, so neither a key nor a group of
+    identical rows holding a large share of the table lands in one task:
+
+    1. Every row is numbered within its tie group *and* input partition (groups
+       no larger than one input split).
+    2. Per (tie group, input partition) the rows are counted, a map-side
+       combined aggregation that collapses copies before the shuffle.
+    3. A running sum of those counts over each key, ordered by date, id and
+       input partition, gives every piece's starting offset.  This window reads
+       one small row per piece, never the adverts themselves.
+    4. Offsets are joined back on the piece; the join reuses the partitioning of
+       step 1, so the adverts are shuffled once.
+    """
+    part, local, start, count = "__part", "__local", "__start", "__n"
+    # Non-null sort columns whose ascending order is: date descending with NULL
+    # first, then id ascending with NULL last.
+    tie = {
+        "__k": F.col(key),
+        "__o": F.coalesce(-F.unix_date(F.col(date)), F.lit(-(2**31))),
+        "__in": F.col(tiebreak).isNull(),
+        "__i": F.coalesce(F.col(tiebreak), F.lit("")),
+    }
+    pieces = list(tie) + [part]
+    rows = df.withColumns(tie).withColumn(part, F.spark_partition_id())
+    within = Window.partitionBy(*pieces).orderBy(*[F.col(c).asc_nulls_first() for c in rest])
+    numbered = rows.withColumn(local, F.row_number().over(within))
+    sizes = rows.groupBy(*pieces).agg(F.count(F.lit(1)).alias(count))
+    earlier = (
+        Window.partitionBy("__k")
+        .orderBy("__o", "__in", "__i", part)
+        .rowsBetween(Window.unboundedPreceding, -1)
+    )
+    offsets = sizes.withColumn(start, F.coalesce(F.sum(count).over(earlier), F.lit(0))).drop(count)
+    ranked = numbered.join(offsets, pieces)
+    return ranked.withColumn(out, (F.col(start) + F.col(local)).cast("int")).drop(*pieces, local, start)
 
 
 def duplicates(
@@ -63,6 +104,10 @@ def duplicates(
 def keep_latest(
     df: DataFrame, key: str, date: str = "Date", tiebreak: str = "Id", rest: Sequence[str] = ()
 ) -> DataFrame:
-    """One row per key: the newest, ties broken by the smallest id, then by ``rest``."""
-    ranked = rank_latest(df, key, date, tiebreak, rest, "__rank")
-    return ranked.where(F.col("__rank") == 1).drop("__rank")
+    """One row per key: the newest, ties broken by the smallest id, then by ``rest``.
+
+    A ``row_number() = 1`` filter, which Spark runs as a top-1 per key before
+    and after the shuffle.
+    """
+    w = Window.partitionBy(key).orderBy(*latest_first(date, tiebreak, rest))
+    return df.withColumn("__rank", F.row_number().over(w)).where(F.col("__rank") == 1).drop("__rank")
