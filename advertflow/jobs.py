@@ -253,8 +253,7 @@ def area_origin(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def audit_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    listings = _listings(spark, data_dir)
-    return V.audit_counts(listings, L.cleaning_trace(listings))
+    return V.audit_counts(_listings(spark, data_dir))
 
 
 # --- review reports ------------------------------------------------------------

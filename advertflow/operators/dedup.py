@@ -111,3 +111,36 @@ def keep_latest(
     """
     w = Window.partitionBy(key).orderBy(*latest_first(date, tiebreak, rest))
     return df.withColumn("__rank", F.row_number().over(w)).where(F.col("__rank") == 1).drop("__rank")
+
+
+def _newest_first_fields(date: str, tiebreak: str, rest: Sequence[str]) -> list[Column]:
+    """Struct fields whose ascending order is the ``latest_first`` order."""
+    d = F.col(date)
+    return [
+        d.isNotNull().alias("__o1"),
+        F.coalesce(-F.unix_date(d), F.lit(0)).alias("__o2"),
+        F.col(tiebreak).isNull().alias("__o3"),
+        F.col(tiebreak).alias("__o4"),
+        *[F.col(c).alias(f"__o_{c}") for c in rest],
+    ]
+
+
+def latest_by_aggregate(
+    df: DataFrame,
+    key: str,
+    date: str = "Date",
+    tiebreak: str = "Id",
+    rest: Sequence[str] = (),
+    count: str | None = None,
+) -> DataFrame:
+    """The same survivors as ``keep_latest``, as an order-independent ``min`` aggregation.
+
+    Works on streaming frames (state: one survivor per key) and combines
+    map-side like any aggregation.  With ``count``, also the number of rows
+    each key had.
+    """
+    payload = [c for c in df.columns if c != key]
+    best = F.min(F.struct(*_newest_first_fields(date, tiebreak, rest), *[F.col(c) for c in payload]))
+    aggs = [best.alias("__best")] + ([F.count(F.lit(1)).alias(count)] if count else [])
+    out = df.groupBy(key).agg(*aggs)
+    return out.select(key, *[F.col("__best")[c].alias(c) for c in payload], *([count] if count else []))

@@ -5,7 +5,7 @@ the rule would change or delete, at the point of the job where it runs.  All
 of them read the same deduplicated trace (``listings.cleaning_trace``), where
 the area after each step and every rule's outcome are already recorded per
 row, so a report is a filter and a projection, and the audit counts are one
-aggregation over the trace.
+aggregation over the traced survivors.
 """
 
 from __future__ import annotations
@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from advertflow.config import DEFAULT_RULES, CleaningRules
+from advertflow.operators.dedup import LISTING_TIEBREAK, latest_by_aggregate, listing_key
 from advertflow.plans import listings as L
 from advertflow.schemas import CLEAN_COLUMNS, LISTING_COLUMNS
 
@@ -160,17 +162,23 @@ AUDIT_STEPS = (
 )
 
 
-def audit_counts(listings: DataFrame, trace: DataFrame) -> DataFrame:
+def audit_counts(listings: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
     """Rows each cleaning step touched, in step order (step_no 1 to 14).
 
-    Two aggregations: the row count of the first table, and one pass over the
-    deduplicated trace counting every step's rule at once.
+    One scan and one shuffle: deduplication as an aggregation that also counts
+    each key's rows (so the first table's size and the rows deduplication
+    removes come out of the same pass), then one aggregation over the traced
+    survivors counting every step's rule at once.
     """
+    keyed = listings.withColumn(L.KEY, listing_key())
+    traced = L.add_cleaning_trace(keyed, rules)
+    trace = latest_by_aggregate(traced, L.KEY, rest=LISTING_TIEBREAK, count="__rows")
     before = F.col(L.AREA_STORED)
     kept_after_missing = ~F.col(L.DEL_MISSING)
     kept_after_oversized = kept_after_missing & ~F.col(L.DEL_TINY) & ~F.col(L.DEL_OVERSIZED)
     counts = trace.agg(
-        F.count(F.lit(1)).alias("survivors"),
+        F.sum("__rows").alias("build_listings"),
+        F.count(F.lit(1)).alias("normalize_nbsp"),
         F.count_if(before.isNull() | (before == 0)).alias("fill_area_title"),
         F.count_if(F.col(L.AREA_TITLE).isNull() | (F.col(L.AREA_TITLE) == 0)).alias("fill_area_description"),
         F.count_if(F.col(L.DEL_MISSING)).alias("drop_missing_area"),
@@ -184,20 +192,12 @@ def audit_counts(listings: DataFrame, trace: DataFrame) -> DataFrame:
         F.count_if(kept_after_oversized & F.col(L.PPM2).isNotNull()).alias("price_per_m2"),
         F.count_if(kept_after_oversized & F.col(L.DEL_SALE)).alias("drop_sale_outliers"),
         F.count_if(kept_after_oversized & ~F.col(L.DEL_SALE) & F.col(L.DEL_RENT)).alias("drop_rent_outliers"),
-    )
-    built = listings.agg(F.count(F.lit(1)).alias("build_listings"))
-    # Two single-row aggregates, combined by a union and a sum over their rows.
-    combined = built.unionByName(counts, allowMissingColumns=True)
-    both = combined.agg(*[F.sum(c).alias(c) for c in combined.columns])
-    both = both.withColumns(
-        {
-            "dedup_keep_latest": F.col("build_listings") - F.col("survivors"),
-            "normalize_nbsp": F.col("survivors"),
-        }
-    )
+    ).withColumn("dedup_keep_latest", F.col("build_listings") - F.col("normalize_nbsp"))
     stacked = ", ".join(f"{i}, '{s}', `{s}`" for i, s in enumerate(AUDIT_STEPS, start=1))
-    return both.selectExpr(f"stack({len(AUDIT_STEPS)}, {stacked}) AS (step_no, step, rows_affected)").select(
-        F.col("step_no").cast("int"), "step", F.col("rows_affected").cast("bigint")
+    return counts.selectExpr(f"stack({len(AUDIT_STEPS)}, {stacked}) AS (step_no, step, rows_affected)").select(
+        F.col("step_no").cast("int"),
+        "step",
+        F.coalesce(F.col("rows_affected"), F.lit(0)).cast("bigint").alias("rows_affected"),
     )
 
 

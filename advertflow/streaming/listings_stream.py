@@ -24,12 +24,12 @@ as one row per key.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from advertflow.config import DEFAULT_RULES, CleaningRules
-from advertflow.operators.dedup import LISTING_TIEBREAK, listing_key
+from advertflow.operators.dedup import LISTING_TIEBREAK, latest_by_aggregate, listing_key
 from advertflow.plans import listings as L
 from advertflow.plans.raw import RAW_COLUMNS
 from advertflow.schemas import LISTING_ITEMS
@@ -76,23 +76,9 @@ def current_daily_new_listings(spark: SparkSession, log: str) -> DataFrame:
 # --- cleaned adverts -------------------------------------------------------------
 
 
-def _newest_first(rest: tuple[str, ...]) -> list[Column]:
-    """Sort fields whose ascending order is: newest date (NULL first), smallest id, then ``rest``."""
-    date = F.col("Date")
-    return [
-        date.isNotNull().alias("__o1"),
-        F.coalesce(-F.unix_date(date), F.lit(0)).alias("__o2"),
-        F.col("Id").isNull().alias("__o3"),
-        F.col("Id").alias("__o4"),
-        *[F.col(c).alias(f"__o_{c}") for c in rest],
-    ]
-
-
-def survivors(traced: DataFrame, key: str = L.KEY, rules_rest: tuple[str, ...] = LISTING_TIEBREAK) -> DataFrame:
+def survivors(traced: DataFrame, key: str = L.KEY) -> DataFrame:
     """One row per key: the newest advert, as an order-independent ``min`` aggregation."""
-    payload = [c for c in traced.columns if c != key]
-    best = F.min(F.struct(*_newest_first(rules_rest), *[F.col(c) for c in payload]))
-    return traced.groupBy(key).agg(best.alias("__best")).select(key, *[F.col("__best")[c].alias(c) for c in payload])
+    return latest_by_aggregate(traced, key, rest=LISTING_TIEBREAK)
 
 
 def traced_stream(raw: DataFrame, region_rules: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
