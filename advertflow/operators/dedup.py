@@ -113,7 +113,7 @@ def keep_latest(
     return df.withColumn("__rank", F.row_number().over(w)).where(F.col("__rank") == 1).drop("__rank")
 
 
-def _newest_first_fields(date: str, tiebreak: str, rest: Sequence[str]) -> list[Column]:
+def newest_first_fields(date: str, tiebreak: str, rest: Sequence[str]) -> list[Column]:
     """Struct fields whose ascending order is the ``latest_first`` order."""
     d = F.col(date)
     return [
@@ -140,7 +140,7 @@ def latest_by_aggregate(
     each key had.
     """
     payload = [c for c in df.columns if c != key]
-    best = F.min(F.struct(*_newest_first_fields(date, tiebreak, rest), *[F.col(c) for c in payload]))
+    best = F.min(F.struct(*newest_first_fields(date, tiebreak, rest), *[F.col(c) for c in payload]))
     aggs = [best.alias("__best")] + ([F.count(F.lit(1)).alias(count)] if count else [])
     out = df.groupBy(key).agg(*aggs)
     return out.select(key, *[F.col("__best")[c].alias(c) for c in payload], *([count] if count else []))

@@ -9,11 +9,11 @@ fixed-size side tables broadcast them after checking their size.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from advertflow.functions.columns import NUMERAL_DECIMAL
-from advertflow.operators.dedup import LISTING_TIEBREAK, keep_latest
+from advertflow.operators.dedup import LISTING_TIEBREAK, newest_first_fields
 from advertflow.operators.joins import broadcast_if_small
 
 
@@ -88,23 +88,27 @@ def rent_to_wage(clean: DataFrame, salaries: DataFrame) -> DataFrame:
 def duplicate_rate_by_source(keyed_listings: DataFrame, key: str = "calculated") -> DataFrame:
     """Per portal: first-table adverts, how many deduplication removes, and the share.
 
-    Removed rows are all rows but each key's survivor, so the count needs no
-    full ranking: rows per portal minus survivors per portal.  The survivors
-    come from the top-1 deduplication, which reduces every key map-side.
+    Every row but its key's survivor is removed, so no full ranking is needed.
+    One scan, and only narrow rows are shuffled:
+
+    1. per (key, portal): the row count and the portal's best row in
+       deduplication order (a map-side combined aggregation);
+    2. per key (a window over at most one row per portal): which portal holds
+       the key's survivor;
+    3. per portal: rows, minus one for every key whose survivor it holds.
     """
-    rows = keyed_listings.groupBy("Source").agg(F.count(F.lit(1)).alias("listings"))
-    kept = (
-        keep_latest(keyed_listings, key, rest=LISTING_TIEBREAK)
-        .groupBy(F.col("Source").alias("__source"))
-        .agg(F.count(F.lit(1)).alias("__kept"))
+    first = F.min(F.struct(*newest_first_fields("Date", "Id", LISTING_TIEBREAK)))
+    per_source = keyed_listings.groupBy(key, "Source").agg(
+        F.count(F.lit(1)).alias("__n"), first.alias("__first")
     )
-    joined = rows.join(kept, F.col("Source").eqNullSafe(F.col("__source")), "left")
-    removed = F.col("listings") - F.coalesce(F.col("__kept"), F.lit(0))
-    return joined.select(
-        "Source",
-        "listings",
-        removed.alias("removed"),
-        (removed / F.col("listings")).alias("removed_share"),
+    in_key = Window.partitionBy(key)
+    survivor = F.min(F.struct(F.col("__first"), F.col("Source").isNull(), F.col("Source"))).over(in_key)
+    holds = survivor["__first"].eqNullSafe(F.col("__first")) & survivor["Source"].eqNullSafe(F.col("Source"))
+    marked = per_source.withColumn("__kept", F.when(holds, 1).otherwise(0))
+    counts = marked.groupBy("Source").agg(F.sum("__n").alias("listings"), F.sum("__kept").alias("__kept"))
+    removed = F.col("listings") - F.col("__kept")
+    return counts.select(
+        "Source", "listings", removed.alias("removed"), (removed / F.col("listings")).alias("removed_share")
     )
 
 

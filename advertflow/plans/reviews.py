@@ -86,19 +86,14 @@ def _listing_columns(area: str, ppm2: bool = False) -> list:
 
 
 def area_outliers(trace: DataFrame) -> DataFrame:
-    """Rows the two area bounds delete: tiny areas, then oversized apartments (by area)."""
+    """Rows the two area bounds delete: tiny areas, then oversized apartments (by area).
+
+    One pass over the trace: each row gets the rule that deletes it, if any.
+    """
     remaining = L.normalized_text(trace.where(~F.col(L.DEL_MISSING)))
-    tiny = remaining.where(F.col(L.DEL_TINY)).select(F.lit("tiny").alias("rule"), *_listing_columns(L.AREA_LARGE))
-    oversized = remaining.where(~F.col(L.DEL_TINY) & F.col(L.DEL_OVERSIZED)).select(
-        F.lit("oversized").alias("rule"), *_listing_columns(L.AREA_LARGE)
-    )
-    # Tiny rows first, then oversized apartments by ascending area.
-    return (
-        tiny.withColumn("__part", F.lit(0))
-        .unionByName(oversized.withColumn("__part", F.lit(1)))
-        .orderBy("__part", F.col("livingArea").asc_nulls_last())
-        .drop("__part")
-    )
+    rule = F.when(F.col(L.DEL_TINY), "tiny").when(F.col(L.DEL_OVERSIZED), "oversized")
+    rows = remaining.select(rule.alias("rule"), *_listing_columns(L.AREA_LARGE)).where(F.col("rule").isNotNull())
+    return rows.orderBy(F.col("rule") != "tiny", F.col("livingArea").asc_nulls_last())
 
 
 def price_per_m2(trace: DataFrame) -> DataFrame:
@@ -108,17 +103,19 @@ def price_per_m2(trace: DataFrame) -> DataFrame:
 
 
 def price_outliers(trace: DataFrame) -> DataFrame:
-    """Apartments the price bounds delete: sales dearest first, then rents cheapest first."""
+    """Apartments the price bounds delete: sales dearest first, then rents cheapest first.
+
+    One pass over the trace: each row gets the rule that deletes it, if any.
+    """
     remaining = L.normalized_text(
         trace.where(~F.col(L.DEL_MISSING) & ~F.col(L.DEL_TINY) & ~F.col(L.DEL_OVERSIZED))
     )
+    rule = F.when(F.col(L.DEL_SALE), "sale").when(F.col(L.DEL_RENT), "rent")
     cols = _listing_columns(L.AREA_LARGE, ppm2=True)
-    sale = remaining.where(F.col(L.DEL_SALE)).select(F.lit("sale").alias("rule"), *cols)
-    rent = remaining.where(~F.col(L.DEL_SALE) & F.col(L.DEL_RENT)).select(F.lit("rent").alias("rule"), *cols)
-    # One sort key: sale prices descending (negated), then rent prices ascending.
-    order = F.when(F.col("rule") == "sale", F.lit(0)).otherwise(F.lit(1))
-    signed = F.when(F.col("rule") == "sale", -F.col("Price")).otherwise(F.col("Price"))
-    return sale.unionByName(rent).orderBy(order, signed.asc_nulls_last())
+    rows = remaining.select(rule.alias("rule"), *cols).where(F.col("rule").isNotNull())
+    sale = F.col("rule") == "sale"
+    # Sales first by price descending (negated), then rents by price ascending.
+    return rows.orderBy(~sale, F.when(sale, -F.col("Price")).otherwise(F.col("Price")).asc_nulls_last())
 
 
 def area_origin(trace: DataFrame) -> DataFrame:
