@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from advertflow.config import DEFAULT_RULES, CleaningRules
-from advertflow.functions.columns import contains_any
+from advertflow.functions.columns import contains_any, extract_number
 from advertflow.operators import dedup as DD
 from advertflow.operators import relational as R
 from advertflow.plans import analytics as A
@@ -175,16 +175,21 @@ def normalize_nbsp(spark: SparkSession, data_dir: str) -> DataFrame:
     return L.stage(_trace(spark, data_dir), "normalize_nbsp")
 
 
+def _extracted(spark: SparkSession, data_dir: str, text: str, pattern: str, out: str) -> DataFrame:
+    rows = normalize_nbsp(spark, data_dir)
+    return rows.select("Id", extract_number(text, pattern).alias(out))
+
+
 def extract_area_title(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _trace(spark, data_dir).select("Id", F.col(L.T_AREA).alias("T"))
+    return _extracted(spark, data_dir, "Title", DEFAULT_RULES.title_area_pattern, "T")
 
 
 def extract_area_description(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _trace(spark, data_dir).select("Id", F.col(L.D_AREA).alias("D"))
+    return _extracted(spark, data_dir, "Description", DEFAULT_RULES.description_area_pattern, "D")
 
 
 def extract_area_first(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _trace(spark, data_dir).select("Id", F.col(L.N_AREA).alias("N"))
+    return _extracted(spark, data_dir, "Description", DEFAULT_RULES.first_area_pattern, "N")
 
 
 def filter_missing_area(spark: SparkSession, data_dir: str) -> DataFrame:

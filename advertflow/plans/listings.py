@@ -145,19 +145,28 @@ def add_cleaning_trace(listings: DataFrame, rules: CleaningRules = DEFAULT_RULES
     areas are rounded half away from zero.  Title and Description stay raw
     here (the key needs them raw); text extraction reads them with no-break
     spaces replaced.
+
+    Reading areas from long free text is the costliest work of the job, so an
+    area is only extracted from the rows whose steps can use it: the title area
+    where the stored area is missing, the description area where the area is
+    still missing or is an apartment area outside the plausible band that no
+    repair touches, and the first description area for small-repair candidates.
+    Elsewhere the trace holds NULL for them; every step's result is the same.
     """
     apartment = F.col("propertyType") == F.lit(rules.apartment)
+    a0 = F.col("livingArea")
+    df = listings.withColumn(AREA_STORED, a0)
     t_area = extract_number(replace_nbsp("Title"), rules.title_area_pattern)
-    d_area = extract_number(replace_nbsp("Description"), rules.description_area_pattern)
-    n_area = extract_number(replace_nbsp("Description"), rules.first_area_pattern)
-    df = listings.withColumns(
-        {T_AREA: t_area, D_AREA: d_area, N_AREA: n_area, AREA_STORED: F.col("livingArea")}
-    )
-    d, n = F.col(D_AREA), F.col(N_AREA)
-
-    a0 = F.col(AREA_STORED)
+    df = df.withColumn(T_AREA, F.when(_is_missing(a0), t_area))
     df = df.withColumn(AREA_TITLE, F.when(_is_missing(a0), round_whole(F.col(T_AREA))).otherwise(a0))
     a1 = F.col(AREA_TITLE)
+
+    # Areas in (small_area_at_most, min(huge, large)] pass every repair unchanged.
+    plain = (a1 > rules.small_area_at_most) & (a1 <= min(rules.huge_area_above, rules.large_area_above))
+    needs_d = _is_missing(a1) | (apartment & ~F.coalesce(plain, F.lit(False)))
+    d_area = extract_number(replace_nbsp("Description"), rules.description_area_pattern)
+    df = df.withColumn(D_AREA, F.when(needs_d, d_area))
+    d = F.col(D_AREA)
     df = df.withColumn(AREA_DESC, F.when(_is_missing(a1), round_whole(d)).otherwise(a1))
     a2 = F.col(AREA_DESC)
     df = df.withColumn(DEL_MISSING, _is_missing(a2))
@@ -167,6 +176,11 @@ def add_cleaning_trace(listings: DataFrame, rules: CleaningRules = DEFAULT_RULES
     df = df.withColumn(AREA_HUGE, F.when(F.col(HIT_HUGE), round_whole(d)).otherwise(a2))
     a3 = F.col(AREA_HUGE)
 
+    needs_n = _true(apartment & (a3 <= rules.small_area_at_most) & (d > a3))
+    n_area = extract_number(replace_nbsp("Description"), rules.first_area_pattern)
+    df = df.withColumn(N_AREA, F.when(needs_n, n_area))
+    n = F.col(N_AREA)
+
     small = apartment & (a3 <= rules.small_area_at_most) & (d > a3) & n.isNotNull() & (n != a3)
     if rules.small_repair_exempt_ids:
         small = small & ~F.col("Id").isin(list(rules.small_repair_exempt_ids))
