@@ -342,6 +342,14 @@ def approx_price_per_m2_quantiles(spark: SparkSession, data_dir: str) -> DataFra
     return A.approx_price_per_m2_quantiles(_clean(spark, data_dir))
 
 
+def rental_yield(spark: SparkSession, data_dir: str) -> DataFrame:
+    return A.rental_yield(_clean(spark, data_dir))
+
+
+def price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return P.price_changes(_raw(spark, data_dir))
+
+
 # --- streaming --------------------------------------------------------------------------
 # Each run takes a fresh folder under the session's checkpoint directory for its
 # checkpoint and change log, processes every file available and returns the result.

@@ -139,3 +139,22 @@ def approx_price_per_m2_quantiles(clean: DataFrame, accuracy: int = 10_000) -> D
             F.col("__q")[2].cast("bigint").alias("q75"),
         )
     )
+
+
+def rental_yield(clean: DataFrame) -> DataFrame:
+    """Per region and posting month: lower-median apartment rent and sale price per m², and
+    the gross rental yield, twelve months of the median rent over the median sale price.
+
+    NULL yield when the month has no rents or no sales in the region.
+    """
+    apartments = clean.where((F.col("propertyType") == "apartment") & F.col("offerType").isin("rent", "sale"))
+    median = "percentile_disc(0.5) WITHIN GROUP (ORDER BY PricePerM2)"
+    rent, sale = F.col("offerType") == "rent", F.col("offerType") == "sale"
+    grouped = apartments.groupBy("Region", F.trunc("Date", "month").alias("month")).agg(
+        F.count_if(rent).alias("rent_listings"),
+        F.count_if(sale).alias("sale_listings"),
+        F.expr(f"{median} FILTER (WHERE offerType = 'rent')").cast("bigint").alias("median_rent_ppm2"),
+        F.expr(f"{median} FILTER (WHERE offerType = 'sale')").cast("bigint").alias("median_sale_ppm2"),
+    )
+    gross = F.lit(12.0) * F.col("median_rent_ppm2") / F.nullif(F.col("median_sale_ppm2"), F.lit(0))
+    return grouped.withColumn("gross_yield", gross)

@@ -32,3 +32,18 @@ wages AS (SELECT Region, Year,
     FROM sal GROUP BY Region, Year)
 SELECT r.Region, r.year, r.rent_listings, r.avg_rent, w.avg_wage, r.avg_rent / w.avg_wage AS rent_to_wage
 FROM rents r LEFT JOIN wages w ON r.Region = w.Region AND lpad(CAST(r.year AS VARCHAR), 4, '0') = w.Year"""
+
+RENTAL_YIELD_SQL = f"""WITH {CLEAN_LISTINGS_CTE},
+a AS (SELECT Region, CAST(date_trunc('month', Date) AS DATE) AS month, offerType, PricePerM2
+      FROM clean WHERE propertyType = 'apartment' AND offerType IN ('rent', 'sale')),
+r AS (SELECT *, row_number() OVER (PARTITION BY Region, month, offerType ORDER BY PricePerM2) AS pos,
+             count(*) OVER (PARTITION BY Region, month, offerType) AS n FROM a),
+m AS (SELECT Region, month,
+        count(*) FILTER (WHERE offerType = 'rent') AS rent_listings,
+        count(*) FILTER (WHERE offerType = 'sale') AS sale_listings,
+        max(CASE WHEN offerType = 'rent' AND pos = CAST(ceil(n / 2.0) AS BIGINT) THEN PricePerM2 END)
+            AS median_rent_ppm2,
+        max(CASE WHEN offerType = 'sale' AND pos = CAST(ceil(n / 2.0) AS BIGINT) THEN PricePerM2 END)
+            AS median_sale_ppm2
+      FROM r GROUP BY Region, month)
+SELECT *, 12.0 * median_rent_ppm2 / nullif(median_sale_ppm2, 0) AS gross_yield FROM m"""

@@ -98,3 +98,35 @@ def unrecognized_districts(raw: DataFrame, region_rules: DataFrame, rules: Clean
         .groupBy(F.col("__district").alias("District"))
         .agg(F.count(F.lit(1)).alias("rows"))
     )
+
+
+def price_changes(raw: DataFrame) -> DataFrame:
+    """Per advert id scraped with a readable price at two or more times: the first and
+    last scraped price (by scrape instant) and the change between them.
+
+    One aggregation by id, partial on every mapper, so an id scraped very many
+    times collapses map-side.  Scrapes at the same instant are ordered by price,
+    then by the scrape-time text; scrape times are reported as scraped.
+    """
+    price = parse_whole_number("data_priceTotal")
+    scraped = F.col("updatedAt").try_cast("timestamp")
+    priced = raw.select("id", scraped.alias("__ts"), price.alias("__p"), F.col("updatedAt").alias("__u")).where(
+        F.col("__ts").isNotNull() & F.col("__p").isNotNull()
+    )
+    ordered = F.struct(F.col("__ts"), F.col("__p"), F.col("__u"))
+    per_id = (
+        priced.groupBy("id")
+        .agg(F.count(F.lit(1)).alias("scrapes"), F.min(ordered).alias("__first"), F.max(ordered).alias("__last"))
+        .where(F.col("scrapes") >= 2)
+    )
+    first, last = F.col("__first.__p"), F.col("__last.__p")
+    return per_id.select(
+        "id",
+        "scrapes",
+        F.col("__first.__u").alias("first_scraped"),
+        F.col("__last.__u").alias("last_scraped"),
+        first.alias("first_price"),
+        last.alias("last_price"),
+        (last - first).alias("price_change"),
+        (last.cast("double") / F.nullif(first, F.lit(0)).cast("double") - F.lit(1.0)).alias("price_change_share"),
+    )

@@ -64,6 +64,8 @@ CASES = {
     "region_month_price_summary": A.REGION_MONTH_PRICE_SUMMARY_SQL,
     "real_price_per_m2": A.REAL_PRICE_PER_M2_SQL,
     "rent_to_wage": A.RENT_TO_WAGE_SQL,
+    "rental_yield": A.RENTAL_YIELD_SQL,
+    "price_changes": R.PRICE_CHANGES_SQL,
 }
 CASES.update({f"{name}": sql for name, sql in L.STAGE_SQL.items()})
 
@@ -95,6 +97,8 @@ ODD_CASES = [
     "salary_table",
     "region_month_price_summary",
     "rent_to_wage",
+    "rental_yield",
+    "price_changes",
 ]
 
 
