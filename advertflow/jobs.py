@@ -66,66 +66,82 @@ def scan_listings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def parse_decimal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw price and floor-area text read as whole numbers, NULL when unreadable."""
     return RAW.parsed_numbers(_raw(spark, data_dir))
 
 
 def default_price(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw price as a whole number, 0 when missing or unreadable."""
     return RAW.price_or_zero(_raw(spark, data_dir))
 
 
 def date_parts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Posting date and year from the raw posting time (no time-zone conversion)."""
     return RAW.date_parts(_raw(spark, data_dir))
 
 
 def url_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Portal of each advert: the second dot-separated label of its URL's host."""
     return RAW.sources(_raw(spark, data_dir))
 
 
 def fallback_blank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """District of each advert, falling back to the town when blank."""
     return RAW.districts(_raw(spark, data_dir))
 
 
 def classify_region(spark: SparkSession, data_dir: str) -> DataFrame:
+    """District and region (or 'Not recognized') of every raw advert."""
     return RAW.regions(_raw(spark, data_dir), TB.region_rules(spark, data_dir))
 
 
 def filter_since(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw adverts posted on or after 2019-01-01."""
     return RAW.posted_since(_raw(spark, data_dir))
 
 
 def filter_price_floor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw adverts whose price reaches their offer type's floor."""
     return RAW.above_price_floor(_raw(spark, data_dir))
 
 
 def filter_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw adverts that are not auctions nor commercial, land or other property."""
     return RAW.wanted_categories(_raw(spark, data_dir))
 
 
 def filter_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw adverts whose description does not mention a room (room rentals)."""
     return RAW.without_room_rentals(_raw(spark, data_dir))
 
 
 def filter_located(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw adverts with a district, a town and a recognised region."""
     return RAW.located_raw(_raw(spark, data_dir), TB.region_rules(spark, data_dir))
 
 
 def count_since_2019(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Profile: all raw rows, rows posted since 2019, rows of the first advert table."""
     return P.row_counts(_raw(spark, data_dir), TB.region_rules(spark, data_dir))
 
 
 def unreadable_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validation: NULL, blank and unreadable values of the parsed raw columns."""
     return P.unreadable_values(_raw(spark, data_dir))
 
 
 def repeated_advert_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validation: advert ids found on more than one raw row."""
     return P.repeated_ids(_raw(spark, data_dir))
 
 
 def exact_duplicate_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validation: raw rows that are exact copies of another row."""
     return P.exact_copies(_raw(spark, data_dir))
 
 
 def unrecognized_districts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """District values that leave otherwise usable adverts without a region."""
     return P.unrecognized_districts(_raw(spark, data_dir), TB.region_rules(spark, data_dir))
 
 
@@ -143,35 +159,42 @@ def clean_listings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def composite_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The text key identifying the same advert across reposts, per first-table row."""
     return _keyed(spark, data_dir).select("Id", L.KEY)
 
 
 def rank_within_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Position of every first-table advert within its key, newest first."""
     ranked = DD.rank_latest(_keyed(spark, data_dir), L.KEY, rest=DD.LISTING_TIEBREAK)
     return ranked.select("Id", L.KEY, "Date", F.col("cc").cast("int"))
 
 
 def list_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Adverts deduplication removes, with key and rank, by key then newest first."""
     dups = DD.duplicates(_keyed(spark, data_dir), L.KEY, rest=DD.LISTING_TIEBREAK)
     dups = dups.select(L.KEY, F.col("cc").cast("int"), *LISTING_COLUMNS)
     return R.sort(dups, [(L.KEY, "asc"), ("Date", "desc")])
 
 
 def dedup_keep_latest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The newest advert of every composite key."""
     return L.stage(_trace(spark, data_dir), "dedup_keep_latest")
 
 
 def delete_by_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deduplication in its delete-by-id form: every advert whose id was ranked out goes."""
     keyed = _keyed(spark, data_dir)
     ranked_out = DD.duplicates(keyed, L.KEY, rest=DD.LISTING_TIEBREAK)
     return R.delete_by_keys(keyed, ranked_out, "Id").select(*LISTING_COLUMNS)
 
 
 def add_column(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deduplicated adverts with the typed, empty price-per-m² column."""
     return R.add_column(dedup_keep_latest(spark, data_dir), "PricePerM2", "bigint")
 
 
 def normalize_nbsp(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deduplicated adverts with no-break spaces replaced in title and description."""
     return L.stage(_trace(spark, data_dir), "normalize_nbsp")
 
 
@@ -181,83 +204,103 @@ def _extracted(spark: SparkSession, data_dir: str, text: str, pattern: str, out:
 
 
 def extract_area_title(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Floor area written in each advert title."""
     return _extracted(spark, data_dir, "Title", DEFAULT_RULES.title_area_pattern, "T")
 
 
 def extract_area_description(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First floor area of two or more digits in each description."""
     return _extracted(spark, data_dir, "Description", DEFAULT_RULES.description_area_pattern, "D")
 
 
 def extract_area_first(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First floor area of any length in each description."""
     return _extracted(spark, data_dir, "Description", DEFAULT_RULES.first_area_pattern, "N")
 
 
 def filter_missing_area(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deduplicated adverts whose floor area is missing or 0."""
     return dedup_keep_latest(spark, data_dir).where(R.missing("livingArea"))
 
 
 def filter_id_exceptions(spark: SparkSession, data_dir: str, ids: tuple[str, ...] = ()) -> DataFrame:
+    """Deduplicated adverts minus the exempt ids (none by default)."""
     return R.except_ids(dedup_keep_latest(spark, data_dir), "Id", ids)
 
 
 def filter_layout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Adverts whose title names a large layout (guard of the large-area repair)."""
     rows = normalize_nbsp(spark, data_dir)
     return rows.where(contains_any("Title", DEFAULT_RULES.large_layout_markers)).select("Id", "Title")
 
 
 def fill_area_title(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Adverts after filling a missing area from the title."""
     return L.stage(_trace(spark, data_dir), "fill_area_title")
 
 
 def fill_area_description(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Adverts after filling a still missing area from the description."""
     return L.stage(_trace(spark, data_dir), "fill_area_description")
 
 
 def drop_missing_area(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Adverts after deleting those whose area could not be recovered."""
     return L.stage(_trace(spark, data_dir), "drop_missing_area")
 
 
 def repair_area_huge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Adverts after replacing apartment areas over 350 m² from the description."""
     return L.stage(_trace(spark, data_dir), "repair_area_huge")
 
 
 def repair_area_small(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Adverts after replacing apartment areas of at most 15 m² from the description."""
     return L.stage(_trace(spark, data_dir), "repair_area_small")
 
 
 def repair_area_large(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Adverts after replacing apartment areas over 200 m² unless a large layout is named."""
     return L.stage(_trace(spark, data_dir), "repair_area_large")
 
 
 def drop_tiny_area(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Adverts after deleting areas under 9 m²."""
     return L.stage(_trace(spark, data_dir), "drop_tiny_area")
 
 
 def drop_oversized_apartments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Adverts after deleting apartments over 370 m²."""
     return L.stage(_trace(spark, data_dir), "drop_oversized_apartments")
 
 
 def price_per_m2(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Adverts with the price per m² added."""
     return L.stage(_trace(spark, data_dir), "price_per_m2")
 
 
 def drop_sale_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Adverts after deleting apartments for sale with implausible prices."""
     return L.stage(_trace(spark, data_dir), "drop_sale_outliers")
 
 
 def drop_rent_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Adverts after deleting apartments for rent with implausible rents: the cleaned table."""
     return L.stage(_trace(spark, data_dir), "drop_rent_outliers")
 
 
 def filter_on_date(spark: SparkSession, data_dir: str, day: str = "2021-02-10") -> DataFrame:
+    """Spot check: cleaned apartment adverts posted on one day (2021-02-10 by default)."""
     return R.on_date(_clean(spark, data_dir), "Date", day, F.col("propertyType") == "apartment")
 
 
 def area_origin(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every cleaned advert, the step that set its final floor area."""
     return V.area_origin(_trace(spark, data_dir))
 
 
 def audit_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows each cleaning step touched, in step order."""
     return V.audit_counts(_listings(spark, data_dir))
 
 
@@ -265,30 +308,37 @@ def audit_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def review_missing_area(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Review: apartments still without an area after both fills."""
     return V.missing_area(_trace(spark, data_dir))
 
 
 def review_area_huge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Review: apartment areas over 350 m² the huge-area repair replaces."""
     return V.area_huge(_trace(spark, data_dir))
 
 
 def review_area_small(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Review: apartment areas of at most 15 m² the small-area repair replaces."""
     return V.area_small(_trace(spark, data_dir))
 
 
 def review_area_large(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Review: apartment areas over 200 m² the large-area repair replaces."""
     return V.area_large(_trace(spark, data_dir))
 
 
 def review_area_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Review: adverts the two area bounds delete."""
     return V.area_outliers(_trace(spark, data_dir))
 
 
 def review_price_per_m2(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Review: apartments by price per m², cheapest first."""
     return V.price_per_m2(_trace(spark, data_dir))
 
 
 def review_price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Review: apartments the two price bounds delete."""
     return V.price_outliers(_trace(spark, data_dir))
 
 
@@ -296,10 +346,12 @@ def review_price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Wage rows with readable region names and the year cut from the period text."""
     return S.readable_wage_labels(TB.wage_stats(spark, data_dir))
 
 
 def filter_allowlist(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Wage rows of the 14 regions."""
     return S.regional_wage_rows(TB.wage_stats(spark, data_dir))
 
 
@@ -317,36 +369,44 @@ def inflation_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def region_month_price_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Price per m² by region, offer type, property type and posting month."""
     return A.region_month_price_summary(_clean(spark, data_dir))
 
 
 def real_price_per_m2(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each cleaned advert's price per m² deflated by its posting month's price index."""
     rates = S.inflation_rows(TB.inflation_rates(spark, data_dir))
     return A.real_price_per_m2(_clean(spark, data_dir), rates)
 
 
 def rent_to_wage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Average apartment rent against the average monthly wage per region and year."""
     salaries = S.salary_table(TB.wage_stats(spark, data_dir))
     return A.rent_to_wage(_clean(spark, data_dir), salaries)
 
 
 def duplicate_rate_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per portal: first-table adverts and the share deduplication removes."""
     return A.duplicate_rate_by_source(_keyed(spark, data_dir), L.KEY)
 
 
 def approx_distinct_listing_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per region: estimated distinct composite keys before deduplication."""
     return A.approx_distinct_keys(_keyed(spark, data_dir), L.KEY)
 
 
 def approx_price_per_m2_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per region and offer type: estimated quartiles of apartment price per m²."""
     return A.approx_price_per_m2_quantiles(_clean(spark, data_dir))
 
 
 def rental_yield(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per region and month: median rent and sale price per m² and the gross rental yield."""
     return A.rental_yield(_clean(spark, data_dir))
 
 
 def price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per re-scraped advert id: first and last scraped price and the change."""
     return P.price_changes(_raw(spark, data_dir))
 
 
@@ -356,6 +416,7 @@ def price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_new_listings_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Streaming: usable new adverts per posting day and region, late rows included."""
     run = upsert_log.run_folder(spark, "daily_new_listings_stream")
     query = ST.start_daily_new_listings(
         ST.raw_stream(spark, data_dir), TB.region_rules(spark, data_dir), f"{run}/checkpoint", f"{run}/log"
@@ -365,6 +426,7 @@ def daily_new_listings_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean_listings_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Streaming: the cleaned advert table kept current as scrapes arrive."""
     run = upsert_log.run_folder(spark, "clean_listings_stream")
     query = ST.start_clean_listings(
         ST.raw_stream(spark, data_dir), TB.region_rules(spark, data_dir), f"{run}/checkpoint", f"{run}/log"
@@ -374,6 +436,7 @@ def clean_listings_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merge_rescrapes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Streaming upsert: the latest scraped version of every advert id."""
     run = upsert_log.run_folder(spark, "merge_rescrapes")
     query = ST.start_merge_rescrapes(ST.raw_stream(spark, data_dir), f"{run}/checkpoint", f"{run}/log")
     query.awaitTermination()

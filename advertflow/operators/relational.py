@@ -104,8 +104,9 @@ def update_from(
 ) -> DataFrame:
     """``UPDATE … FROM``: rows of ``df`` matching ``source`` on key ``on`` take the
     source's values; unmatched rows are unchanged.  ``source`` must be unique on
-    the key.  ``where`` may refer to source columns by their own names prefixed
-    with ``src.`` once aliased; it is applied as an extra match condition.
+    the key.  ``assignments`` maps a target column to a source column; ``where``
+    is an extra match condition that may use the target's columns and, as
+    ``__src_<target column>``, the value the source would assign.
     """
     src = source.select(
         F.col(on).alias("__src_key"),
