@@ -24,6 +24,8 @@ as one row per key.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -44,11 +46,27 @@ def raw_stream(spark: SparkSession, source_dir: str, max_files_per_trigger: int
     return reader.parquet(source_dir)
 
 
-def _start(changes: DataFrame, checkpoint: str, log: str, trigger: dict | None) -> StreamingQuery:
+def _start(
+    changes: DataFrame,
+    checkpoint: str,
+    log: str,
+    trigger: dict | None,
+    publish: Callable[[SparkSession], None] | None = None,
+) -> StreamingQuery:
+    """Starts ``changes`` in update mode, appending every micro-batch to the change log.
+
+    After each batch, ``publish`` (if given) refreshes the readable result.
+    """
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        upsert_log.append_changes(batch, batch_id, log)
+        if publish is not None:
+            publish(batch.sparkSession)
+
     writer = (
         changes.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(lambda batch, batch_id: upsert_log.append_changes(batch, batch_id, log))
+        .foreachBatch(write_batch)
     )
     writer = writer.trigger(**(trigger or {"availableNow": True}))
     return writer.start()
@@ -93,8 +111,20 @@ def start_clean_listings(
     log: str,
     trigger: dict | None = None,
     rules: CleaningRules = DEFAULT_RULES,
+    view: str | None = "main_table",
 ) -> StreamingQuery:
-    return _start(survivors(traced_stream(raw, region_rules, rules)), checkpoint, log, trigger)
+    """Starts the streaming cleaning job.
+
+    After every batch the global temporary view ``global_temp.<view>`` is
+    pointed at the cleaned table as of that batch, so readers in any session
+    of the application see ``main_table`` current without a full rewrite.
+    """
+
+    def publish(spark: SparkSession) -> None:
+        current_clean_listings(spark, log).createOrReplaceGlobalTempView(view)
+
+    changes = survivors(traced_stream(raw, region_rules, rules))
+    return _start(changes, checkpoint, log, trigger, publish if view else None)
 
 
 def current_clean_listings(spark: SparkSession, log: str) -> DataFrame:

@@ -62,6 +62,8 @@ def test_clean_listings_stream_equals_batch_across_restarts(spark, sf001, scratc
     batch = L.clean_listings(tables.listing_items(spark, sf001), rules)
     assert streamed.columns == batch.columns
     assert normalized(streamed.collect()) == normalized(batch.collect())
+    # The published view follows the latest batch.
+    assert normalized(spark.table("global_temp.main_table").collect()) == normalized(batch.collect())
 
 
 def test_daily_new_listings_stream_counts_late_rows(spark, sf001, scratch_dir):
