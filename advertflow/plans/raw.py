@@ -21,26 +21,10 @@ from advertflow.functions.columns import (
 )
 from advertflow.operators import relational as R
 from advertflow.operators.regions import classify_region
+from advertflow.schemas import LISTING_ITEMS
 
-RAW_COLUMNS = (
-    "id",
-    "createdAt",
-    "updatedAt",
-    "data_title",
-    "data_description",
-    "data_arrangement",
-    "data_offerType",
-    "data_type",
-    "data_priceTotal",
-    "data_priceCurrency",
-    "data_livingArea",
-    "data_url",
-    "googleGeometry_location_coordinates_0",
-    "googleGeometry_location_coordinates_1",
-    "data_address",
-    "data_city",
-    "data_district",
-)
+# Columns of the raw advert table, in order.
+RAW_COLUMNS = tuple(f.name for f in LISTING_ITEMS.fields)
 
 
 def parsed_numbers(raw: DataFrame) -> DataFrame:
