@@ -405,6 +405,11 @@ def rental_yield(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.rental_yield(_clean(spark, data_dir))
 
 
+def time_on_market(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days from posting to the last scrape of the cleaned adverts, by region, types and month."""
+    return A.time_on_market(_clean(spark, data_dir), _raw(spark, data_dir))
+
+
 def price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per re-scraped advert id: first and last scraped price and the change."""
     return P.price_changes(_raw(spark, data_dir))

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from advertflow.functions.columns import NUMERAL_DECIMAL
+from advertflow.functions.columns import NUMERAL_DECIMAL, posting_date
 from advertflow.operators.dedup import LISTING_TIEBREAK, newest_first_fields
 from advertflow.operators.joins import broadcast_if_small
 
@@ -158,3 +158,26 @@ def rental_yield(clean: DataFrame) -> DataFrame:
     )
     gross = F.lit(12.0) * F.col("median_rent_ppm2") / F.nullif(F.col("median_sale_ppm2"), F.lit(0))
     return grouped.withColumn("gross_yield", gross)
+
+
+def time_on_market(clean: DataFrame, raw: DataFrame) -> DataFrame:
+    """Days on market of the cleaned adverts, by region, offer type, property type and posting month.
+
+    An advert's days on market run from its posting date to the date written in
+    the last scrape of its id (the latest scrape instant; scrape times carry a
+    UTC offset, so the written date needs no time-zone conversion).  The last
+    scrape per id is a map-side combined aggregation over the raw rows, joined
+    to the cleaned adverts on the id (a shuffle join; adaptive execution splits
+    a skewed id).  The median is the lower median.
+    """
+    latest = F.max(F.struct(F.col("updatedAt").try_cast("timestamp").alias("ts"), F.col("updatedAt").alias("text")))
+    last_seen = raw.groupBy(F.col("id").alias("__id")).agg(latest.alias("__last"))
+    days = F.datediff(posting_date(F.col("__last.text")), F.col("Date"))
+    joined = clean.join(last_seen, F.col("Id") == F.col("__id")).withColumn("__days", days)
+    return joined.groupBy(
+        "Region", "offerType", "propertyType", F.trunc("Date", "month").alias("month")
+    ).agg(
+        F.count(F.lit(1)).alias("listings"),
+        F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY __days)").cast("int").alias("median_days"),
+        F.max("__days").alias("max_days"),
+    )

@@ -47,3 +47,16 @@ m AS (SELECT Region, month,
             AS median_sale_ppm2
       FROM r GROUP BY Region, month)
 SELECT *, 12.0 * median_rent_ppm2 / nullif(median_sale_ppm2, 0) AS gross_yield FROM m"""
+
+TIME_ON_MARKET_SQL = f"""WITH {CLEAN_LISTINGS_CTE},
+last_seen AS (SELECT id, arg_max(updatedAt, (TRY_CAST(updatedAt AS TIMESTAMPTZ), updatedAt)) AS last_text
+              FROM listing_items GROUP BY id),
+d AS (SELECT c.Region, c.offerType, c.propertyType, CAST(date_trunc('month', c.Date) AS DATE) AS month,
+             datediff('day', c.Date, TRY_CAST(substr(l.last_text, 1, 10) AS DATE)) AS days
+      FROM clean c JOIN last_seen l ON c.Id = l.id),
+r AS (SELECT *, row_number() OVER (PARTITION BY Region, offerType, propertyType, month ORDER BY days) AS pos,
+             count(*) OVER (PARTITION BY Region, offerType, propertyType, month) AS n FROM d)
+SELECT Region, offerType, propertyType, month, count(*) AS listings,
+    CAST(max(CASE WHEN pos = CAST(ceil(n / 2.0) AS BIGINT) THEN days END) AS INTEGER) AS median_days,
+    CAST(max(days) AS INTEGER) AS max_days
+FROM r GROUP BY Region, offerType, propertyType, month"""

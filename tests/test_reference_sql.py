@@ -66,6 +66,7 @@ CASES = {
     "rent_to_wage": A.RENT_TO_WAGE_SQL,
     "rental_yield": A.RENTAL_YIELD_SQL,
     "price_changes": R.PRICE_CHANGES_SQL,
+    "time_on_market": A.TIME_ON_MARKET_SQL,
 }
 CASES.update({f"{name}": sql for name, sql in L.STAGE_SQL.items()})
 
@@ -99,6 +100,7 @@ ODD_CASES = [
     "rent_to_wage",
     "rental_yield",
     "price_changes",
+    "time_on_market",
 ]
 
 
