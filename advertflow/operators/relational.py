@@ -130,6 +130,12 @@ def delete_by_keys(df: DataFrame, keys: DataFrame, on: str) -> DataFrame:
     return df.join(keys.select(on), on, "left_anti")
 
 
+def count_rows(df: DataFrame, where: Column | None = None, name: str = "count") -> DataFrame:
+    """One row: the number of rows, or of rows where ``where`` is TRUE (partial, then final)."""
+    counted = F.count(F.lit(1)) if where is None else F.count_if(F.coalesce(where, F.lit(False)))
+    return df.agg(counted.alias(name))
+
+
 def sort(df: DataFrame, keys: Sequence[tuple[ColumnLike, str]]) -> DataFrame:
     """Total order with NULL as the largest value: last ascending, first descending."""
     order = [col(c).asc_nulls_last() if d == "asc" else col(c).desc_nulls_first() for c, d in keys]

@@ -49,6 +49,12 @@ def test_update_from_changes_only_matched_rows(spark):
     assert sorted(map(tuple, out.collect())) == [("a", 1), ("b", 2), ("c", 300)]
 
 
+def test_count_rows(spark):
+    df = spark.createDataFrame([(1,), (None,), (5,)], "v int")
+    assert R.count_rows(df).first()[0] == 3
+    assert R.count_rows(df, F.col("v") > 2).first()[0] == 1
+
+
 def test_delete_by_keys_and_sort_nulls(spark):
     df = spark.createDataFrame([("a", 2), ("b", None), ("c", 1)], "id string, v int")
     keys = spark.createDataFrame([("a",), ("a",)], "id string")
