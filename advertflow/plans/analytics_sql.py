@@ -46,7 +46,7 @@ m AS (SELECT Region, month,
         max(CASE WHEN offerType = 'sale' AND pos = CAST(ceil(n / 2.0) AS BIGINT) THEN PricePerM2 END)
             AS median_sale_ppm2
       FROM r GROUP BY Region, month)
-SELECT *, 12.0 * median_rent_ppm2 / nullif(median_sale_ppm2, 0) AS gross_yield FROM m"""
+SELECT *, CAST(12 AS DOUBLE) * median_rent_ppm2 / nullif(median_sale_ppm2, 0) AS gross_yield FROM m"""
 
 TIME_ON_MARKET_SQL = f"""WITH {CLEAN_LISTINGS_CTE},
 last_seen AS (SELECT id, arg_max(updatedAt, (TRY_CAST(updatedAt AS TIMESTAMPTZ), updatedAt)) AS last_text

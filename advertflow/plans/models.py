@@ -10,8 +10,9 @@
 Both are linear regressions on a log scale over one-hot encoded categories,
 fitted with the normal-equation solver: one distributed pass aggregates the
 Gram matrix, so fitting scales with the data like any aggregation and needs
-no iteration over it.  Adverts are split into training and held-out parts by
-a hash of their id, so a rerun splits the same way.
+no iteration over it.  Accuracy is measured on a held-out fifth of the
+adverts, chosen by a hash of their id so a rerun splits the same way; the
+model used for scoring is then fitted on every advert.
 """
 
 from __future__ import annotations
@@ -78,17 +79,21 @@ class Fitted:
 
 
 def _fit(features: DataFrame, pipeline: Pipeline, label: str) -> Fitted:
+    """Evaluates the pipeline on the held-out fifth, then fits it on every advert.
+
+    The returned model is trained on all rows; the held-out figures come from a
+    fit on the other four fifths.
+    """
     data = features.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         train, test = data.where(~F.col("__holdout")), data.where(F.col("__holdout"))
-        model = pipeline.fit(train)
-        scored = model.transform(test)
+        scored = pipeline.fit(train).transform(test)
         ev = RegressionEvaluator(labelCol=label, predictionCol="__prediction")
         rmse = ev.evaluate(scored, {ev.metricName: "rmse"})
         r2 = ev.evaluate(scored, {ev.metricName: "r2"})
         mean = train.agg(F.avg(label)).first()[0]
         baseline = test.agg(F.sqrt(F.avg((F.col(label) - F.lit(mean)) ** 2))).first()[0]
-        return Fitted(model, rmse, r2, baseline)
+        return Fitted(pipeline.fit(data), rmse, r2, baseline)
     finally:
         data.unpersist()
 
