@@ -184,7 +184,7 @@ def dedup_keep_latest(spark: SparkSession, data_dir: str) -> DataFrame:
 def delete_by_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deduplication in its delete-by-id form: every advert whose id was ranked out goes."""
     keyed = _keyed(spark, data_dir)
-    ranked_out = DD.duplicates(keyed, L.KEY, rest=DD.LISTING_TIEBREAK)
+    ranked_out = DD.ranked_out_ids(keyed, L.KEY, rest=DD.LISTING_TIEBREAK)
     return R.delete_by_keys(keyed, ranked_out, "Id").select(*LISTING_COLUMNS)
 
 

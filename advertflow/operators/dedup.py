@@ -144,3 +144,21 @@ def latest_by_aggregate(
     aggs = [best.alias("__best")] + ([F.count(F.lit(1)).alias(count)] if count else [])
     out = df.groupBy(key).agg(*aggs)
     return out.select(key, *[F.col("__best")[c].alias(c) for c in payload], *([count] if count else []))
+
+
+def ranked_out_ids(
+    df: DataFrame, key: str, date: str = "Date", tiebreak: str = "Id", rest: Sequence[str] = ()
+) -> DataFrame:
+    """Ids with at least one row ranked after the first of its key (duplicates of ``keep_latest``).
+
+    No ranking is needed: an id has such a row in a key when the key holds more
+    of its rows than the one survivor it may own.  One map-side combined
+    aggregation per (key, id), and a window over one narrow row per (key, id).
+    Ids may repeat in the result.
+    """
+    first = F.min(F.struct(*newest_first_fields(date, tiebreak, rest)))
+    per_id = df.groupBy(key, tiebreak).agg(F.count(F.lit(1)).alias("__n"), first.alias("__first"))
+    marked = per_id.withColumn("__survivor", F.min(F.col("__first")).over(Window.partitionBy(key)))
+    owns_survivor = F.col("__survivor").eqNullSafe(F.col("__first"))
+    extra = F.col("__n") - F.when(owns_survivor, 1).otherwise(0)
+    return marked.where(extra > 0).select(tiebreak)

@@ -2,14 +2,16 @@
 
 Inputs are Parquet tables read with their declared schemas, so a changed or
 mistyped upstream column fails loudly instead of being inferred.  Outputs go
-to the session catalog: ``replace_table`` overwrites a table as a whole (a
-rerun after a failure rewrites the same content), ``create_table`` /
-``append_rows`` / ``drop_table`` give the DDL steps of table loads.
+to the session catalog: ``replace_table`` replaces a table as a whole (a
+rerun after a failure writes the same content again), ``create_table`` /
+``append_rows`` / ``drop_table`` give the DDL steps of table loads.  Stored
+tables live in version folders under the warehouse, so no write deletes files.
 """
 
 from __future__ import annotations
 
 import os
+import uuid
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -53,13 +55,30 @@ def inflation_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return scan(spark, data_dir, "inflation_rates")
 
 
+def table_location(spark: SparkSession, name: str) -> str:
+    """A new, empty folder for one version of table ``name`` under the session's warehouse.
+
+    Every write of a stored table goes to a fresh version folder and the
+    catalog entry is pointed at it, so writing never has to delete files: a
+    folder left by an earlier application (whose catalog entry is gone) is not
+    in the way, and an interrupted write leaves the previous version intact.
+    """
+    base = spark.conf.get("spark.sql.warehouse.dir")
+    return f"{base.rstrip('/')}/{name.lower()}/version-{uuid.uuid4().hex}"
+
+
 def replace_table(df: DataFrame, name: str) -> DataFrame:
     """Stores ``df`` as table ``name``, replacing any earlier version; returns the stored table.
 
-    ``df`` must not read from ``name`` itself.
+    The rows are written to a fresh location first; only then is the catalog
+    entry replaced by one pointing at it.
     """
-    df.write.mode("overwrite").format("parquet").saveAsTable(name)
-    return df.sparkSession.table(name)
+    spark = df.sparkSession
+    location = table_location(spark, name)
+    df.write.format("parquet").mode("errorifexists").save(location)
+    drop_table(spark, name)
+    spark.sql(f"CREATE TABLE {_quote(name)} USING parquet LOCATION '{location}'")
+    return spark.table(name)
 
 
 def drop_table(spark: SparkSession, name: str) -> None:
@@ -68,9 +87,10 @@ def drop_table(spark: SparkSession, name: str) -> None:
 
 
 def create_table(spark: SparkSession, name: str, schema: T.StructType) -> None:
-    """Creates an empty Parquet table with ``schema`` unless one exists."""
+    """Creates an empty Parquet table with ``schema`` (in a fresh location) unless one exists."""
     columns = ", ".join(f"{_quote(f.name)} {f.dataType.simpleString()}" for f in schema.fields)
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {_quote(name)} ({columns}) USING parquet")
+    location = table_location(spark, name)
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {_quote(name)} ({columns}) USING parquet LOCATION '{location}'")
 
 
 def append_rows(df: DataFrame, name: str) -> None:
