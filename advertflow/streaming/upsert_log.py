@@ -37,6 +37,20 @@ def current(spark: SparkSession, path: str, key: Sequence[str], columns: Sequenc
     return log.groupBy(*key).agg(latest.alias("__row")).select(*[F.col("__row")[c].alias(c) for c in columns])
 
 
+def compact(spark: SparkSession, path: str, target: str, key: Sequence[str], columns: Sequence[str]) -> None:
+    """Writes the resolved log at ``path`` as a new log at ``target`` (which must not exist).
+
+    The compacted rows keep the latest batch id of the log, so a stream that
+    goes on appending its later batches to ``target`` resolves exactly as
+    before.  Run it while the stream is stopped, then restart the stream with
+    ``target`` as its log; the old log is left in place.
+    """
+    log = spark.read.parquet(path)
+    latest = F.max_by(F.struct(*[F.col(c) for c in columns]), F.col(BATCH))
+    resolved = log.groupBy(*key).agg(latest.alias("__row"), F.max(BATCH).alias(BATCH))
+    resolved.select(*[F.col("__row")[c].alias(c) for c in columns], BATCH).write.mode("errorifexists").parquet(target)
+
+
 def run_folder(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the session's checkpoint directory.
 

@@ -113,3 +113,12 @@ def test_stored_tables_are_replaced(spark, sf001):
     cleaned = jobs.clean_listings(spark, sf001).count()
     assert spark.table(jobs.MAIN_TABLE).count() == cleaned < built
     assert jobs.salary_table(spark, sf001).count() == spark.table(jobs.SALARY_TABLE).count()
+
+
+def test_stored_table_survives_a_forgotten_catalog_entry(spark, sf001):
+    """A new application finds the old table folders but no catalog entry; writing still works."""
+    first = jobs.salary_table(spark, sf001).count()
+    spark.sql(f"DROP TABLE IF EXISTS {jobs.SALARY_TABLE}")
+    assert jobs.salary_table(spark, sf001).count() == first
+    spark.sql(f"DROP TABLE IF EXISTS {jobs.INFLATION_TABLE}")
+    assert len(jobs.inflation_table(spark, sf001).collect()) == 64

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from advertflow.plans import listings as L
 from advertflow.sources import tables
 from advertflow.streaming import listings_stream as ST
+from advertflow.streaming import upsert_log
 
 from compare import normalized
 
@@ -90,3 +91,21 @@ def test_merge_rescrapes_is_order_independent(spark, sf001, scratch_dir):
     batch = ST.latest_scrapes(raw.repartition(5, F.rand(11)))
     assert streamed.count() == raw.select("id").distinct().count()
     assert normalized(streamed.collect()) == normalized(batch.select(*streamed.columns).collect())
+
+
+def test_compacted_log_resolves_the_same_and_takes_later_batches(spark, sf001, scratch_dir):
+    rules = tables.region_rules(spark, sf001)
+    incoming, release = staged_source(scratch_dir, sf001, 4)
+    checkpoint, log = os.path.join(scratch_dir, "ck"), os.path.join(scratch_dir, "log")
+    release(2)
+    ST.start_daily_new_listings(ST.raw_stream(spark, incoming, 1), rules, checkpoint, log).awaitTermination()
+    compacted = os.path.join(scratch_dir, "log-compacted")
+    columns = ["Date", "Region", "listings"]
+    upsert_log.compact(spark, log, compacted, ["Date", "Region"], columns)
+    assert normalized(ST.current_daily_new_listings(spark, compacted).collect()) == normalized(
+        ST.current_daily_new_listings(spark, log).collect()
+    )
+    release(4)
+    ST.start_daily_new_listings(ST.raw_stream(spark, incoming, 1), rules, checkpoint, compacted).awaitTermination()
+    batch = ST.daily_counts(tables.listing_items(spark, sf001), rules)
+    assert normalized(ST.current_daily_new_listings(spark, compacted).collect()) == normalized(batch.collect())
