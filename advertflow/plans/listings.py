@@ -242,50 +242,44 @@ def normalized_text(df: DataFrame) -> DataFrame:
     return df.withColumns({"Title": replace_nbsp("Title"), "Description": replace_nbsp("Description")})
 
 
+# The steps after the first table, in order: the area column each leaves, and
+# the delete flag a deleting step applies.
+STEPS = (
+    ("dedup_keep_latest", AREA_STORED, None),
+    ("normalize_nbsp", AREA_STORED, None),
+    ("fill_area_title", AREA_TITLE, None),
+    ("fill_area_description", AREA_DESC, None),
+    ("drop_missing_area", AREA_DESC, DEL_MISSING),
+    ("repair_area_huge", AREA_HUGE, None),
+    ("repair_area_small", AREA_SMALL, None),
+    ("repair_area_large", AREA_LARGE, None),
+    ("drop_tiny_area", AREA_LARGE, DEL_TINY),
+    ("drop_oversized_apartments", AREA_LARGE, DEL_OVERSIZED),
+    ("price_per_m2", AREA_LARGE, None),
+    ("drop_sale_outliers", AREA_LARGE, DEL_SALE),
+    ("drop_rent_outliers", AREA_LARGE, DEL_RENT),
+)
+STEP_NAMES = tuple(name for name, _, _ in STEPS)
+
+
 def stage(trace: DataFrame, name: str) -> DataFrame:
-    """The advert table as it stands after the named step, from the trace.
+    """The advert table as it stands after step ``name`` (one of ``STEP_NAMES``), from the trace.
 
-    Steps: dedup_keep_latest, normalize_nbsp, fill_area_title,
-    fill_area_description, drop_missing_area, repair_area_huge,
-    repair_area_small, repair_area_large, drop_tiny_area,
-    drop_oversized_apartments, price_per_m2, drop_sale_outliers,
-    drop_rent_outliers.
+    A projection of the trace: the deletes of the steps so far as one filter,
+    the area column that step left, normalised text from ``normalize_nbsp`` on,
+    and the price per m² from ``price_per_m2`` on.
     """
-    order = [
-        "dedup_keep_latest",
-        "normalize_nbsp",
-        "fill_area_title",
-        "fill_area_description",
-        "drop_missing_area",
-        "repair_area_huge",
-        "repair_area_small",
-        "repair_area_large",
-        "drop_tiny_area",
-        "drop_oversized_apartments",
-        "price_per_m2",
-        "drop_sale_outliers",
-        "drop_rent_outliers",
-    ]
-    i = order.index(name)
-    area = {
-        0: AREA_STORED,
-        1: AREA_STORED,
-        2: AREA_TITLE,
-        3: AREA_DESC,
-        4: AREA_DESC,
-        5: AREA_HUGE,
-        6: AREA_SMALL,
-    }.get(i, AREA_LARGE)
-    deletes = [(4, DEL_MISSING), (8, DEL_TINY), (9, DEL_OVERSIZED), (11, DEL_SALE), (12, DEL_RENT)]
+    upto = STEP_NAMES.index(name)
+    done = STEPS[: upto + 1]
     df = trace
-    for step, flag in deletes:
-        if i >= step:
+    for _, _, flag in done:
+        if flag is not None:
             df = df.where(~F.col(flag))
-    if i >= 1:
+    if upto >= STEP_NAMES.index("normalize_nbsp"):
         df = normalized_text(df)
-    df = df.withColumn("livingArea", F.col(area))
+    df = df.withColumn("livingArea", F.col(done[-1][1]))
     columns = [F.col(c) for c in LISTING_COLUMNS]
-    if i >= 10:
+    if upto >= STEP_NAMES.index("price_per_m2"):
         columns.append(F.col(PPM2).alias("PricePerM2"))
     return df.select(*columns)
 
@@ -294,7 +288,3 @@ def clean_listings(raw: DataFrame, region_rules: DataFrame, rules: CleaningRules
     """The cleaned advert table (18 columns): every stage above, in order."""
     return stage(cleaning_trace(build_listings(raw, region_rules, rules), rules), "drop_rent_outliers")
 
-
-def with_price_per_m2_column(df: DataFrame) -> DataFrame:
-    """The typed, empty price-per-m² column added to an advert table."""
-    return df.withColumn("PricePerM2", F.lit(None).cast("bigint"))
