@@ -165,8 +165,9 @@ def composite_key(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rank_within_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Position of every first-table advert within its key, newest first."""
-    ranked = DD.rank_latest(_keyed(spark, data_dir), L.KEY, rest=DD.LISTING_TIEBREAK)
-    return ranked.select("Id", L.KEY, "Date", F.col("cc").cast("int"))
+    # Rows tied in key, date and id are alike in these columns, so only they are ranked.
+    keyed = _keyed(spark, data_dir).select("Id", L.KEY, "Date")
+    return DD.rank_latest(keyed, L.KEY).select("Id", L.KEY, "Date", F.col("cc").cast("int"))
 
 
 def list_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ key holding a large share of the rows cannot overload one task.
 ``rank_latest`` numbers every row of a key.  A plain window over the key
 would sort a hot key's rows in one task; instead positions are assembled
 from pieces no larger than one input split plus a running sum over one small
-row per piece (see its docstring).
+row per piece, over rows checkpointed once (see its docstring).
 """
 
 from __future__ import annotations
@@ -60,15 +60,18 @@ def rank_latest(
     Positions are assembled from bounded pieces, so neither a key nor a group of
     identical rows holding a large share of the table lands in one task:
 
-    1. Every row is numbered within its tie group *and* input partition (groups
-       no larger than one input split).
-    2. Per (tie group, input partition) the rows are counted, a map-side
-       combined aggregation that collapses copies before the shuffle.
-    3. A running sum of those counts over each key, ordered by date, id and
-       input partition, gives every piece's starting offset.  This window reads
-       one small row per piece, never the adverts themselves.
-    4. Offsets are joined back on the piece; the join reuses the partitioning of
-       step 1, so the adverts are shuffled once.
+    1. The rows, tagged with their input partition, are checkpointed once to
+       the session's checkpoint directory, so every later step sees the same
+       rows in the same partitions even if the input is not deterministic or
+       executors are lost.
+    2. Every row is numbered within its tie group *and* input partition (a
+       piece no larger than one input split).
+    3. Piece sizes come from a map-side combined count; a running sum of the
+       sizes over each key, ordered by date, id and input partition, gives
+       every piece's starting offset.  This window reads one narrow row per
+       piece, never the rows themselves.
+    4. Offsets are joined back on the piece; the join reuses the partitioning
+       of step 2, so the rows are shuffled once.
     """
     part, local, start, count = "__part", "__local", "__start", "__n"
     # Non-null sort columns whose ascending order is: date descending with NULL
@@ -80,8 +83,9 @@ def rank_latest(
         "__i": F.coalesce(F.col(tiebreak), F.lit("")),
     }
     pieces = list(tie) + [part]
-    rows = df.withColumns(tie).withColumn(part, F.spark_partition_id())
-    within = Window.partitionBy(*pieces).orderBy(*[F.col(c).asc_nulls_first() for c in rest])
+    rows = df.withColumns(tie).withColumn(part, F.spark_partition_id()).checkpoint(eager=True)
+    # Within a piece any order is right; ``rest`` makes it deterministic.
+    within = Window.partitionBy(*pieces).orderBy(*([F.col(c).asc_nulls_first() for c in rest] or [F.col(part)]))
     numbered = rows.withColumn(local, F.row_number().over(within))
     sizes = rows.groupBy(*pieces).agg(F.count(F.lit(1)).alias(count))
     earlier = (
