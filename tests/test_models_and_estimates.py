@@ -1,4 +1,4 @@
-"""Learned models are judged on held-out adverts; estimates against exact answers."""
+"""Learned models are measured on held-out adverts; estimates against exact answers."""
 
 from __future__ import annotations
 
