@@ -127,3 +127,12 @@ def test_repairs_equal_their_update_from_form(spark, sf001):
     updated = R.update_from(before, source, "Id", {"livingArea": "fixed"})
     expected = trace.select("Id", F.col(L.AREA_HUGE).alias("livingArea"))
     assert normalized(updated.select("Id", "livingArea").collect()) == normalized(expected.collect())
+
+
+def test_command_line_lists_every_job(capsys):
+    from advertflow.__main__ import available, main
+
+    main(["--list"])
+    listed = capsys.readouterr().out.splitlines()
+    assert len(listed) == len(available())
+    assert all(line.split(maxsplit=1)[1:] for line in listed)
