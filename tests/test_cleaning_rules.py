@@ -231,3 +231,26 @@ def test_keep_latest_ignores_partitioning(spark, rules, sf001):
     a = L.clean_listings(raw, rules).collect()
     b = L.clean_listings(raw.repartition(7, F.rand(3)), rules).collect()
     assert sorted(map(tuple, a), key=repr) == sorted(map(tuple, b), key=repr)
+
+
+def test_exempt_ids_skip_their_repair(spark, rules, sf001):
+    from advertflow.config import CleaningRules
+    from advertflow.plans import reviews
+
+    raw = tables.listing_items(spark, sf001)
+    listings = L.build_listings(raw, rules)
+    trace = L.cleaning_trace(listings)
+    small = reviews.area_small(trace).first()
+    large = reviews.area_large(trace).first()
+    exempt = CleaningRules(small_repair_exempt_ids=(small.Id,), large_repair_exempt_ids=(large.Id,))
+    exempt_trace = L.cleaning_trace(listings, exempt)
+    assert reviews.area_small(exempt_trace).where(F.col("Id") == small.Id).count() == 0
+    assert reviews.area_large(exempt_trace).where(F.col("Id") == large.Id).count() == 0
+    after = {r.Id: r.livingArea for r in L.stage(exempt_trace, "repair_area_large").collect()}
+    assert after[small.Id] == small.livingArea
+    assert after[large.Id] == large.livingArea
+    # Every other advert is cleaned as before.
+    others = F.col("Id").isin(small.Id, large.Id)
+    before = L.stage(trace, "drop_rent_outliers").where(~others).collect()
+    again = L.stage(exempt_trace, "drop_rent_outliers").where(~others).collect()
+    assert sorted(map(tuple, before), key=repr) == sorted(map(tuple, again), key=repr)
