@@ -5,6 +5,8 @@ Runs at scale 0.01 and on the odd sample (NULLs, repeated rows and keys).
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
 from advertflow import jobs
@@ -107,3 +109,41 @@ ODD_CASES = [
 @pytest.mark.parametrize("name", ODD_CASES)
 def test_matches_reference_sql_on_odd_rows(spark, odd, name):
     assert_same(getattr(jobs, name)(spark, odd), odd, CASES[name])
+
+
+SPLIT_CASES = [
+    "clean_listings",
+    "rank_within_key",
+    "list_duplicates",
+    "delete_by_keys",
+    "duplicate_rate_by_source",
+    "audit_counts",
+    "repeated_advert_ids",
+    "exact_duplicate_rows",
+]
+
+
+@pytest.fixture(scope="module")
+def split_tables(sf001):
+    """The scale-0.01 tables with the adverts spread over many files (many input partitions)."""
+    import shutil
+    import tempfile
+
+    import pyarrow.parquet as pq
+
+    folder = tempfile.mkdtemp(prefix="advertflow-split-")
+    for name in ("region_rules", "wage_stats", "inflation_rates"):
+        shutil.copy(f"{sf001}/{name}.parquet", f"{folder}/{name}.parquet")
+    table = pq.read_table(f"{sf001}/listing_items.parquet")
+    os.makedirs(f"{folder}/listing_items.parquet")
+    # Scrape order, sliced into files so copies and reposts land in different files.
+    table = table.sort_by([("updatedAt", "ascending")])
+    size = -(-table.num_rows // 9)
+    for i in range(9):
+        pq.write_table(table.slice(i * size, size), f"{folder}/listing_items.parquet/part-{i:03d}.parquet")
+    return folder
+
+
+@pytest.mark.parametrize("name", SPLIT_CASES)
+def test_matches_reference_sql_over_many_input_files(spark, split_tables, sf001, name):
+    assert_same(getattr(jobs, name)(spark, split_tables), sf001, CASES[name])
