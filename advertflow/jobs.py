@@ -44,17 +44,19 @@ def _listings(spark: SparkSession, data_dir: str, rules: CleaningRules = DEFAULT
     return L.build_listings(_raw(spark, data_dir), TB.region_rules(spark, data_dir), rules)
 
 
-def _trace(spark: SparkSession, data_dir: str, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
+def traced_adverts(spark: SparkSession, data_dir: str, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
+    """Deduplicated adverts with every cleaning step's outcome recorded per row."""
     return L.cleaning_trace(_listings(spark, data_dir, rules), rules)
 
 
-def _clean(spark: SparkSession, data_dir: str, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
-    return L.stage(_trace(spark, data_dir, rules), "drop_rent_outliers")
+def cleaned_adverts(spark: SparkSession, data_dir: str, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
+    """The cleaned advert table, computed without storing it."""
+    return L.stage(traced_adverts(spark, data_dir, rules), "drop_rent_outliers")
 
 
-def _keyed(spark: SparkSession, data_dir: str) -> DataFrame:
-    listings = _listings(spark, data_dir)
-    return listings.withColumn(L.KEY, DD.listing_key())
+def keyed_adverts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first advert table with each row's composite key."""
+    return _listings(spark, data_dir).withColumn(L.KEY, DD.listing_key())
 
 
 # --- raw rows ----------------------------------------------------------------
@@ -155,36 +157,36 @@ def build_listings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned advert table, stored as ``main_table``."""
-    return TB.replace_table(_clean(spark, data_dir), MAIN_TABLE)
+    return TB.replace_table(cleaned_adverts(spark, data_dir), MAIN_TABLE)
 
 
 def composite_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """The text key identifying the same advert across reposts, per first-table row."""
-    return _keyed(spark, data_dir).select("Id", L.KEY)
+    return keyed_adverts(spark, data_dir).select("Id", L.KEY)
 
 
 def rank_within_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Position of every first-table advert within its key, newest first."""
     # Rows tied in key, date and id are alike in these columns, so only they are ranked.
-    keyed = _keyed(spark, data_dir).select("Id", L.KEY, "Date")
+    keyed = keyed_adverts(spark, data_dir).select("Id", L.KEY, "Date")
     return DD.rank_latest(keyed, L.KEY).select("Id", L.KEY, "Date", F.col("cc").cast("int"))
 
 
 def list_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Adverts deduplication removes, with key and rank, by key then newest first."""
-    dups = DD.duplicates(_keyed(spark, data_dir), L.KEY, rest=DD.LISTING_TIEBREAK)
+    dups = DD.duplicates(keyed_adverts(spark, data_dir), L.KEY, rest=DD.LISTING_TIEBREAK)
     dups = dups.select(L.KEY, F.col("cc").cast("int"), *LISTING_COLUMNS)
     return R.sort(dups, [(L.KEY, "asc"), ("Date", "desc")])
 
 
 def dedup_keep_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest advert of every composite key."""
-    return L.stage(_trace(spark, data_dir), "dedup_keep_latest")
+    return L.stage(traced_adverts(spark, data_dir), "dedup_keep_latest")
 
 
 def delete_by_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deduplication in its delete-by-id form: every advert whose id was ranked out goes."""
-    keyed = _keyed(spark, data_dir)
+    keyed = keyed_adverts(spark, data_dir)
     ranked_out = DD.ranked_out_ids(keyed, L.KEY, rest=DD.LISTING_TIEBREAK)
     return R.delete_by_keys(keyed, ranked_out, "Id").select(*LISTING_COLUMNS)
 
@@ -196,7 +198,7 @@ def add_column(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def normalize_nbsp(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deduplicated adverts with no-break spaces replaced in title and description."""
-    return L.stage(_trace(spark, data_dir), "normalize_nbsp")
+    return L.stage(traced_adverts(spark, data_dir), "normalize_nbsp")
 
 
 def _extracted(spark: SparkSession, data_dir: str, text: str, pattern: str, out: str) -> DataFrame:
@@ -237,67 +239,67 @@ def filter_layout(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fill_area_title(spark: SparkSession, data_dir: str) -> DataFrame:
     """Adverts after filling a missing area from the title."""
-    return L.stage(_trace(spark, data_dir), "fill_area_title")
+    return L.stage(traced_adverts(spark, data_dir), "fill_area_title")
 
 
 def fill_area_description(spark: SparkSession, data_dir: str) -> DataFrame:
     """Adverts after filling a still missing area from the description."""
-    return L.stage(_trace(spark, data_dir), "fill_area_description")
+    return L.stage(traced_adverts(spark, data_dir), "fill_area_description")
 
 
 def drop_missing_area(spark: SparkSession, data_dir: str) -> DataFrame:
     """Adverts after deleting those whose area could not be recovered."""
-    return L.stage(_trace(spark, data_dir), "drop_missing_area")
+    return L.stage(traced_adverts(spark, data_dir), "drop_missing_area")
 
 
 def repair_area_huge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Adverts after replacing apartment areas over 350 m² from the description."""
-    return L.stage(_trace(spark, data_dir), "repair_area_huge")
+    return L.stage(traced_adverts(spark, data_dir), "repair_area_huge")
 
 
 def repair_area_small(spark: SparkSession, data_dir: str) -> DataFrame:
     """Adverts after replacing apartment areas of at most 15 m² from the description."""
-    return L.stage(_trace(spark, data_dir), "repair_area_small")
+    return L.stage(traced_adverts(spark, data_dir), "repair_area_small")
 
 
 def repair_area_large(spark: SparkSession, data_dir: str) -> DataFrame:
     """Adverts after replacing apartment areas over 200 m² unless a large layout is named."""
-    return L.stage(_trace(spark, data_dir), "repair_area_large")
+    return L.stage(traced_adverts(spark, data_dir), "repair_area_large")
 
 
 def drop_tiny_area(spark: SparkSession, data_dir: str) -> DataFrame:
     """Adverts after deleting areas under 9 m²."""
-    return L.stage(_trace(spark, data_dir), "drop_tiny_area")
+    return L.stage(traced_adverts(spark, data_dir), "drop_tiny_area")
 
 
 def drop_oversized_apartments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Adverts after deleting apartments over 370 m²."""
-    return L.stage(_trace(spark, data_dir), "drop_oversized_apartments")
+    return L.stage(traced_adverts(spark, data_dir), "drop_oversized_apartments")
 
 
 def price_per_m2(spark: SparkSession, data_dir: str) -> DataFrame:
     """Adverts with the price per m² added."""
-    return L.stage(_trace(spark, data_dir), "price_per_m2")
+    return L.stage(traced_adverts(spark, data_dir), "price_per_m2")
 
 
 def drop_sale_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Adverts after deleting apartments for sale with implausible prices."""
-    return L.stage(_trace(spark, data_dir), "drop_sale_outliers")
+    return L.stage(traced_adverts(spark, data_dir), "drop_sale_outliers")
 
 
 def drop_rent_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Adverts after deleting apartments for rent with implausible rents: the cleaned table."""
-    return L.stage(_trace(spark, data_dir), "drop_rent_outliers")
+    return L.stage(traced_adverts(spark, data_dir), "drop_rent_outliers")
 
 
 def filter_on_date(spark: SparkSession, data_dir: str, day: str = "2021-02-10") -> DataFrame:
     """Spot check: cleaned apartment adverts posted on one day (2021-02-10 by default)."""
-    return R.on_date(_clean(spark, data_dir), "Date", day, F.col("propertyType") == "apartment")
+    return R.on_date(cleaned_adverts(spark, data_dir), "Date", day, F.col("propertyType") == "apartment")
 
 
 def area_origin(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every cleaned advert, the step that set its final floor area."""
-    return V.area_origin(_trace(spark, data_dir))
+    return V.area_origin(traced_adverts(spark, data_dir))
 
 
 def audit_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -310,37 +312,37 @@ def audit_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def review_missing_area(spark: SparkSession, data_dir: str) -> DataFrame:
     """Review: apartments still without an area after both fills."""
-    return V.missing_area(_trace(spark, data_dir))
+    return V.missing_area(traced_adverts(spark, data_dir))
 
 
 def review_area_huge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Review: apartment areas over 350 m² the huge-area repair replaces."""
-    return V.area_huge(_trace(spark, data_dir))
+    return V.area_huge(traced_adverts(spark, data_dir))
 
 
 def review_area_small(spark: SparkSession, data_dir: str) -> DataFrame:
     """Review: apartment areas of at most 15 m² the small-area repair replaces."""
-    return V.area_small(_trace(spark, data_dir))
+    return V.area_small(traced_adverts(spark, data_dir))
 
 
 def review_area_large(spark: SparkSession, data_dir: str) -> DataFrame:
     """Review: apartment areas over 200 m² the large-area repair replaces."""
-    return V.area_large(_trace(spark, data_dir))
+    return V.area_large(traced_adverts(spark, data_dir))
 
 
 def review_area_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Review: adverts the two area bounds delete."""
-    return V.area_outliers(_trace(spark, data_dir))
+    return V.area_outliers(traced_adverts(spark, data_dir))
 
 
 def review_price_per_m2(spark: SparkSession, data_dir: str) -> DataFrame:
     """Review: apartments by price per m², cheapest first."""
-    return V.price_per_m2(_trace(spark, data_dir))
+    return V.price_per_m2(traced_adverts(spark, data_dir))
 
 
 def review_price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Review: apartments the two price bounds delete."""
-    return V.price_outliers(_trace(spark, data_dir))
+    return V.price_outliers(traced_adverts(spark, data_dir))
 
 
 # --- side tables ------------------------------------------------------------------
@@ -371,44 +373,44 @@ def inflation_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def region_month_price_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Price per m² by region, offer type, property type and posting month."""
-    return A.region_month_price_summary(_clean(spark, data_dir))
+    return A.region_month_price_summary(cleaned_adverts(spark, data_dir))
 
 
 def real_price_per_m2(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each cleaned advert's price per m² deflated by its posting month's price index."""
     rates = S.inflation_rows(TB.inflation_rates(spark, data_dir))
-    return A.real_price_per_m2(_clean(spark, data_dir), rates)
+    return A.real_price_per_m2(cleaned_adverts(spark, data_dir), rates)
 
 
 def rent_to_wage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Average apartment rent against the average monthly wage per region and year."""
     salaries = S.salary_table(TB.wage_stats(spark, data_dir))
-    return A.rent_to_wage(_clean(spark, data_dir), salaries)
+    return A.rent_to_wage(cleaned_adverts(spark, data_dir), salaries)
 
 
 def duplicate_rate_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per portal: first-table adverts and the share deduplication removes."""
-    return A.duplicate_rate_by_source(_keyed(spark, data_dir), L.KEY)
+    return A.duplicate_rate_by_source(keyed_adverts(spark, data_dir), L.KEY)
 
 
 def approx_distinct_listing_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per region: estimated distinct composite keys before deduplication."""
-    return A.approx_distinct_keys(_keyed(spark, data_dir), L.KEY)
+    return A.approx_distinct_keys(keyed_adverts(spark, data_dir), L.KEY)
 
 
 def approx_price_per_m2_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per region and offer type: estimated quartiles of apartment price per m²."""
-    return A.approx_price_per_m2_quantiles(_clean(spark, data_dir))
+    return A.approx_price_per_m2_quantiles(cleaned_adverts(spark, data_dir))
 
 
 def rental_yield(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per region and month: median rent and sale price per m² and the gross rental yield."""
-    return A.rental_yield(_clean(spark, data_dir))
+    return A.rental_yield(cleaned_adverts(spark, data_dir))
 
 
 def time_on_market(spark: SparkSession, data_dir: str) -> DataFrame:
     """Days from posting to the last scrape of the cleaned adverts, by region, types and month."""
-    return A.time_on_market(_clean(spark, data_dir), _raw(spark, data_dir))
+    return A.time_on_market(cleaned_adverts(spark, data_dir), _raw(spark, data_dir))
 
 
 def price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -454,12 +456,12 @@ def merge_rescrapes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def price_per_m2_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every cleaned advert scored by a price-per-m² model trained on four fifths of them."""
-    clean = _clean(spark, data_dir)
+    clean = cleaned_adverts(spark, data_dir)
     return M.score_price_per_m2(clean, M.fit_price_per_m2(clean))
 
 
 def missing_area_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Adverts the cleaning job deletes for want of an area, with an area predicted from the rest."""
-    trace = _trace(spark, data_dir)
+    trace = traced_adverts(spark, data_dir)
     clean = L.stage(trace, "drop_rent_outliers")
     return M.predict_missing_area(trace, M.fit_missing_area(clean))

@@ -14,7 +14,7 @@ from advertflow.plans import models as M
 
 @pytest.fixture(scope="module")
 def clean(spark, sf001):
-    return jobs._clean(spark, sf001)
+    return jobs.cleaned_adverts(spark, sf001)
 
 
 def test_price_model_beats_the_mean_on_held_out_adverts(clean):

@@ -100,7 +100,7 @@ def test_rounded_ratio_is_exact(spark):
 
 
 def test_keep_latest_equals_delete_by_keys_when_ids_are_unique(spark, sf001):
-    keyed = jobs._keyed(spark, sf001)
+    keyed = jobs.keyed_adverts(spark, sf001)
     unique = keyed.dropDuplicates(["Id"])
     kept = dedup.keep_latest(unique, L.KEY, rest=dedup.LISTING_TIEBREAK).select("Id")
     ranked_out = dedup.duplicates(unique, L.KEY, rest=dedup.LISTING_TIEBREAK)
@@ -109,7 +109,7 @@ def test_keep_latest_equals_delete_by_keys_when_ids_are_unique(spark, sf001):
 
 
 def test_aggregate_and_window_dedup_agree(spark, sf001):
-    keyed = jobs._keyed(spark, sf001)
+    keyed = jobs.keyed_adverts(spark, sf001)
     by_window = dedup.keep_latest(keyed, L.KEY, rest=dedup.LISTING_TIEBREAK)
     by_min = dedup.latest_by_aggregate(keyed, L.KEY, rest=dedup.LISTING_TIEBREAK)
     assert normalized(by_window.collect()) == normalized(by_min.select(*by_window.columns).collect())
@@ -117,7 +117,7 @@ def test_aggregate_and_window_dedup_agree(spark, sf001):
 
 def test_repairs_equal_their_update_from_form(spark, sf001):
     """With one row per id, the huge-area repair as an UPDATE ... FROM self-join gives the trace's result."""
-    trace = jobs._trace(spark, sf001).where(~F.col(L.DEL_MISSING))
+    trace = jobs.traced_adverts(spark, sf001).where(~F.col(L.DEL_MISSING))
     once = trace.groupBy("Id").count().where(F.col("count") == 1).select("Id")
     trace = trace.join(once, "Id")
     before = trace.select("Id", F.col(L.AREA_DESC).alias("livingArea"), L.D_AREA, "propertyType")
