@@ -17,20 +17,27 @@ from advertflow.plans.listings import usable_raw_adverts
 from advertflow.plans.raw import RAW_COLUMNS
 
 
-def _tagged_raw(raw: DataFrame, region_rules: DataFrame) -> DataFrame:
-    with_district = raw.withColumn("__district", blank_to_fallback("data_district", "data_city"))
-    return classify_region(with_district, region_rules, district="__district", address="data_address", out="__region")
+def _tagged_raw(raw: DataFrame, region_rules: DataFrame, only: F.Column | None = None) -> DataFrame:
+    """Raw rows with ``__district`` and ``__region``; with ``only``, other rows get no region work."""
+    district = blank_to_fallback("data_district", "data_city")
+    address = F.col("data_address")
+    if only is not None:
+        district, address = F.when(only, district), F.when(only, address)
+    with_district = raw.withColumns({"__district": district, "__address": address})
+    return classify_region(with_district, region_rules, district="__district", address="__address", out="__region")
 
 
 def row_counts(raw: DataFrame, region_rules: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
     """One row: all raw rows, rows posted since the cut-off, rows of the first advert table.
 
     A single scan and a single aggregation: the first-table test is the same
-    predicate ``build_listings`` filters on.
+    predicate ``build_listings`` filters on, and only the rows passing its
+    cheaper raw-row filters have their region rules evaluated.
     """
-    tagged = _tagged_raw(raw, region_rules)
+    usable = F.coalesce(usable_raw_adverts(raw, rules), F.lit(False))
+    tagged = _tagged_raw(raw.withColumn("__usable", usable), region_rules, only=F.col("__usable"))
     is_listing = (
-        usable_raw_adverts(raw, rules)
+        F.col("__usable")
         & (F.col("__district") != "")
         & (F.col("data_city") != "")
         & (F.col("__region") != NOT_RECOGNIZED)
