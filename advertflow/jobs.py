@@ -9,6 +9,8 @@ jobs that produce stored tables also write them to the session catalog
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -423,11 +425,20 @@ def price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 # checkpoint and change log, processes every file available and returns the result.
 
 
+def _advert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw adverts as a stream: the files of a ``listing_items.parquet`` folder, or the
+    ``listing_items*.parquet`` files of ``data_dir``."""
+    folder = os.path.join(data_dir, "listing_items.parquet")
+    if "://" not in data_dir and os.path.isdir(folder):
+        return ST.raw_stream(spark, folder, file_glob="*.parquet")
+    return ST.raw_stream(spark, data_dir)
+
+
 def daily_new_listings_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Streaming: usable new adverts per posting day and region, late rows included."""
     run = upsert_log.run_folder(spark, "daily_new_listings_stream")
     query = ST.start_daily_new_listings(
-        ST.raw_stream(spark, data_dir), TB.region_rules(spark, data_dir), f"{run}/checkpoint", f"{run}/log"
+        _advert_stream(spark, data_dir), TB.region_rules(spark, data_dir), f"{run}/checkpoint", f"{run}/log"
     )
     query.awaitTermination()
     return ST.current_daily_new_listings(spark, f"{run}/log")
@@ -437,7 +448,7 @@ def clean_listings_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Streaming: the cleaned advert table kept current as scrapes arrive."""
     run = upsert_log.run_folder(spark, "clean_listings_stream")
     query = ST.start_clean_listings(
-        ST.raw_stream(spark, data_dir), TB.region_rules(spark, data_dir), f"{run}/checkpoint", f"{run}/log"
+        _advert_stream(spark, data_dir), TB.region_rules(spark, data_dir), f"{run}/checkpoint", f"{run}/log"
     )
     query.awaitTermination()
     return ST.current_clean_listings(spark, f"{run}/log")
@@ -446,7 +457,7 @@ def clean_listings_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_rescrapes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Streaming upsert: the latest scraped version of every advert id."""
     run = upsert_log.run_folder(spark, "merge_rescrapes")
-    query = ST.start_merge_rescrapes(ST.raw_stream(spark, data_dir), f"{run}/checkpoint", f"{run}/log")
+    query = ST.start_merge_rescrapes(_advert_stream(spark, data_dir), f"{run}/checkpoint", f"{run}/log")
     query.awaitTermination()
     return ST.current_rescrapes(spark, f"{run}/log")
 

@@ -38,9 +38,14 @@ from advertflow.schemas import LISTING_ITEMS
 from advertflow.streaming import upsert_log
 
 
-def raw_stream(spark: SparkSession, source_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Raw advert rows as a stream of the ``listing_items*.parquet`` files appended to ``source_dir``."""
-    reader = spark.readStream.schema(LISTING_ITEMS).option("pathGlobFilter", "listing_items*.parquet")
+def raw_stream(
+    spark: SparkSession,
+    source_dir: str,
+    max_files_per_trigger: int | None = None,
+    file_glob: str = "listing_items*.parquet",
+) -> DataFrame:
+    """Raw advert rows as a stream of the Parquet files (matching ``file_glob``) appended to ``source_dir``."""
+    reader = spark.readStream.schema(LISTING_ITEMS).option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(source_dir)

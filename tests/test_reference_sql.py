@@ -69,6 +69,9 @@ CASES = {
     "rental_yield": A.RENTAL_YIELD_SQL,
     "price_changes": R.PRICE_CHANGES_SQL,
     "time_on_market": A.TIME_ON_MARKET_SQL,
+    "daily_new_listings_stream": L.DAILY_NEW_LISTINGS_STREAM_SQL,
+    "clean_listings_stream": L.CLEAN_LISTINGS_STREAM_SQL,
+    "merge_rescrapes": R.MERGE_RESCRAPES_SQL,
 }
 CASES.update({f"{name}": sql for name, sql in L.STAGE_SQL.items()})
 
@@ -120,6 +123,8 @@ SPLIT_CASES = [
     "audit_counts",
     "repeated_advert_ids",
     "exact_duplicate_rows",
+    "daily_new_listings_stream",
+    "merge_rescrapes",
 ]
 
 
