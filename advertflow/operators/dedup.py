@@ -66,10 +66,11 @@ def rank_latest(
        executors are lost.
     2. Every row is numbered within its tie group *and* input partition (a
        piece no larger than one input split).
-    3. Piece sizes come from a map-side combined count; a running sum of the
-       sizes over each key, ordered by date, id and input partition, gives
-       every piece's starting offset.  This window reads one narrow row per
-       piece, never the rows themselves.
+    3. Piece sizes come from a map-side combined count.  A piece's starting
+       offset is the number of the key's rows on earlier dates (a running sum
+       over the key's dates, which the calendar bounds) plus those of earlier
+       pieces on its own date (a running sum over one narrow row per piece of
+       that key and date).  No window reads a whole key or the rows themselves.
     4. Offsets are joined back on the piece; the join reuses the partitioning
        of step 2, so the rows are shuffled once.
     """
@@ -88,12 +89,18 @@ def rank_latest(
     within = Window.partitionBy(*pieces).orderBy(*([F.col(c).asc_nulls_first() for c in rest] or [F.col(part)]))
     numbered = rows.withColumn(local, F.row_number().over(within))
     sizes = rows.groupBy(*pieces).agg(F.count(F.lit(1)).alias(count))
-    earlier = (
-        Window.partitionBy("__k")
-        .orderBy("__o", "__in", "__i", part)
-        .rowsBetween(Window.unboundedPreceding, -1)
+    before = Window.unboundedPreceding, -1
+    # Offsets in two levels, so no window reads a whole key: the dates of a key
+    # (bounded by the calendar), then the pieces of one key on one date.
+    per_date = sizes.groupBy("__k", "__o").agg(F.sum(count).alias("__nd"))
+    date_start = per_date.withColumn(
+        "__ds", F.coalesce(F.sum("__nd").over(Window.partitionBy("__k").orderBy("__o").rowsBetween(*before)), F.lit(0))
+    ).drop("__nd")
+    same_date = Window.partitionBy("__k", "__o").orderBy("__in", "__i", part).rowsBetween(*before)
+    piece_start = sizes.withColumn("__ps", F.coalesce(F.sum(count).over(same_date), F.lit(0))).drop(count)
+    offsets = piece_start.join(date_start, ["__k", "__o"]).select(
+        *pieces, (F.col("__ds") + F.col("__ps")).alias(start)
     )
-    offsets = sizes.withColumn(start, F.coalesce(F.sum(count).over(earlier), F.lit(0))).drop(count)
     ranked = numbered.join(offsets, pieces)
     return ranked.withColumn(out, (F.col(start) + F.col(local)).cast("int")).drop(*pieces, local, start)
 
