@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from advertflow.config import DEFAULT_RULES, CleaningRules
@@ -158,8 +158,16 @@ def build_listings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean_listings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cleaned advert table, stored as ``main_table``."""
-    return TB.replace_table(cleaned_adverts(spark, data_dir), MAIN_TABLE)
+    """The cleaned advert table, stored as ``main_table``, with its audit counts
+    (``main_table_audit``) recorded while the table is written."""
+    built, traced = Observation("built"), Observation("traced")
+    listings = _listings(spark, data_dir).observe(built, F.count(F.lit(1)).alias("build_listings"))
+    trace = L.cleaning_trace(listings).observe(traced, *V.survivor_step_counts())
+    stored = TB.replace_table(L.stage(trace, "drop_rent_outliers"), MAIN_TABLE)
+    counts = {**built.get, **traced.get}
+    counts["dedup_keep_latest"] = counts["build_listings"] - counts["normalize_nbsp"]
+    TB.replace_table(V.audit_table(spark, counts), MAIN_TABLE + "_audit")
+    return stored
 
 
 def composite_key(spark: SparkSession, data_dir: str) -> DataFrame:

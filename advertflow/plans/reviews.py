@@ -10,7 +10,7 @@ aggregation over the traced survivors.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from advertflow.config import DEFAULT_RULES, CleaningRules
@@ -19,7 +19,7 @@ from advertflow.plans import listings as L
 from advertflow.schemas import LISTING_COLUMNS
 
 
-def _apartment() -> F.Column:
+def _apartment() -> Column:
     return F.col("propertyType") == "apartment"
 
 
@@ -159,22 +159,13 @@ AUDIT_STEPS = (
 )
 
 
-def audit_counts(listings: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
-    """Rows each cleaning step touched, in step order (step_no 1 to 14).
-
-    One scan and one shuffle: deduplication as an aggregation that also counts
-    each key's rows (so the first table's size and the rows deduplication
-    removes come out of the same pass), then one aggregation over the traced
-    survivors counting every step's rule at once.
-    """
-    keyed = listings.withColumn(L.KEY, listing_key())
-    traced = L.add_cleaning_trace(keyed, rules)
-    trace = latest_by_aggregate(traced, L.KEY, rest=LISTING_TIEBREAK, count="__rows")
+def survivor_step_counts() -> list[Column]:
+    """Aggregates over the deduplicated trace counting the rows each step after
+    deduplication touched (steps 3 to 14), named by step."""
     before = F.col(L.AREA_STORED)
     kept_after_missing = ~F.col(L.DEL_MISSING)
     kept_after_oversized = kept_after_missing & ~F.col(L.DEL_TINY) & ~F.col(L.DEL_OVERSIZED)
-    counts = trace.agg(
-        F.sum("__rows").alias("build_listings"),
+    return [
         F.count(F.lit(1)).alias("normalize_nbsp"),
         F.count_if(before.isNull() | (before == 0)).alias("fill_area_title"),
         F.count_if(F.col(L.AREA_TITLE).isNull() | (F.col(L.AREA_TITLE) == 0)).alias("fill_area_description"),
@@ -189,7 +180,29 @@ def audit_counts(listings: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> D
         F.count_if(kept_after_oversized & F.col(L.PPM2).isNotNull()).alias("price_per_m2"),
         F.count_if(kept_after_oversized & F.col(L.DEL_SALE)).alias("drop_sale_outliers"),
         F.count_if(kept_after_oversized & ~F.col(L.DEL_SALE) & F.col(L.DEL_RENT)).alias("drop_rent_outliers"),
-    ).withColumn("dedup_keep_latest", F.col("build_listings") - F.col("normalize_nbsp"))
+    ]
+
+
+def audit_table(spark: SparkSession, counts: dict[str, int]) -> DataFrame:
+    """The 14 audit rows (step_no, step, rows_affected) from per-step counts."""
+    rows = [(i, step, int(counts.get(step) or 0)) for i, step in enumerate(AUDIT_STEPS, start=1)]
+    return spark.createDataFrame(rows, "step_no int, step string, rows_affected bigint")
+
+
+def audit_counts(listings: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
+    """Rows each cleaning step touched, in step order (step_no 1 to 14).
+
+    One scan and one shuffle: deduplication as an aggregation that also counts
+    each key's rows (so the first table's size and the rows deduplication
+    removes come out of the same pass), then one aggregation over the traced
+    survivors counting every step's rule at once.
+    """
+    keyed = listings.withColumn(L.KEY, listing_key())
+    traced = L.add_cleaning_trace(keyed, rules)
+    trace = latest_by_aggregate(traced, L.KEY, rest=LISTING_TIEBREAK, count="__rows")
+    counts = trace.agg(F.sum("__rows").alias("build_listings"), *survivor_step_counts()).withColumn(
+        "dedup_keep_latest", F.col("build_listings") - F.col("normalize_nbsp")
+    )
     stacked = ", ".join(f"{i}, '{s}', `{s}`" for i, s in enumerate(AUDIT_STEPS, start=1))
     return counts.selectExpr(f"stack({len(AUDIT_STEPS)}, {stacked}) AS (step_no, step, rows_affected)").select(
         F.col("step_no").cast("int"),

@@ -122,3 +122,9 @@ def test_stored_table_survives_a_forgotten_catalog_entry(spark, sf001):
     assert jobs.salary_table(spark, sf001).count() == first
     spark.sql(f"DROP TABLE IF EXISTS {jobs.INFLATION_TABLE}")
     assert len(jobs.inflation_table(spark, sf001).collect()) == 64
+
+
+def test_cleaning_job_records_its_audit_while_writing(spark, odd):
+    jobs.clean_listings(spark, odd)
+    recorded = sorted(map(tuple, spark.table(jobs.MAIN_TABLE + "_audit").collect()))
+    assert recorded == sorted(map(tuple, jobs.audit_counts(spark, odd).collect()))
