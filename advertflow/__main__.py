@@ -16,6 +16,7 @@ from advertflow import jobs
 
 
 def available() -> dict:
+    """Every job of ``advertflow.jobs`` by name."""
     return {
         name: fn
         for name, fn in inspect.getmembers(jobs, inspect.isfunction)
@@ -24,6 +25,7 @@ def available() -> dict:
 
 
 def main(argv: list[str] | None = None) -> None:
+    """Runs one job, or lists them."""
     parser = argparse.ArgumentParser(prog="advertflow", description="Run an advert job over a folder of tables.")
     parser.add_argument("job", nargs="?", help="job name, e.g. clean_listings")
     parser.add_argument("data_dir", nargs="?", help="folder holding <table>.parquet inputs")

@@ -24,6 +24,7 @@ _ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 def col(c: ColumnLike) -> Column:
+    """A column given by name or as an expression."""
     return F.col(c) if isinstance(c, str) else c
 
 

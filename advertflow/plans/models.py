@@ -105,6 +105,7 @@ PRICE_NUMERIC = ["log_area", "month_index"]
 
 
 def price_features(clean: DataFrame) -> DataFrame:
+    """Model inputs for price per m²: categories, log area, month index, log price per m²."""
     return clean.select(
         "Id",
         "Date",
@@ -122,6 +123,7 @@ def price_features(clean: DataFrame) -> DataFrame:
 
 
 def fit_price_per_m2(clean: DataFrame) -> Fitted:
+    """The price-per-m² model with its held-out accuracy."""
     return _fit(price_features(clean), _regression(PRICE_CATEGORIES, PRICE_NUMERIC, "log_ppm2"), "log_ppm2")
 
 
@@ -150,6 +152,7 @@ AREA_NUMERIC = ["log_price"]
 
 
 def area_features(df: DataFrame, area: str | None) -> DataFrame:
+    """Model inputs for floor area: categories, log price and, when given, the log area."""
     cols = [
         "Id",
         "Region",
@@ -166,6 +169,7 @@ def area_features(df: DataFrame, area: str | None) -> DataFrame:
 
 
 def fit_missing_area(clean: DataFrame) -> Fitted:
+    """The floor-area model, trained on the cleaned adverts, with its held-out accuracy."""
     features = area_features(clean, "livingArea").where(F.col("livingArea") > 0)
     return _fit(features, _regression(AREA_CATEGORIES, AREA_NUMERIC, "log_area"), "log_area")
 

@@ -64,19 +64,23 @@ def regions(raw: DataFrame, region_rules: DataFrame) -> DataFrame:
 
 
 def posted_since(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
+    """Raw rows posted on or after the cut-off date (text comparison)."""
     return R.since(raw, "createdAt", rules.since)
 
 
 def above_price_floor(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
+    """Raw rows whose defaulted price reaches the floor of their offer type."""
     return R.minimum_by_category(raw, "data_offerType", whole_number_or_zero("data_priceTotal"), rules.price_floors)
 
 
 def wanted_categories(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
+    """Raw rows that are neither excluded offer types nor excluded property types."""
     kept = R.exclude_values(raw, "data_offerType", rules.excluded_offer_types)
     return R.exclude_values(kept, "data_type", rules.excluded_property_types)
 
 
 def without_room_rentals(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
+    """Raw rows whose description names no room rental (letter case ignored)."""
     desc = F.col("data_description")
     return raw.where(desc.isNotNull() & ~contains_any(desc, rules.room_rental_patterns, ignore_case=True))
 

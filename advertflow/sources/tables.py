@@ -29,6 +29,7 @@ DECLARED = {
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """Location of input table ``name`` in ``data_dir``."""
     return os.path.join(data_dir, f"{name}.parquet")
 
 
@@ -40,18 +41,22 @@ def scan(spark: SparkSession, data_dir: str, name: str, schema: T.StructType | N
 
 
 def listing_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw adverts."""
     return scan(spark, data_dir, "listing_items")
 
 
 def region_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ordered region rules."""
     return scan(spark, data_dir, "region_rules")
 
 
 def wage_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The regional wages as downloaded."""
     return scan(spark, data_dir, "wage_stats")
 
 
 def inflation_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The monthly inflation rates and price index."""
     return scan(spark, data_dir, "inflation_rates")
 
 

@@ -89,10 +89,12 @@ def daily_counts(raw: DataFrame, region_rules: DataFrame, rules: CleaningRules =
 def start_daily_new_listings(
     raw: DataFrame, region_rules: DataFrame, checkpoint: str, log: str, trigger: dict | None = None
 ) -> StreamingQuery:
+    """Starts the streaming daily count of new adverts."""
     return _start(daily_counts(raw, region_rules), checkpoint, log, trigger)
 
 
 def current_daily_new_listings(spark: SparkSession, log: str) -> DataFrame:
+    """The daily counts as of the latest batch in the log."""
     return upsert_log.current(spark, log, ["Date", "Region"], ["Date", "Region", "listings"])
 
 
@@ -105,6 +107,7 @@ def survivors(traced: DataFrame, key: str = L.KEY) -> DataFrame:
 
 
 def traced_stream(raw: DataFrame, region_rules: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
+    """Arriving raw rows as first-table adverts with their key and cleaning trace."""
     listings = L.build_listings(raw, region_rules, rules)
     return L.add_cleaning_trace(listings.withColumn(L.KEY, listing_key()), rules)
 
@@ -151,8 +154,10 @@ def latest_scrapes(raw: DataFrame) -> DataFrame:
 
 
 def start_merge_rescrapes(raw: DataFrame, checkpoint: str, log: str, trigger: dict | None = None) -> StreamingQuery:
+    """Starts the streaming upsert of the latest scrape per advert id."""
     return _start(latest_scrapes(raw), checkpoint, log, trigger)
 
 
 def current_rescrapes(spark: SparkSession, log: str) -> DataFrame:
+    """The latest scraped row of every advert id as of the latest batch."""
     return upsert_log.current(spark, log, ["id"], list(RAW_COLUMNS))
