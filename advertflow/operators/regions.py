@@ -18,7 +18,9 @@ Two strategies give the same answer:
   addresses through an equi-join on the fragment's first three characters
   (an address containing a fragment contains its first trigram), then
   verified with an exact containment test.  All of it is distributed joins
-  and aggregations; nothing large reaches the driver.
+  and aggregations; the rule sides are broadcast when their checked size
+  allows, so a district holding a large share of the adverts needs no
+  shuffle; nothing large reaches the driver.
 """
 
 from __future__ import annotations
@@ -27,6 +29,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from advertflow.config import NOT_RECOGNIZED
+from advertflow.operators.joins import broadcast_if_small
 
 # Largest rule table compiled into one expression; larger tables are joined.
 MAX_COMPILED_RULES = 5000
@@ -154,14 +157,14 @@ def classify_region_by_join(
         ).alias("__gram"),
     )
     address_hits = (
-        grams.join(fragments, "__gram")
+        grams.join(broadcast_if_small(fragments), "__gram")
         .where(F.col("__a_low").contains(F.col("__frag")))
         .groupBy("__a")
         .agg(F.min("__frag_rule").alias("__a_rule"))
     )
     best = F.least(F.col("__d_rule"), F.col("__a_rule"))
     joined = (
-        df.join(district_hits, F.col(district) == F.col("__d"), "left")
+        df.join(broadcast_if_small(district_hits), F.col(district) == F.col("__d"), "left")
         .join(address_hits, F.col(address) == F.col("__a"), "left")
         .withColumn(out, F.coalesce(best.getField("r"), F.lit(default)))
     )
