@@ -1,0 +1 @@
+"""Column expressions for parsing and deriving advert fields."""

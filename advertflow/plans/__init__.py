@@ -1,0 +1 @@
+"""The plans of the advert jobs, and their reference SQL for tests."""

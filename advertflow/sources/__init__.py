@@ -1,0 +1 @@
+"""Input tables with declared schemas, and stored output tables."""
