@@ -398,6 +398,13 @@ def rent_to_wage(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.rent_to_wage(cleaned_adverts(spark, data_dir), salaries)
 
 
+def real_rent_to_wage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apartment rents against wages per region and year, both deflated by the price index."""
+    rates = S.inflation_rows(TB.inflation_rates(spark, data_dir))
+    salaries = S.salary_table(TB.wage_stats(spark, data_dir))
+    return A.real_rent_to_wage(cleaned_adverts(spark, data_dir), salaries, rates)
+
+
 def duplicate_rate_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per portal: first-table adverts and the share deduplication removes."""
     return A.duplicate_rate_by_source(keyed_adverts(spark, data_dir), L.KEY)

@@ -52,15 +52,10 @@ def real_price_per_m2(clean: DataFrame, inflation: DataFrame) -> DataFrame:
     )
 
 
-def rent_to_wage(clean: DataFrame, salaries: DataFrame) -> DataFrame:
-    """Average apartment rent against the average monthly wage, per region and year."""
-    rents = (
-        clean.where((F.col("offerType") == "rent") & (F.col("propertyType") == "apartment"))
-        .groupBy("Region", F.year("Date").alias("year"))
-        .agg(F.count(F.lit(1)).alias("rent_listings"), F.avg(F.col("Price").cast("double")).alias("avg_rent"))
-    )
+def average_wages(salaries: DataFrame) -> DataFrame:
+    """Mean readable wage (``__region``, ``__year`` as text, ``avg_wage``) over the distinct wage rows."""
     wage = F.col("AvrSalary")
-    wages = (
+    return (
         salaries.distinct()
         .select(
             F.col("Region").alias("__region"),
@@ -70,8 +65,17 @@ def rent_to_wage(clean: DataFrame, salaries: DataFrame) -> DataFrame:
         .groupBy("__region", "__year")
         .agg(F.avg("__wage").alias("avg_wage"))
     )
+
+
+def rent_to_wage(clean: DataFrame, salaries: DataFrame) -> DataFrame:
+    """Average apartment rent against the average monthly wage, per region and year."""
+    rents = (
+        clean.where((F.col("offerType") == "rent") & (F.col("propertyType") == "apartment"))
+        .groupBy("Region", F.year("Date").alias("year"))
+        .agg(F.count(F.lit(1)).alias("rent_listings"), F.avg(F.col("Price").cast("double")).alias("avg_rent"))
+    )
     joined = rents.join(
-        broadcast_if_small(wages),
+        broadcast_if_small(average_wages(salaries)),
         (F.col("Region") == F.col("__region")) & (F.lpad(F.col("year").cast("string"), 4, "0") == F.col("__year")),
         "left",
     )
@@ -181,3 +185,43 @@ def time_on_market(clean: DataFrame, raw: DataFrame) -> DataFrame:
         F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY __days)").cast("int").alias("median_days"),
         F.max("__days").alias("max_days"),
     )
+
+
+def real_rent_to_wage(clean: DataFrame, salaries: DataFrame, inflation: DataFrame) -> DataFrame:
+    """Apartment rents against wages per region and year, both in prices of the index base month.
+
+    Each rent is divided by the price index of its posting month; the year's
+    average wage is divided by the mean index of that year's months.  Rents
+    posted in a month without an index are left out of the real average
+    (``real_rent_listings`` counts the rest).  The inflation and wage tables
+    are broadcast after a size check.
+    """
+    index = broadcast_if_small(
+        inflation.select(F.col("Year").alias("__y"), F.col("Month").alias("__m"), F.col("InflationIndex"))
+    )
+    year_index = broadcast_if_small(
+        inflation.groupBy(F.col("Year").alias("__iy")).agg(F.avg("InflationIndex").alias("year_index"))
+    )
+    rents = clean.where((F.col("offerType") == "rent") & (F.col("propertyType") == "apartment"))
+    real = rents.join(index, (F.year("Date") == F.col("__y")) & (F.month("Date") == F.col("__m")), "left")
+    real_rent = F.col("Price").cast("double") / F.col("InflationIndex")
+    per_year = real.groupBy("Region", F.year("Date").alias("year")).agg(
+        F.count(real_rent).alias("real_rent_listings"), F.avg(real_rent).alias("avg_real_rent")
+    )
+    wages = broadcast_if_small(average_wages(salaries))
+    with_wage = per_year.join(
+        wages,
+        (F.col("Region") == F.col("__region")) & (F.lpad(F.col("year").cast("string"), 4, "0") == F.col("__year")),
+        "left",
+    )
+    joined = with_wage.join(year_index, F.col("year") == F.col("__iy"), "left")
+    real_wage = F.col("avg_wage") / F.col("year_index")
+    return joined.select(
+        "Region",
+        "year",
+        "real_rent_listings",
+        "avg_real_rent",
+        "year_index",
+        real_wage.alias("avg_real_wage"),
+        (F.col("avg_real_rent") / real_wage).alias("real_rent_to_wage"),
+    )

@@ -60,3 +60,17 @@ SELECT Region, offerType, propertyType, month, count(*) AS listings,
     CAST(max(CASE WHEN pos = CAST(ceil(n / 2.0) AS BIGINT) THEN days END) AS INTEGER) AS median_days,
     CAST(max(days) AS INTEGER) AS max_days
 FROM r GROUP BY Region, offerType, propertyType, month"""
+
+REAL_RENT_TO_WAGE_SQL = f"""WITH nominal AS ({RENT_TO_WAGE_SQL}),
+{CLEAN_LISTINGS_CTE},
+rents AS (
+    SELECT c.Region, CAST(year(c.Date) AS INTEGER) AS year, CAST(c.Price AS DOUBLE) / i.InflationIndex AS real_rent
+    FROM clean c LEFT JOIN inflation_rates i ON year(c.Date) = i.Year AND month(c.Date) = i.Month
+    WHERE c.offerType = 'rent' AND c.propertyType = 'apartment'),
+per_year AS (SELECT Region, year, count(real_rent) AS real_rent_listings, avg(real_rent) AS avg_real_rent
+             FROM rents GROUP BY Region, year),
+yi AS (SELECT Year, avg(InflationIndex) AS year_index FROM inflation_rates GROUP BY Year)
+SELECT p.Region, p.year, p.real_rent_listings, p.avg_real_rent, yi.year_index,
+    n.avg_wage / yi.year_index AS avg_real_wage, p.avg_real_rent / (n.avg_wage / yi.year_index) AS real_rent_to_wage
+FROM per_year p JOIN nominal n ON p.Region = n.Region AND p.year = n.year
+LEFT JOIN yi ON p.year = yi.Year"""

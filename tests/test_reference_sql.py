@@ -69,6 +69,7 @@ CASES = {
     "rental_yield": A.RENTAL_YIELD_SQL,
     "price_changes": R.PRICE_CHANGES_SQL,
     "time_on_market": A.TIME_ON_MARKET_SQL,
+    "real_rent_to_wage": A.REAL_RENT_TO_WAGE_SQL,
     "daily_new_listings_stream": L.DAILY_NEW_LISTINGS_STREAM_SQL,
     "clean_listings_stream": L.CLEAN_LISTINGS_STREAM_SQL,
     "merge_rescrapes": R.MERGE_RESCRAPES_SQL,
@@ -106,6 +107,7 @@ ODD_CASES = [
     "rental_yield",
     "price_changes",
     "time_on_market",
+    "real_rent_to_wage",
 ]
 
 
