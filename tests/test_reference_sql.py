@@ -82,33 +82,8 @@ def test_matches_reference_sql(spark, sf001, name):
     assert_same(getattr(jobs, name)(spark, sf001), sf001, CASES[name])
 
 
-ODD_CASES = [
-    "parse_decimal",
-    "date_parts",
-    "url_source",
-    "classify_region",
-    "filter_located",
-    "count_since_2019",
-    "unreadable_values",
-    "repeated_advert_ids",
-    "exact_duplicate_rows",
-    "unrecognized_districts",
-    "build_listings",
-    "clean_listings",
-    "rank_within_key",
-    "delete_by_keys",
-    "area_origin",
-    "audit_counts",
-    "review_price_outliers",
-    "duplicate_rate_by_source",
-    "salary_table",
-    "region_month_price_summary",
-    "rent_to_wage",
-    "rental_yield",
-    "price_changes",
-    "time_on_market",
-    "real_rent_to_wage",
-]
+# Every job with reference SQL, on the odd sample as well.
+ODD_CASES = sorted(CASES)
 
 
 @pytest.mark.parametrize("name", ODD_CASES)
