@@ -135,3 +135,53 @@ def test_ranks_and_survivors_match_brute_force(spark, rows):
     assert survivors == firsts
     out_ids = {r.Id for r in dedup.ranked_out_ids(df, "k", rest=("extra",)).collect()}
     assert out_ids == {i for k, d, i, c in python_ranks(rows) if c > 1}
+
+
+def python_region(rule_rows, district, address):
+    """First rule (by order, then region) whose district equals or whose fragment the address contains."""
+    best = None
+    for order, region, kind, value in rule_rows:
+        if value == "":
+            continue
+        hit = (kind == "district" and district is not None and district == value) or (
+            kind == "address" and address is not None and value.lower() in address.lower()
+        )
+        if hit and (best is None or (order, region) < best):
+            best = (order, region)
+    return best[1] if best else "Not recognized"
+
+
+def region_inputs(rule_rows):
+    districts = sorted({v for _, _, k, v in rule_rows if k == "district"})
+    fragments = sorted({v for _, _, k, v in rule_rows if k == "address"})
+    piece = st.one_of(
+        st.sampled_from(fragments).map(lambda f: f.upper()),
+        st.sampled_from(fragments),
+        st.sampled_from(["Nová 1", ", okres ", " - ", "Hlavní", "plzeňská", "x"]),
+    )
+    address = st.one_of(st.none(), st.lists(piece, max_size=3).map(" ".join))
+    district = st.one_of(st.none(), st.sampled_from(districts), st.sampled_from(["", "cheb", " Cheb", "Neznámo"]))
+    return st.lists(st.tuples(district, address), min_size=1, max_size=150)
+
+
+def test_region_rules_match_brute_force(spark, sf001):
+    from advertflow.operators import regions
+    from advertflow.sources import tables
+
+    rules = tables.region_rules(spark, sf001)
+    rule_rows = [tuple(r) for r in rules.select("rule_order", "region", "match_kind", "match_value").collect()]
+
+    @SETTINGS
+    @given(region_inputs(rule_rows))
+    def check(pairs):
+        df = spark.createDataFrame(
+            [(str(i), d, a) for i, (d, a) in enumerate(pairs)], "id string, District string, Address string"
+        )
+        compiled = {r.id: r.Region for r in regions.classify_region(df, rules).collect()}
+        joined = {r.id: r.Region for r in regions.classify_region(df, rules, max_compiled_rules=0).collect()}
+        for i, (d, a) in enumerate(pairs):
+            want = python_region(rule_rows, d, a)
+            assert compiled[str(i)] == want, (d, a)
+            assert joined[str(i)] == want, (d, a)
+
+    check()
