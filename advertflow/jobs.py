@@ -425,6 +425,11 @@ def rental_yield(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.rental_yield(cleaned_adverts(spark, data_dir))
 
 
+def price_drop_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per region and month of first scrape: the share of re-scraped adverts whose price was cut."""
+    return A.price_drop_rate(P.price_changes(_raw(spark, data_dir)), _listings(spark, data_dir))
+
+
 def time_on_market(spark: SparkSession, data_dir: str) -> DataFrame:
     """Days from posting to the last scrape of the cleaned adverts, by region, types and month."""
     return A.time_on_market(cleaned_adverts(spark, data_dir), _raw(spark, data_dir))

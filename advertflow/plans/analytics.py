@@ -225,3 +225,22 @@ def real_rent_to_wage(clean: DataFrame, salaries: DataFrame, inflation: DataFram
         real_wage.alias("avg_real_wage"),
         (F.col("avg_real_rent") / real_wage).alias("real_rent_to_wage"),
     )
+
+
+def price_drop_rate(price_changes: DataFrame, listings: DataFrame) -> DataFrame:
+    """Per region and month of first scrape: re-scraped adverts, how many were cut in price, and the share.
+
+    ``price_changes`` holds one row per re-scraped id; an id's region is the
+    region of its newest first-table row (ties by region name), from a
+    map-side combined aggregation.  Ids outside the first table are left out.
+    """
+    newest = F.max(F.struct(F.col("Date").isNotNull(), F.col("Date"), F.col("Region")))
+    region_of = listings.groupBy(F.col("Id").alias("__id")).agg(newest["Region"].alias("Region"))
+    joined = price_changes.join(region_of, F.col("id") == F.col("__id"))
+    month = F.trunc(posting_date(F.col("first_scraped")), "month")
+    cut = F.col("last_price") < F.col("first_price")
+    return joined.groupBy("Region", month.alias("month")).agg(
+        F.count(F.lit(1)).alias("rescraped"),
+        F.count_if(cut).alias("price_cuts"),
+        (F.count_if(cut) / F.count(F.lit(1))).alias("cut_share"),
+    )

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from advertflow.plans.listings_sql import CLEAN_LISTINGS_CTE
+from advertflow.plans.listings_sql import BUILD_LISTINGS_CTE, CLEAN_LISTINGS_CTE
+from advertflow.plans.raw_sql import PRICE_CHANGES_SQL
 from advertflow.plans.side_tables_sql import SALARY_TABLE_SQL
 
 REGION_MONTH_PRICE_SUMMARY_SQL = f"""WITH {CLEAN_LISTINGS_CTE},
@@ -74,3 +75,13 @@ SELECT p.Region, p.year, p.real_rent_listings, p.avg_real_rent, yi.year_index,
     n.avg_wage / yi.year_index AS avg_real_wage, p.avg_real_rent / (n.avg_wage / yi.year_index) AS real_rent_to_wage
 FROM per_year p JOIN nominal n ON p.Region = n.Region AND p.year = n.year
 LEFT JOIN yi ON p.year = yi.Year"""
+
+PRICE_DROP_RATE_SQL = f"""WITH changes AS ({PRICE_CHANGES_SQL}),
+{BUILD_LISTINGS_CTE},
+region_of AS (SELECT Id, arg_max(Region, (Date IS NOT NULL, Date, Region)) AS Region FROM listings GROUP BY Id),
+j AS (SELECT r.Region, CAST(date_trunc('month', TRY_CAST(substr(c.first_scraped, 1, 10) AS DATE)) AS DATE) AS month,
+             c.last_price < c.first_price AS cut
+      FROM changes c JOIN region_of r ON c.id = r.Id)
+SELECT Region, month, count(*) AS rescraped, count(*) FILTER (WHERE cut) AS price_cuts,
+    count(*) FILTER (WHERE cut) / count(*) AS cut_share
+FROM j GROUP BY Region, month"""

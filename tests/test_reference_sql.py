@@ -70,6 +70,7 @@ CASES = {
     "price_changes": R.PRICE_CHANGES_SQL,
     "time_on_market": A.TIME_ON_MARKET_SQL,
     "real_rent_to_wage": A.REAL_RENT_TO_WAGE_SQL,
+    "price_drop_rate": A.PRICE_DROP_RATE_SQL,
     "daily_new_listings_stream": L.DAILY_NEW_LISTINGS_STREAM_SQL,
     "clean_listings_stream": L.CLEAN_LISTINGS_STREAM_SQL,
     "merge_rescrapes": R.MERGE_RESCRAPES_SQL,
