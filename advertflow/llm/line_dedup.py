@@ -18,25 +18,45 @@ from pyspark.sql import functions as F
 from advertflow.llm.store import stored
 
 LEAST_WORDS = 5
+FILTER_WORDS = 1 << 16
 
 
 def _words(line: Column) -> Column:
-    return F.split(F.lower(F.trim(F.regexp_replace(line, r"[\x09-\x0D]", " "))), " +")
+    """The lower-case words of ``line``; regular expressions run only on lines with odd blanks."""
+    odd = [F.contains(line, F.lit(c)) for c in "\t\v\f\r"]
+    line = F.trim(F.when(odd[0] | odd[1] | odd[2] | odd[3], F.translate(line, "\t\v\f\r", "    ")).otherwise(line))
+    return F.split(F.lower(F.when(F.contains(line, F.lit("  ")), F.regexp_replace(line, " +", " ")).otherwise(line)), " ")
 
 
 def _halves(words: Column) -> Column:
     """Hashes of the first and the last half, with the longer line of a pair having as many words or one more."""
-    found = []
-    for longer in (F.size(words), F.size(words) + 1):
-        half = F.floor((longer - 1) / 2).cast("int")
-        found += [F.xxhash64(longer, F.lit(0), F.slice(words, F.lit(1), half)), F.xxhash64(longer, F.lit(1), F.slice(words, -half, half))]
-    return F.array(*found)
+
+    def both(half: Column) -> list[Column]:
+        return [F.xxhash64(half, F.lit(0), F.slice(words, F.lit(1), half)), F.xxhash64(half, F.lit(1), F.slice(words, -half, half))]
+
+    n = F.size(words)
+    same, longer = (F.floor(x / 2).cast("int") for x in (n - 1, n))
+    return F.when(n < 3, F.array().cast("array<bigint>")).when(n % 2 == 1, F.array(*both(same))).otherwise(F.array(*both(same), *both(longer)))
 
 
 def _without(words: Column, place: Column) -> Column:
     return F.concat(F.slice(words, F.lit(1), place), F.slice(words, place + 2, F.size(words)))
 
 
+def _may_hold(wanted: DataFrame, raw: Column) -> Column:
+    """False only where ``raw`` is not in the ``raw`` column of ``wanted``.
+
+    A bit map of fixed size, whatever the number of rows, that spares a join most of the lines it would drop.
+    """
+    slot = lambda c: F.shiftrightunsigned(c, 6).bitwiseAND(F.lit(FILTER_WORDS - 1)).cast("int")
+    bit = lambda c: F.call_function("shiftleft", F.lit(1).cast("bigint"), c.bitwiseAND(F.lit(63)).cast("int"))
+    marked = wanted.groupBy(slot(F.col("raw")).alias("slot")).agg(F.bit_or(bit(F.col("raw"))).alias("bits"))
+    slots = wanted.sparkSession.range(FILTER_WORDS).select(F.col("id").cast("int").alias("slot")).join(marked, "slot", "left")
+    entries = F.array_sort(F.collect_list(F.struct("slot", F.coalesce("bits", F.lit(0).cast("bigint")).alias("bits"))))
+    bits = stored(slots.agg(entries["bits"].alias("bits")), "line-filter").scalar()
+    return F.get(bits, slot(raw)).bitwiseAND(bit(raw)) != 0
+
+
 def near_copies(lines: DataFrame) -> DataFrame:
     """The ``line`` of every row of ``lines`` that has an earlier line at most one word away.
 
@@ -74,24 +94,27 @@ def near_copies(lines: DataFrame) -> DataFrame:
 def without_repeated_lines(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
     """``docs`` with every line cut from ``text`` that repeats an earlier line but for one word at most.
 
-    Lines of fewer than ``least_words`` words are left alone, as are null and
+    Lines of fewer than ``least_words`` words are left alone (with a bound under 3, lines of
+    one or two words are only compared for equality), as are null and
     empty texts.  All rows and columns stay; a document whose lines all repeat
     earlier ones is left with an empty text, and ``n_chars``, where there is such a column, follows
     the text.  A null ``doc_id`` comes first; rows that agree in ``doc_id`` and text are treated alike.
     """
     row = F.xxhash64("doc_id", "text")
-    lines = docs.select("doc_id", row.alias("row"), F.posexplode(F.split("text", "\n")).alias("at", "text"))
-    worded = lines.withColumn("words", _words(F.col("text"))).where(F.size("words") >= least_words)
-    narrow = worded.select("doc_id", "row", "at", F.xxhash64("words").alias("line"), _halves(F.col("words")).alias("halves"))
-    narrow = stored(narrow, "lines")
+    rows = docs.select("doc_id", row.alias("row"), "text")
+    lines = rows.select("doc_id", "row", F.posexplode(F.split("text", "\n")).alias("at", "text"))
+    worded = lines.withColumn("words", _words(F.col("text")))
+    described = worded.select("doc_id", "row", "at", F.xxhash64("text").alias("raw"), F.xxhash64("words").alias("line"), F.size("words").alias("n"), _halves(F.col("words")).alias("halves"))
+    narrow = stored(described, "lines").where(F.col("n") >= least_words)
 
     place = F.struct("doc_id", "row", "at")
-    distinct = stored(narrow.groupBy("line").agg(F.min(F.struct(place.alias("first"), "halves")).alias("f"), F.count("*").alias("times")).select("line", "f.first", "f.halves", "times"), "distinct-lines")
+    distinct = stored(narrow.groupBy("line").agg(F.min(F.struct(place.alias("first"), "raw", "halves")).alias("f"), F.count("*").alias("times")).select("line", "f.first", "f.raw", "f.halves", "times"), "distinct-lines")
     halves = distinct.select("line", F.explode("halves").alias("half"))
     common = halves.groupBy("half").agg(F.min("line").alias("low"), F.max("line").alias("high")).where("low != high").select("half")
-    alike = stored(halves.join(common, "half", "left_semi").select("line").distinct().join(distinct.select("line", "first"), "line"), "alike-lines")
-    words = worded.select("row", "at", "doc_id", "words").join(alike.select("line", "first", F.col("first.row").alias("row"), F.col("first.at").alias("at")), ["row", "at"])
-    words = stored(words.select("line", "first", "words").dropDuplicates(["line"]), "alike-words")
+    alike = stored(halves.join(common, "half", "left_semi").select("line").distinct().join(distinct.select("line", "first", "raw"), "line"), "alike-lines")
+    texts = lines.select("text", F.xxhash64("text").alias("raw")).where(_may_hold(alike, F.col("raw")))
+    words = texts.join(alike, "raw").select("line", "first", _words(F.col("text")).alias("words"))
+    words = stored(words.dropDuplicates(["line"]), "alike-words")
     gone = near_copies(words).withColumn("gone", F.lit(True))
 
     decided = distinct.join(gone, "line", "left").where("gone or times > 1").select("line", "first", F.coalesce("gone", F.lit(False)).alias("gone"))
