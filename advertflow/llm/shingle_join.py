@@ -13,8 +13,8 @@ copies cost nothing beyond their own row:
 2. *Pivots.*  Every region's smallest set is its pivot; all members are
    compared with it, and those within reach form its cell, already connected.
 3. *Boundary sets.*  Regions that still hold several components are joined
-   again among the rest: members are compared in blocks of bounded size
-   wherever the triangle inequality over part digests leaves a link possible.
+   again: every set with its nearest of another component, then all that are
+   left.  Members are compared in blocks of bounded size wherever the triangle inequality over part digests leaves a link possible.
 4. Every remaining pair is verified on the full sets.
 
 For sets of under 128 shingles the parts are single shingles, the first fifth
@@ -41,6 +41,7 @@ SHINGLE = 5
 SMALL = 128
 GROWTH = 1.6
 BLOCK = 1000
+FINE = 4
 
 
 def _classes(n: int) -> list[tuple[int, int]]:
@@ -58,14 +59,19 @@ def _classes(n: int) -> list[tuple[int, int]]:
 
 
 def _posts(shingles: np.ndarray, k: int, parts: int) -> tuple[np.ndarray, bytes]:
-    """The signatures of a set in class ``k``, and one digest byte for each of its parts."""
+    """The signatures of a set in class ``k``, and a digest byte for each of ``FINE`` times as many parts.
+
+    Sets differ in at least as many shingles as digest bytes.
+    """
     part = (words.mix(shingles + np.uint64(k)) % np.uint64(parts)).astype(np.int64)
     order = np.argsort(part, kind="stable")
     part = part[order]
     starts = np.flatnonzero(np.diff(part, prepend=-1))
     content = words.mix(np.add.reduceat(words.mix(shingles[order]), starts) + part[starts].astype(np.uint64))
-    digest = np.zeros(parts, np.uint8)
-    digest[part[starts]] = content & np.uint64(255)
+    fine = (words.mix(shingles + np.uint64(k)) % np.uint64(parts * FINE)).astype(np.int64)
+    sums = np.zeros(parts * FINE, np.uint64)
+    np.add.at(sums, fine, words.mix(shingles))
+    digest = (sums >> np.uint64(56)).astype(np.uint8)
     if k == 0:
         content = shingles[: len(shingles) - (4 * len(shingles) + 4) // 5 + 1]
     return words.mix(content + np.uint64(k)), digest.tobytes()
@@ -126,20 +132,20 @@ def _differ(pairs: DataFrame, digests: DataFrame) -> DataFrame:
     return pairs.join(side("a"), ["class", "a"]).join(side("b"), ["class", "b"]).mapInPandas(keep, "a bigint, b bigint").distinct()
 
 
-def _boundary(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Pairs of different components in the same cell that may be linked; rows come sorted by cell."""
+def _boundary(frames: Iterator[pd.DataFrame], nearest: bool) -> Iterator[pd.DataFrame]:
+    """Pairs of different components in the same cell that may be linked, or only each set's nearest; rows come sorted by cell."""
     rest = None
     for frame in frames:
         frame = frame if rest is None else pd.concat([rest, frame], ignore_index=True)
         cell = frame["cell"].to_numpy()
         cuts = np.flatnonzero(cell[1:] != cell[:-1]) + 1
         rest = frame.iloc[cuts[-1] if len(cuts) else 0 :]
-        yield _cells(frame, [0, *cuts.tolist()])
+        yield _cells(frame, [0, *cuts.tolist()], nearest)
     if rest is not None:
-        yield _cells(rest.reset_index(drop=True), [0, len(rest)])
+        yield _cells(rest.reset_index(drop=True), [0, len(rest)], nearest)
 
 
-def _cells(frame: pd.DataFrame, cuts: list[int]) -> pd.DataFrame:
+def _cells(frame: pd.DataFrame, cuts: list[int], nearest: bool) -> pd.DataFrame:
     nodes, sizes, components, sides = (frame[c].to_numpy() for c in ("node", "n", "component", "side"))
     digests, found = frame["digest"].tolist(), [np.zeros((0, 2), np.int64)]
     for a, b in zip(cuts, cuts[1:]):
@@ -147,17 +153,27 @@ def _cells(frame: pd.DataFrame, cuts: list[int]) -> pd.DataFrame:
         right = np.flatnonzero(sides[a:b] == 1)
         for i in np.flatnonzero(sides[a:b] == 0):
             others = right[components[a:b][right] != components[a + i]]
-            near = others[np.count_nonzero(parts[others] != parts[i], axis=1) * 9 <= sizes[a:b][others] + sizes[a + i]]
+            differ = np.count_nonzero(parts[others] != parts[i], axis=1)
+            possible = differ * 9 <= sizes[a:b][others] + sizes[a + i]
+            near = others[possible]
+            if nearest and len(near):
+                near = near[[np.argmin(differ[possible])]]
             found.append(np.stack([np.full(len(near), nodes[a + i]), nodes[a:b][near]], 1))
     return pd.DataFrame(np.concatenate(found), columns=["a", "b"])
 
 
-def _blocks(members: DataFrame, digests: DataFrame) -> DataFrame:
-    """Possible links ``(a, b)`` between components inside the regions of ``members``.
+def _blocks(regions: DataFrame, digests: DataFrame, cells: DataFrame, nearest: bool) -> DataFrame:
+    """Possible links ``(a, b)`` between components ``cells`` inside the regions that hold several.
 
     A region's members are numbered by component and cut into blocks; two
     blocks meet unless both lie within the same component.
     """
+    members = regions.select("class", "post", "node").join(cells, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    # a region of two was settled by its pivot; regions with the same members need one look
+    alike = [F.count("*").alias("members"), F.bit_xor(F.xxhash64("node")).alias("who")]
+    open_regions = members.groupBy("class", "post").agg(F.min("component").alias("low"), F.max("component").alias("high"), *alike)
+    open_regions = open_regions.where("low != high and members > 2").groupBy("class", "members", "who").agg(F.min("post").alias("post"))
+    members = members.join(open_regions.select("class", "post"), ["class", "post"])
     region = Window.partitionBy("class", "post")
     members = members.withColumn("block", F.floor((F.row_number().over(region.orderBy("component", "node")) - 1) / BLOCK).cast("int"))
     blocks = members.groupBy("class", "post", "block").agg(F.min("component").alias("low"), F.max("component").alias("high"))
@@ -168,7 +184,7 @@ def _blocks(members: DataFrame, digests: DataFrame) -> DataFrame:
     rows = members.join(cells, ["class", "post", "block"]).join(digests, ["class", "node"])
     rows = rows.select(F.struct("class", "post", "i", "j").alias("key"), "side", "node", "n", "component", "digest")
     rows = rows.repartition("key").sortWithinPartitions("key").select(F.xxhash64("key").alias("cell"), "side", "node", "n", "component", "digest")
-    return rows.mapInPandas(_boundary, "a bigint, b bigint").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    return rows.mapInPandas(lambda frames: _boundary(frames, nearest), "a bigint, b bigint").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -196,17 +212,14 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     links = _verified(near, docs, documents)
     cells = connected_components(links)
 
-    members = regions.select("class", "post", "node").join(cells, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    # a region of two was settled by its pivot; regions with the same members need one look
-    alike = [F.count("*").alias("members"), F.bit_xor(F.xxhash64("node")).alias("who")]
-    open_regions = members.groupBy("class", "post").agg(F.min("component").alias("low"), F.max("component").alias("high"), *alike)
-    open_regions = open_regions.where("low != high and members > 2").groupBy("class", "members", "who").agg(F.min("post").alias("post"))
-    members = members.join(open_regions.select("class", "post"), ["class", "post"])
-    rest = stored(_blocks(members, digests).join(near, ["a", "b"], "left_anti"), "boundary-pairs")
-    links = links.unionByName(_verified(rest, docs, documents))
-    linked = connected_components(links)
+    # first each boundary set's nearest candidate, which joins most cells; then every pair still open
+    for nearest in (True, False):
+        rest = stored(_blocks(regions, digests, cells, nearest).join(near, ["a", "b"], "left_anti"), "boundary-pairs")
+        near = near.unionByName(rest)
+        links = links.unionByName(_verified(rest, docs, documents))
+        cells = connected_components(links)
 
-    labelled = documents.join(linked, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    labelled = documents.join(cells, "node", "left").withColumn("component", F.coalesce("component", "node"))
     labelled = labelled.withColumn("doc_id", F.nullif("doc_id", F.lit(-(2**63))))
     smallest = labelled.where("component is not null").groupBy("component").agg(F.min("doc_id").alias("component_id"))
     return labelled.join(smallest, "component", "left").select(
