@@ -50,7 +50,10 @@ class LanguageModel:
     """Classifier weights by bit and bucket, bit weights and codewords, from trigram counts by language."""
 
     def __init__(self, languages: list[str], counts: np.ndarray):
-        self.languages, self.codes = languages, codewords(len(languages))
+        self.languages = languages
+        if not languages:
+            return
+        self.codes = codewords(len(languages))
         share = (counts + 0.5) / (counts + 0.5).sum(1, keepdims=True)
         sides = [np.stack([share[c == s].mean(0) if (c == s).any() else share.mean(0) for s in (1, -1)]) for c in self.codes.T]
         self.weights = np.stack([np.log(a / b) for a, b in sides], 1).astype(np.float32)
