@@ -7,20 +7,9 @@ Rows sharing a ``rule_order`` form one rule; rules are tried by ascending
 ``rule_order`` and the first that matches wins.  Empty match values are
 ignored.
 
-Two strategies give the same answer:
-
-* compiled (default): the rule table is small, so it is read once on the
-  driver, at most ``MAX_COMPILED_RULES`` rows of it, and turned into one
-  ``CASE WHEN`` expression.  Classification is then a
-  projection inside the scan stage: no join, no shuffle, no Python per row.
-* joined: for rule tables beyond that bound.  District rules become an
-  equi-join on the district; address rules are matched against the distinct
-  addresses through an equi-join on the fragment's first three characters
-  (an address containing a fragment contains its first trigram), then
-  verified with an exact containment test.  All of it is distributed joins
-  and aggregations; the rule sides are broadcast when their checked size
-  allows, so a district holding a large share of the adverts needs no
-  shuffle; nothing large reaches the driver.
+The rules are a curated lookup table, read once on the driver and turned into
+one ``CASE WHEN`` expression.  Classification is then a projection inside the
+scan stage, the same for tables and streams: no join, no shuffle, no Python per row.
 """
 
 from __future__ import annotations
@@ -29,29 +18,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from advertflow.config import NOT_RECOGNIZED
-from advertflow.operators.joins import broadcast_if_small
-
-# Largest rule table compiled into one expression; larger tables are joined.
-MAX_COMPILED_RULES = 5000
 
-_GRAM = 3
 _KINDS = ("district", "address")
 
 
-def _bounded_rules(rules: DataFrame, max_rows: int) -> list | None:
-    """The usable rule rows, or None when there are more than ``max_rows``.
-
-    One small job: at most ``max_rows + 1`` rows ever reach the driver.
-    """
-    rows = (
-        rules.where(F.col("match_kind").isin(*_KINDS) & (F.col("match_value") != ""))
-        .select("rule_order", "region", "match_kind", "match_value")
-        .limit(max_rows + 1)
-        .collect()
-    )
-    return rows if len(rows) <= max_rows else None
-
-
 def _rule_groups(rows: list) -> list[tuple[str, list[str], list[str]]]:
     """Rules in trial order as (region, districts, address fragments)."""
     grouped: dict[tuple[int, str], dict[str, list[str]]] = {}
@@ -93,79 +63,16 @@ def classify_region(
     address: str = "Address",
     out: str = "Region",
     default: str = NOT_RECOGNIZED,
-    max_compiled_rules: int = MAX_COMPILED_RULES,
 ) -> DataFrame:
     """Adds column ``out``: the region of the first matching rule, else ``default``."""
-    rows = _bounded_rules(rules, max_compiled_rules)
-    if rows is not None:
-        lowered = "__address_lower"
-        expr = region_expression(_rule_groups(rows), F.col(district), F.col(lowered), default)
-        # The lower-cased address is computed once per row and shared by all
-        # rules.  The region comes out of a one-element generator: a later
-        # filter on it (such as dropping unrecognised adverts) is then applied
-        # to the computed value, instead of Catalyst substituting the whole
-        # rule expression into a pushed-down filter and evaluating it twice.
-        staged = df.withColumn(lowered, F.lower(F.col(address)))
-        return staged.select("*", F.explode(F.array(expr)).alias(out)).drop(lowered)
-    return classify_region_by_join(df, rules, district, address, out, default)
-
-
-def classify_region_by_join(
-    df: DataFrame,
-    rules: DataFrame,
-    district: str = "District",
-    address: str = "Address",
-    out: str = "Region",
-    default: str = NOT_RECOGNIZED,
-) -> DataFrame:
-    """Join-based classification, for rule tables too large to compile."""
-    usable = rules.where(F.col("match_value") != "")
-    winner = F.struct(F.col("rule_order").alias("o"), F.col("region").alias("r"))
-    district_hits = (
-        usable.where(F.col("match_kind") == "district")
-        .groupBy(F.col("match_value").alias("__d"))
-        .agg(F.min(winner).alias("__d_rule"))
-    )
-    fragments = (
-        usable.where(F.col("match_kind") == "address")
-        .select(F.lower("match_value").alias("__frag"), winner.alias("__rule"))
-        .groupBy("__frag")
-        .agg(F.min("__rule").alias("__frag_rule"))
-        .withColumn("__gram", F.substring("__frag", 1, _GRAM))
-    )
-    addresses = (
-        df.select(F.col(address).alias("__a"))
-        .where(F.col("__a").isNotNull())
-        .distinct()
-        .withColumn("__a_low", F.lower("__a"))
-    )
-    # Substrings of length 1 to 3 at every position: fragments shorter than
-    # three characters are looked up by their whole text.
-    starts = F.sequence(F.lit(1), F.greatest(F.length("__a_low"), F.lit(1)))
-    grams = addresses.select(
-        "__a",
-        "__a_low",
-        F.explode(
-            F.array_distinct(
-                F.flatten(
-                    F.transform(
-                        starts,
-                        lambda i: F.array(*[F.substring("__a_low", i, n) for n in range(1, _GRAM + 1)]),
-                    )
-                )
-            )
-        ).alias("__gram"),
-    )
-    address_hits = (
-        grams.join(broadcast_if_small(fragments), "__gram")
-        .where(F.col("__a_low").contains(F.col("__frag")))
-        .groupBy("__a")
-        .agg(F.min("__frag_rule").alias("__a_rule"))
-    )
-    best = F.least(F.col("__d_rule"), F.col("__a_rule"))
-    joined = (
-        df.join(broadcast_if_small(district_hits), F.col(district) == F.col("__d"), "left")
-        .join(address_hits, F.col(address) == F.col("__a"), "left")
-        .withColumn(out, F.coalesce(best.getField("r"), F.lit(default)))
-    )
-    return joined.drop("__d", "__d_rule", "__a", "__a_rule")
+    usable = rules.where(F.col("match_kind").isin(*_KINDS) & (F.col("match_value") != ""))
+    rows = usable.select("rule_order", "region", "match_kind", "match_value").collect()
+    lowered = "__address_lower"
+    expr = region_expression(_rule_groups(rows), F.col(district), F.col(lowered), default)
+    # The lower-cased address is computed once per row and shared by all
+    # rules.  The region comes out of a one-element generator: a later
+    # filter on it (such as dropping unrecognised adverts) is then applied
+    # to the computed value, instead of Catalyst substituting the whole
+    # rule expression into a pushed-down filter and evaluating it twice.
+    staged = df.withColumn(lowered, F.lower(F.col(address)))
+    return staged.select("*", F.explode(F.array(expr)).alias(out)).drop(lowered)

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from advertflow.functions.columns import NUMERAL_DECIMAL, posting_date
 from advertflow.operators.dedup import LISTING_TIEBREAK, newest_first_fields
-from advertflow.operators.joins import broadcast_if_small
 
 
 def region_month_price_summary(clean: DataFrame) -> DataFrame:
@@ -32,7 +31,7 @@ def region_month_price_summary(clean: DataFrame) -> DataFrame:
 
 def real_price_per_m2(clean: DataFrame, inflation: DataFrame) -> DataFrame:
     """Each advert's price per m² deflated by the price index of its posting month."""
-    index = broadcast_if_small(
+    index = (
         inflation.select(
             F.col("Year").alias("__y"), F.col("Month").alias("__m"), F.col("InflationIndex")
         )
@@ -75,7 +74,7 @@ def rent_to_wage(clean: DataFrame, salaries: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("rent_listings"), F.avg(F.col("Price").cast("double")).alias("avg_rent"))
     )
     joined = rents.join(
-        broadcast_if_small(average_wages(salaries)),
+        average_wages(salaries),
         (F.col("Region") == F.col("__region")) & (F.lpad(F.col("year").cast("string"), 4, "0") == F.col("__year")),
         "left",
     )
@@ -196,10 +195,10 @@ def real_rent_to_wage(clean: DataFrame, salaries: DataFrame, inflation: DataFram
     (``real_rent_listings`` counts the rest).  The inflation and wage tables
     are broadcast after a size check.
     """
-    index = broadcast_if_small(
+    index = (
         inflation.select(F.col("Year").alias("__y"), F.col("Month").alias("__m"), F.col("InflationIndex"))
     )
-    year_index = broadcast_if_small(
+    year_index = (
         inflation.groupBy(F.col("Year").alias("__iy")).agg(F.avg("InflationIndex").alias("year_index"))
     )
     rents = clean.where((F.col("offerType") == "rent") & (F.col("propertyType") == "apartment"))
@@ -208,7 +207,7 @@ def real_rent_to_wage(clean: DataFrame, salaries: DataFrame, inflation: DataFram
     per_year = real.groupBy("Region", F.year("Date").alias("year")).agg(
         F.count(real_rent).alias("real_rent_listings"), F.avg(real_rent).alias("avg_real_rent")
     )
-    wages = broadcast_if_small(average_wages(salaries))
+    wages = average_wages(salaries)
     with_wage = per_year.join(
         wages,
         (F.col("Region") == F.col("__region")) & (F.lpad(F.col("year").cast("string"), 4, "0") == F.col("__year")),

@@ -181,7 +181,7 @@ def add_cleaning_trace(listings: DataFrame, rules: CleaningRules = DEFAULT_RULES
     df = df.withColumn(N_AREA, F.when(needs_n, n_area))
     n = F.col(N_AREA)
 
-    small = apartment & (a3 <= rules.small_area_at_most) & (d > a3) & n.isNotNull() & (n != a3)
+    small = apartment & (a3 <= rules.small_area_at_most) & (d > a3) & n.isNotNull() & (n != a3) & round_whole(d).isNotNull()
     if rules.small_repair_exempt_ids:
         small = small & ~F.col("Id").isin(list(rules.small_repair_exempt_ids))
     df = df.withColumn(HIT_SMALL, _true(small))

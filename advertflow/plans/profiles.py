@@ -111,8 +111,8 @@ def price_changes(raw: DataFrame) -> DataFrame:
     """Per advert id scraped with a readable price at two or more times: the first and
     last scraped price (by scrape instant) and the change between them.
 
-    One aggregation by id, partial on every mapper, so an id scraped very many
-    times collapses map-side.  Scrapes at the same instant are ordered by price,
+    Exact copies of a row are one scrape.  The aggregation by id and scrape
+    instant is partial on every mapper, so copies collapse map-side.  Scrapes at the same instant are ordered by price,
     then by the scrape-time text; scrape times are reported as scraped.
     """
     price = parse_whole_number("data_priceTotal")
@@ -123,7 +123,7 @@ def price_changes(raw: DataFrame) -> DataFrame:
     ordered = F.struct(F.col("__ts"), F.col("__p"), F.col("__u"))
     per_id = (
         priced.groupBy("id")
-        .agg(F.count(F.lit(1)).alias("scrapes"), F.min(ordered).alias("__first"), F.max(ordered).alias("__last"))
+        .agg(F.count_distinct("__ts").alias("scrapes"), F.min(ordered).alias("__first"), F.max(ordered).alias("__last"))
         .where(F.col("scrapes") >= 2)
     )
     first, last = F.col("__first.__p"), F.col("__last.__p")

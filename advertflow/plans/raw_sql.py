@@ -99,10 +99,10 @@ PRICE_CHANGES_SQL = f"""WITH p AS (
     SELECT id, updatedAt, TRY_CAST(updatedAt AS TIMESTAMPTZ) AS ts, {_parse('data_priceTotal')} AS price
     FROM listing_items),
 q AS (SELECT * FROM p WHERE ts IS NOT NULL AND price IS NOT NULL),
-g AS (SELECT id, count(*) AS scrapes,
+g AS (SELECT id, count(DISTINCT ts) AS scrapes,
         arg_min(price, (ts, price, updatedAt)) AS first_price, arg_min(updatedAt, (ts, price, updatedAt)) AS first_scraped,
         arg_max(price, (ts, price, updatedAt)) AS last_price, arg_max(updatedAt, (ts, price, updatedAt)) AS last_scraped
-      FROM q GROUP BY id HAVING count(*) >= 2)
+      FROM q GROUP BY id HAVING count(DISTINCT ts) >= 2)
 SELECT id, scrapes, first_scraped, last_scraped, first_price, last_price, last_price - first_price AS price_change,
     CAST(last_price AS DOUBLE) / CAST(nullif(first_price, 0) AS DOUBLE) - 1.0 AS price_change_share
 FROM g"""

@@ -35,7 +35,7 @@ def missing_area(trace: DataFrame) -> DataFrame:
         "propertyType",
         F.col(L.T_AREA).alias("extracted_area"),
         F.col(L.D_AREA).alias("extracted_area_d"),
-    ).orderBy(F.col("extracted_area").asc_nulls_last())
+    ).orderBy(F.col("extracted_area").asc_nulls_last(), "Id")
 
 
 def area_huge(trace: DataFrame) -> DataFrame:
@@ -48,7 +48,7 @@ def area_huge(trace: DataFrame) -> DataFrame:
         F.col(L.D_AREA).alias("extracted_area_d"),
         "Description",
         "propertyType",
-    ).orderBy(F.col("livingArea").asc_nulls_last())
+    ).orderBy(F.col("livingArea").asc_nulls_last(), "Id")
 
 
 def area_small(trace: DataFrame) -> DataFrame:
@@ -62,7 +62,7 @@ def area_small(trace: DataFrame) -> DataFrame:
         F.col(L.D_AREA).alias("extracted_area_d"),
         "Description",
         "propertyType",
-    ).orderBy(F.col("livingArea").asc_nulls_last())
+    ).orderBy(F.col("livingArea").asc_nulls_last(), "Id")
 
 
 def area_large(trace: DataFrame) -> DataFrame:
@@ -75,7 +75,7 @@ def area_large(trace: DataFrame) -> DataFrame:
         F.col(L.D_AREA).alias("extracted_area_d"),
         "Description",
         "propertyType",
-    ).orderBy(F.col("livingArea").asc_nulls_last())
+    ).orderBy(F.col("livingArea").asc_nulls_last(), "Id")
 
 
 def _listing_columns(area: str, ppm2: bool = False) -> list:
@@ -93,13 +93,13 @@ def area_outliers(trace: DataFrame) -> DataFrame:
     remaining = L.normalized_text(trace.where(~F.col(L.DEL_MISSING)))
     rule = F.when(F.col(L.DEL_TINY), "tiny").when(F.col(L.DEL_OVERSIZED), "oversized")
     rows = remaining.select(rule.alias("rule"), *_listing_columns(L.AREA_LARGE)).where(F.col("rule").isNotNull())
-    return rows.orderBy(F.col("rule") != "tiny", F.col("livingArea").asc_nulls_last())
+    return rows.orderBy(F.col("rule") != "tiny", F.col("livingArea").asc_nulls_last(), "Id")
 
 
 def price_per_m2(trace: DataFrame) -> DataFrame:
     """Apartments with their price per m², cheapest first."""
     rows = L.stage(trace, "price_per_m2")
-    return rows.where(_apartment()).orderBy(F.col("PricePerM2").asc_nulls_last())
+    return rows.where(_apartment()).orderBy(F.col("PricePerM2").asc_nulls_last(), "Id")
 
 
 def price_outliers(trace: DataFrame) -> DataFrame:
@@ -115,7 +115,7 @@ def price_outliers(trace: DataFrame) -> DataFrame:
     rows = remaining.select(rule.alias("rule"), *cols).where(F.col("rule").isNotNull())
     sale = F.col("rule") == "sale"
     # Sales first by price descending (negated), then rents by price ascending.
-    return rows.orderBy(~sale, F.when(sale, -F.col("Price")).otherwise(F.col("Price")).asc_nulls_last())
+    return rows.orderBy(~sale, F.when(sale, -F.col("Price")).otherwise(F.col("Price")).asc_nulls_last(), "Id")
 
 
 def area_origin(trace: DataFrame) -> DataFrame:

@@ -165,20 +165,6 @@ def test_region_rules(spark, rules):
         assert got.get(f"t{i:04d}") == region, REGION_CASES[i]
 
 
-def test_region_rules_by_join_match_compiled_rules(spark, rules, sf001):
-    raw = tables.listing_items(spark, sf001).select(
-        "id", F.coalesce(F.nullif(F.trim("data_district"), F.lit("")), F.col("data_city")).alias("District"),
-        F.col("data_address").alias("Address"),
-    )
-    made_up = spark.createDataFrame(
-        [(f"r{i}", d, a) for i, (d, _, a, _) in enumerate(REGION_CASES)], "id string, District string, Address string"
-    )
-    for df in (raw, made_up):
-        compiled = regions.classify_region(df, rules)
-        joined = regions.classify_region(df, rules, max_compiled_rules=0)
-        assert sorted(compiled.collect()) == sorted(joined.select(*compiled.columns).collect())
-
-
 def test_duplicates(spark, rules):
     same = dict(data_title="Byt 2+kk", data_priceTotal="15000", data_livingArea="50")
     rows = [

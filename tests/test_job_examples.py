@@ -127,3 +127,19 @@ def test_price_per_m2_ignores_currency(spark, rules):
     row = advert(1, data_priceCurrency="EUR", data_priceTotal="11000", data_livingArea="80")
     clean = L.clean_listings(frame(spark, [row]), rules).first()
     assert (clean.Currency, clean.Price, clean.PricePerM2) == ("EUR", Decimal(11000), 138)
+
+
+def test_price_changes_counts_scrape_times_not_copies(spark):
+    from advertflow.plans import profiles
+
+    later = {"updatedAt": "2024-07-02T10:00:00.000Z", "data_priceTotal": "9000"}
+    raw = frame(spark, [advert(1), advert(1), advert(2), advert(2), advert(2, **later)])
+    rows = profiles.price_changes(raw).collect()
+    assert [(r.id, r.scrapes, int(r.price_change)) for r in rows] == [("t0002", 2, 9000 - 10002)]
+
+
+def test_small_area_repair_never_writes_an_unreadable_area(spark):
+    rules = spark.createDataFrame([(1, 1, "Praha", "district", "Praha")], "rule_id bigint, rule_order int, region string, match_kind string, match_value string")
+    raw = frame(spark, [advert(1, data_livingArea="12", data_description=f"{'9' * 40} m2"), advert(2)])
+    areas = [r.livingArea for r in L.clean_listings(raw, rules).collect()]
+    assert len(areas) == 2 and None not in areas

@@ -178,10 +178,8 @@ def test_region_rules_match_brute_force(spark, sf001):
             [(str(i), d, a) for i, (d, a) in enumerate(pairs)], "id string, District string, Address string"
         )
         compiled = {r.id: r.Region for r in regions.classify_region(df, rules).collect()}
-        joined = {r.id: r.Region for r in regions.classify_region(df, rules, max_compiled_rules=0).collect()}
         for i, (d, a) in enumerate(pairs):
             want = python_region(rule_rows, d, a)
             assert compiled[str(i)] == want, (d, a)
-            assert joined[str(i)] == want, (d, a)
 
     check()
