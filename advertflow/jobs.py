@@ -9,13 +9,13 @@ jobs that produce stored tables also write them to the session catalog
 
 from __future__ import annotations
 
-import os
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from advertflow.config import DEFAULT_RULES, CleaningRules
-from advertflow.functions.columns import contains_any, extract_number
+from advertflow.functions.columns import contains_any, extract_number, replace_nbsp
 from advertflow.operators import dedup as DD
 from advertflow.operators import relational as R
 from advertflow.plans import analytics as A
@@ -32,6 +32,7 @@ from advertflow.streaming import upsert_log
 
 MAIN_TABLE = "main_table"
 SALARY_TABLE = "salary_table"
+SCRAPES_TABLE = "latest_scrapes"
 INFLATION_TABLE = "InflationRate_Table"
 
 
@@ -197,7 +198,7 @@ def dedup_keep_latest(spark: SparkSession, data_dir: str) -> DataFrame:
 def delete_by_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deduplication in its delete-by-id form: every advert whose id was ranked out goes."""
     keyed = keyed_adverts(spark, data_dir)
-    ranked_out = DD.ranked_out_ids(keyed, L.KEY, rest=DD.LISTING_TIEBREAK)
+    ranked_out = DD.ranked_out_ids(keyed, L.KEY)
     return R.delete_by_keys(keyed, ranked_out, "Id").select(*LISTING_COLUMNS)
 
 
@@ -212,8 +213,9 @@ def normalize_nbsp(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _extracted(spark: SparkSession, data_dir: str, text: str, pattern: str, out: str) -> DataFrame:
-    rows = normalize_nbsp(spark, data_dir)
-    return rows.select("Id", extract_number(text, pattern).alias(out))
+    # read before deduplication, so the text is not shuffled
+    rows = keyed_adverts(spark, data_dir).withColumn(out, extract_number(replace_nbsp(text), pattern))
+    return DD.keep_latest(rows, L.KEY, rest=DD.LISTING_TIEBREAK).select("Id", out)
 
 
 def extract_area_title(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -267,14 +269,16 @@ def repair_area_huge(spark: SparkSession, data_dir: str) -> DataFrame:
     return L.stage(traced_adverts(spark, data_dir), "repair_area_huge")
 
 
-def repair_area_small(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Adverts after replacing apartment areas of at most 15 m² from the description."""
-    return L.stage(traced_adverts(spark, data_dir), "repair_area_small")
+def repair_area_small(spark: SparkSession, data_dir: str, exempt_ids: tuple[str, ...] = ()) -> DataFrame:
+    """Adverts after replacing apartment areas of at most 15 m² from the description; those of ``exempt_ids`` stay as they are."""
+    rules = replace(DEFAULT_RULES, small_repair_exempt_ids=exempt_ids)
+    return L.stage(traced_adverts(spark, data_dir, rules), "repair_area_small")
 
 
-def repair_area_large(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Adverts after replacing apartment areas over 200 m² unless a large layout is named."""
-    return L.stage(traced_adverts(spark, data_dir), "repair_area_large")
+def repair_area_large(spark: SparkSession, data_dir: str, exempt_ids: tuple[str, ...] = ()) -> DataFrame:
+    """Adverts after replacing apartment areas over 200 m² unless a large layout is named; those of ``exempt_ids`` stay as they are."""
+    rules = replace(DEFAULT_RULES, large_repair_exempt_ids=exempt_ids)
+    return L.stage(traced_adverts(spark, data_dir, rules), "repair_area_large")
 
 
 def drop_tiny_area(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -330,14 +334,16 @@ def review_area_huge(spark: SparkSession, data_dir: str) -> DataFrame:
     return V.area_huge(traced_adverts(spark, data_dir))
 
 
-def review_area_small(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Review: apartment areas of at most 15 m² the small-area repair replaces."""
-    return V.area_small(traced_adverts(spark, data_dir))
+def review_area_small(spark: SparkSession, data_dir: str, exempt_ids: tuple[str, ...] = ()) -> DataFrame:
+    """Review: apartment areas of at most 15 m² the small-area repair replaces, without ``exempt_ids``."""
+    rules = replace(DEFAULT_RULES, small_repair_exempt_ids=exempt_ids)
+    return V.area_small(traced_adverts(spark, data_dir, rules))
 
 
-def review_area_large(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Review: apartment areas over 200 m² the large-area repair replaces."""
-    return V.area_large(traced_adverts(spark, data_dir))
+def review_area_large(spark: SparkSession, data_dir: str, exempt_ids: tuple[str, ...] = ()) -> DataFrame:
+    """Review: apartment areas over 200 m² the large-area repair replaces, without ``exempt_ids``."""
+    rules = replace(DEFAULT_RULES, large_repair_exempt_ids=exempt_ids)
+    return V.area_large(traced_adverts(spark, data_dir, rules))
 
 
 def review_area_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -441,22 +447,19 @@ def price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # --- streaming --------------------------------------------------------------------------
-# Each run takes a fresh folder under the session's checkpoint directory for its
-# checkpoint and change log, processes every file available and returns the result.
+# Each run processes every file available and returns the result.  Its checkpoint and
+# change log lie in ``state_dir``, from which a later run goes on; without one, a run starts
+# afresh in a new folder under the session's checkpoint directory.
 
 
 def _advert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw adverts as a stream: the files of a ``listing_items.parquet`` folder, or the
-    ``listing_items*.parquet`` files of ``data_dir``."""
-    folder = os.path.join(data_dir, "listing_items.parquet")
-    if "://" not in data_dir and os.path.isdir(folder):
-        return ST.raw_stream(spark, folder, file_glob="*.parquet")
-    return ST.raw_stream(spark, data_dir)
+    """The raw adverts as a stream: the ``listing_items*.parquet`` files of ``data_dir``, or the files in folders of such names."""
+    return ST.raw_stream(spark, f"{data_dir}/listing_items*.parquet", file_glob="*.parquet")
 
 
-def daily_new_listings_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_new_listings_stream(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """Streaming: usable new adverts per posting day and region, late rows included."""
-    run = upsert_log.run_folder(spark, "daily_new_listings_stream")
+    run = state_dir or upsert_log.run_folder(spark, "daily_new_listings_stream")
     query = ST.start_daily_new_listings(
         _advert_stream(spark, data_dir), TB.region_rules(spark, data_dir), f"{run}/checkpoint", f"{run}/log"
     )
@@ -464,9 +467,9 @@ def daily_new_listings_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return ST.current_daily_new_listings(spark, f"{run}/log")
 
 
-def clean_listings_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Streaming: the cleaned advert table kept current as scrapes arrive."""
-    run = upsert_log.run_folder(spark, "clean_listings_stream")
+def clean_listings_stream(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Streaming: the cleaned advert table, kept current as ``main_table`` while scrapes arrive."""
+    run = state_dir or upsert_log.run_folder(spark, "clean_listings_stream")
     query = ST.start_clean_listings(
         _advert_stream(spark, data_dir), TB.region_rules(spark, data_dir), f"{run}/checkpoint", f"{run}/log"
     )
@@ -474,12 +477,12 @@ def clean_listings_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return ST.current_clean_listings(spark, f"{run}/log")
 
 
-def merge_rescrapes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Streaming upsert: the latest scraped version of every advert id."""
-    run = upsert_log.run_folder(spark, "merge_rescrapes")
+def merge_rescrapes(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Streaming upsert: the latest scraped version of every advert id, stored as ``latest_scrapes``."""
+    run = state_dir or upsert_log.run_folder(spark, "merge_rescrapes")
     query = ST.start_merge_rescrapes(_advert_stream(spark, data_dir), f"{run}/checkpoint", f"{run}/log")
     query.awaitTermination()
-    return ST.current_rescrapes(spark, f"{run}/log")
+    return TB.replace_table(ST.current_rescrapes(spark, f"{run}/log"), SCRAPES_TABLE)
 
 
 # --- models -------------------------------------------------------------------------------

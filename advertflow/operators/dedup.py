@@ -32,6 +32,11 @@ LISTING_KEY_PARTS = ("propertyType", "offerType", "livingArea", "Price", "__year
 LISTING_TIEBREAK = ("Description", "Arrangement", "Currency", "Source", "Longitude", "Latitude", "Address")
 
 
+def tie_value(name: str) -> Column:
+    """Column ``name`` as a tie-break; descriptions count by their MD5 digest, so the text itself need not be shuffled."""
+    return F.md5(name) if name == "Description" else F.col(name)
+
+
 def listing_key() -> Column:
     """Composite key: type, offer, area, price, year, city, district, region and title, '-'-joined."""
     parts = [F.year("Date") if p == "__year" else F.col(p) for p in LISTING_KEY_PARTS]
@@ -41,7 +46,7 @@ def listing_key() -> Column:
 def latest_first(date: str = "Date", tiebreak: str = "Id", rest: Sequence[str] = ()) -> list[Column]:
     """Order within a key: newest date first (NULL first), then smallest id, then ``rest``."""
     order = [F.col(date).desc_nulls_first(), F.col(tiebreak).asc_nulls_last()]
-    order += [F.col(c).asc_nulls_first() for c in rest]
+    order += [tie_value(c).asc_nulls_first() for c in rest]
     return order
 
 
@@ -86,7 +91,7 @@ def rank_latest(
     pieces = list(tie) + [part]
     rows = df.withColumns(tie).withColumn(part, F.spark_partition_id()).checkpoint(eager=True)
     # Within a piece any order is right; ``rest`` makes it deterministic.
-    within = Window.partitionBy(*pieces).orderBy(*([F.col(c).asc_nulls_first() for c in rest] or [F.col(part)]))
+    within = Window.partitionBy(*pieces).orderBy(*([tie_value(c).asc_nulls_first() for c in rest] or [F.col(part)]))
     numbered = rows.withColumn(local, F.row_number().over(within))
     sizes = rows.groupBy(*pieces).agg(F.count(F.lit(1)).alias(count))
     before = Window.unboundedPreceding, -1
@@ -132,7 +137,7 @@ def newest_first_fields(date: str, tiebreak: str, rest: Sequence[str]) -> list[C
         F.coalesce(-F.unix_date(d), F.lit(0)).alias("__o2"),
         F.col(tiebreak).isNull().alias("__o3"),
         F.col(tiebreak).alias("__o4"),
-        *[F.col(c).alias(f"__o_{c}") for c in rest],
+        *[tie_value(c).alias(f"__o_{c}") for c in rest],
     ]
 
 
@@ -143,14 +148,15 @@ def latest_by_aggregate(
     tiebreak: str = "Id",
     rest: Sequence[str] = (),
     count: str | None = None,
+    without: Sequence[str] = (),
 ) -> DataFrame:
     """The same survivors as ``keep_latest``, as an order-independent ``min`` aggregation.
 
     Works on streaming frames (state: one survivor per key) and combines
     map-side like any aggregation.  With ``count``, also the number of rows
-    each key had.
+    each key had.  The columns ``without`` are left out of the result.
     """
-    payload = [c for c in df.columns if c != key]
+    payload = [c for c in df.columns if c != key and c not in without]
     best = F.min(F.struct(*newest_first_fields(date, tiebreak, rest), *[F.col(c) for c in payload]))
     aggs = [best.alias("__best")] + ([F.count(F.lit(1)).alias(count)] if count else [])
     out = df.groupBy(key).agg(*aggs)

@@ -94,7 +94,7 @@ KEY = (
     "coalesce(District, '') || '-' || coalesce(Region, '') || '-' || coalesce(Title, '')"
 )
 LATEST_FIRST = (
-    "Date DESC NULLS FIRST, Id ASC NULLS LAST, Description ASC NULLS FIRST, Arrangement ASC NULLS FIRST, "
+    "Date DESC NULLS FIRST, Id ASC NULLS LAST, md5(Description) ASC NULLS FIRST, Arrangement ASC NULLS FIRST, "
     "Currency ASC NULLS FIRST, Source ASC NULLS FIRST, Longitude ASC NULLS FIRST, "
     "Latitude ASC NULLS FIRST, Address ASC NULLS FIRST"
 )

@@ -10,9 +10,9 @@
 Both are linear regressions on a log scale over one-hot encoded categories,
 fitted with the normal-equation solver: one distributed pass aggregates the
 Gram matrix, so fitting scales with the data like any aggregation and needs
-no iteration over it.  Accuracy is measured on a held-out fifth of the
-adverts, chosen by a hash of their id so a rerun splits the same way; the
-model used for scoring is then fitted on every advert.
+no iteration over it.  The models learn from four fifths of the adverts;
+accuracy is measured on the rest, chosen by a hash of town and floor area, so
+a rerun splits the same way and reposts of an advert stay on one side.
 """
 
 from __future__ import annotations
@@ -33,9 +33,9 @@ from advertflow.plans import listings as L
 HOLDOUT_BUCKETS = 5
 
 
-def holdout(id_col: str = "Id") -> Column:
-    """TRUE for the held-out adverts: a fixed fifth chosen by a hash of the id."""
-    return F.pmod(F.xxhash64(F.col(id_col)), F.lit(HOLDOUT_BUCKETS)) == 0
+def holdout() -> Column:
+    """TRUE for the held-out adverts: those of a fixed fifth of all pairs of town and floor area."""
+    return F.pmod(F.xxhash64("City", "livingArea"), F.lit(HOLDOUT_BUCKETS)) == 0
 
 
 def _months_since_2019(date: str = "Date") -> Column:
@@ -43,8 +43,16 @@ def _months_since_2019(date: str = "Date") -> Column:
 
 
 def _layout() -> Column:
-    """The layout, with a missing or blank one as its own category."""
-    return F.coalesce(F.nullif(F.trim("Arrangement"), F.lit("")), F.lit("(none)"))
+    """The layout by its room count (ten at most) and kitchen, such as ``2+kk``.
+
+    Layouts are free text; these few kinds, ``other`` and ``none`` keep the
+    number of model inputs the same however many texts there are.
+    """
+    text = F.lower(F.trim("Arrangement"))
+    rooms = F.regexp_extract(text, r"^([0-9]{1,2})(?![0-9])", 1).try_cast("int")
+    kitchen = F.regexp_extract(text, r"^[0-9]+ *\+ *(kk|1)$", 1)
+    named = F.concat_ws("+", F.when(rooms > 10, 10).otherwise(rooms).cast("string"), kitchen)
+    return F.when(F.coalesce(text, F.lit("")) == "", "none").when(rooms.isNull(), "other").otherwise(named)
 
 
 def _categorical(names: list[str]) -> list:
@@ -79,28 +87,25 @@ class Fitted:
 
 
 def _fit(features: DataFrame, pipeline: Pipeline, label: str) -> Fitted:
-    """Evaluates the pipeline on the held-out fifth, then fits it on every advert.
-
-    The returned model is trained on all rows; the held-out figures come from a
-    fit on the other four fifths.
-    """
+    """Fits the pipeline on four fifths of the adverts and evaluates it on the held-out fifth."""
     data = features.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         train, test = data.where(~F.col("__holdout")), data.where(F.col("__holdout"))
-        scored = pipeline.fit(train).transform(test)
+        model = pipeline.fit(train)
+        scored = model.transform(test)
         ev = RegressionEvaluator(labelCol=label, predictionCol="__prediction")
         rmse = ev.evaluate(scored, {ev.metricName: "rmse"})
         r2 = ev.evaluate(scored, {ev.metricName: "r2"})
         mean = train.agg(F.avg(label)).first()[0]
         baseline = test.agg(F.sqrt(F.avg((F.col(label) - F.lit(mean)) ** 2))).first()[0]
-        return Fitted(pipeline.fit(data), rmse, r2, baseline)
+        return Fitted(model, rmse, r2, baseline)
     finally:
         data.unpersist()
 
 
 # --- price per m² -----------------------------------------------------------------
 
-PRICE_CATEGORIES = ["Region", "offerType", "propertyType", "Arrangement", "region_offer"]
+PRICE_CATEGORIES = ["Region", "offerType", "propertyType", "layout", "region_offer"]
 PRICE_NUMERIC = ["log_area", "month_index"]
 
 
@@ -112,7 +117,7 @@ def price_features(clean: DataFrame) -> DataFrame:
         "Region",
         "offerType",
         "propertyType",
-        _layout().alias("Arrangement"),
+        _layout().alias("layout"),
         F.concat_ws("|", "Region", "offerType").alias("region_offer"),
         F.log(F.col("livingArea").cast("double")).alias("log_area"),
         _months_since_2019().alias("month_index"),
@@ -147,7 +152,7 @@ def score_price_per_m2(clean: DataFrame, fitted: Fitted, outlier_sigmas: float =
 
 # --- floor area ---------------------------------------------------------------------
 
-AREA_CATEGORIES = ["Region", "offerType", "propertyType", "Arrangement", "type_offer"]
+AREA_CATEGORIES = ["Region", "offerType", "propertyType", "layout", "type_offer"]
 AREA_NUMERIC = ["log_price"]
 
 
@@ -158,7 +163,8 @@ def area_features(df: DataFrame, area: str | None) -> DataFrame:
         "Region",
         "offerType",
         "propertyType",
-        _layout().alias("Arrangement"),
+        "Arrangement",
+        _layout().alias("layout"),
         F.concat_ws("|", "propertyType", "offerType").alias("type_offer"),
         F.log(F.greatest(F.col("Price").cast("double"), F.lit(1.0))).alias("log_price"),
         holdout().alias("__holdout"),

@@ -199,7 +199,7 @@ def audit_counts(listings: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> D
     """
     keyed = listings.withColumn(L.KEY, listing_key())
     traced = L.add_cleaning_trace(keyed, rules)
-    trace = latest_by_aggregate(traced, L.KEY, rest=LISTING_TIEBREAK, count="__rows")
+    trace = latest_by_aggregate(traced, L.KEY, rest=LISTING_TIEBREAK, count="__rows", without=LISTING_COLUMNS)
     counts = trace.agg(F.sum("__rows").alias("build_listings"), *survivor_step_counts()).withColumn(
         "dedup_keep_latest", F.col("build_listings") - F.col("normalize_nbsp")
     )

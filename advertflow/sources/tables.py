@@ -76,13 +76,17 @@ def replace_table(df: DataFrame, name: str) -> DataFrame:
     """Stores ``df`` as table ``name``, replacing any earlier version; returns the stored table.
 
     The rows are written to a fresh location first; only then is the catalog
-    entry replaced by one pointing at it.
+    entry pointed at it, in one step where the columns are the same as before.
     """
     spark = df.sparkSession
     location = table_location(spark, name)
     df.write.format("parquet").mode("errorifexists").save(location)
-    drop_table(spark, name)
-    spark.sql(f"CREATE TABLE {_quote(name)} USING parquet LOCATION '{location}'")
+    columns = spark.read.parquet(location).schema.simpleString()
+    if spark.catalog.tableExists(name) and spark.table(name).schema.simpleString() == columns:
+        spark.sql(f"ALTER TABLE {_quote(name)} SET LOCATION '{location}'")
+    else:
+        drop_table(spark, name)
+        spark.sql(f"CREATE TABLE {_quote(name)} USING parquet LOCATION '{location}'")
     return spark.table(name)
 
 

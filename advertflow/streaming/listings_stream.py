@@ -35,6 +35,7 @@ from advertflow.operators.dedup import LISTING_TIEBREAK, latest_by_aggregate, li
 from advertflow.plans import listings as L
 from advertflow.plans.raw import RAW_COLUMNS
 from advertflow.schemas import LISTING_ITEMS
+from advertflow.sources.tables import replace_table
 from advertflow.streaming import upsert_log
 
 
@@ -56,7 +57,7 @@ def _start(
     checkpoint: str,
     log: str,
     trigger: dict | None,
-    publish: Callable[[SparkSession], None] | None = None,
+    publish: Callable[[], None] | None = None,
 ) -> StreamingQuery:
     """Starts ``changes`` in update mode, appending every micro-batch to the change log.
 
@@ -66,7 +67,7 @@ def _start(
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         upsert_log.append_changes(batch, batch_id, log)
         if publish is not None:
-            publish(batch.sparkSession)
+            publish()
 
     writer = (
         changes.writeStream.outputMode("update")
@@ -119,20 +120,21 @@ def start_clean_listings(
     log: str,
     trigger: dict | None = None,
     rules: CleaningRules = DEFAULT_RULES,
-    view: str | None = "main_table",
+    table: str | None = "main_table",
 ) -> StreamingQuery:
     """Starts the streaming cleaning job.
 
-    After every batch the global temporary view ``global_temp.<view>`` is
-    pointed at the cleaned table as of that batch, so readers in any session
-    of the application see ``main_table`` current without a full rewrite.
+    After every batch the catalog's ``table`` is replaced by the cleaned table
+    as of that batch.  This writes the table anew, so on a large table let the
+    ``trigger`` gather scrapes for hours, or pass None and read the log.
     """
 
-    def publish(spark: SparkSession) -> None:
-        current_clean_listings(spark, log).createOrReplaceGlobalTempView(view)
+    def publish() -> None:
+        # in the caller's session: the stream runs in a copy of it, whose table changes the caller's cache would miss
+        replace_table(current_clean_listings(raw.sparkSession, log), table)
 
     changes = survivors(traced_stream(raw, region_rules, rules))
-    return _start(changes, checkpoint, log, trigger, publish if view else None)
+    return _start(changes, checkpoint, log, trigger, publish if table else None)
 
 
 def current_clean_listings(spark: SparkSession, log: str) -> DataFrame:

@@ -35,6 +35,13 @@ def test_area_model_beats_the_mean_and_covers_every_deleted_advert(spark, sf001,
     assert predicted.where(F.col("livingArea").isNull() | (F.col("livingArea") <= 0)).count() == 0
 
 
+def test_layouts_of_any_number_are_a_few_kinds(spark):
+    texts = ["2+kk", " 3 + 1", "12+1", "6 rooms", "", None, "atypical"] + [f"layout {i}" for i in range(5000)]
+    layouts = spark.createDataFrame([(t,) for t in texts], "Arrangement string").select(M._layout().alias("layout"))
+    assert [r.layout for r in layouts.take(7)] == ["2+kk", "3+1", "10+1", "6+", "none", "none", "other"]
+    assert layouts.distinct().count() == 6
+
+
 def test_approx_distinct_keys_within_five_percent(spark, sf001):
     approx = {r.Region: r.approx_keys for r in jobs.approx_distinct_listing_keys(spark, sf001).collect()}
     exact = {

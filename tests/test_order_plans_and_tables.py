@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -128,3 +130,23 @@ def test_cleaning_job_records_its_audit_while_writing(spark, odd):
     jobs.clean_listings(spark, odd)
     recorded = sorted(map(tuple, spark.table(jobs.MAIN_TABLE + "_audit").collect()))
     assert recorded == sorted(map(tuple, jobs.audit_counts(spark, odd).collect()))
+
+
+NO_TEXT = [
+    jobs.rent_to_wage, jobs.region_month_price_summary, jobs.real_price_per_m2, jobs.audit_counts, jobs.duplicate_rate_by_source,
+    jobs.extract_area_title, jobs.extract_area_description, jobs.extract_area_first, jobs.filter_layout, jobs.area_origin, jobs.rental_yield,
+]
+
+
+@pytest.mark.parametrize("job", NO_TEXT, ids=lambda job: job.__name__)
+def test_descriptions_stay_out_of_shuffles(spark, sf001, capsys, job):
+    job(spark, sf001).explain("formatted")
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", capsys.readouterr().out)
+    assert shuffled and not [columns for columns in shuffled if "escription#" in columns]
+
+
+def test_replacing_a_table_keeps_its_entry_and_takes_new_columns(spark):
+    tables.replace_table(spark.range(3), "replaced")
+    assert tables.replace_table(spark.range(5), "replaced").count() == 5
+    assert spark.table("replaced").count() == 5
+    assert tables.replace_table(spark.range(2).selectExpr("id", "'x' AS name"), "replaced").columns == ["id", "name"]

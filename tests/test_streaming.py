@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from advertflow import jobs
 from advertflow.plans import listings as L
 from advertflow.sources import tables
 from advertflow.streaming import listings_stream as ST
@@ -63,8 +64,8 @@ def test_clean_listings_stream_equals_batch_across_restarts(spark, sf001, scratc
     batch = L.clean_listings(tables.listing_items(spark, sf001), rules)
     assert streamed.columns == batch.columns
     assert normalized(streamed.collect()) == normalized(batch.collect())
-    # The published view follows the latest batch.
-    assert normalized(spark.table("global_temp.main_table").collect()) == normalized(batch.collect())
+    # The stored table follows the latest batch.
+    assert normalized(spark.table("main_table").collect()) == normalized(batch.collect())
 
 
 def test_daily_new_listings_stream_counts_late_rows(spark, sf001, scratch_dir):
@@ -93,6 +94,23 @@ def test_merge_rescrapes_is_order_independent(spark, sf001, scratch_dir):
     assert normalized(streamed.collect()) == normalized(batch.select(*streamed.columns).collect())
 
 
+def test_jobs_read_a_table_folder_at_any_address_and_resume(spark, sf001, scratch_dir):
+    folder, state = os.path.join(scratch_dir, "in"), os.path.join(scratch_dir, "state")
+    os.makedirs(os.path.join(folder, "listing_items.parquet"))
+    os.symlink(os.path.join(sf001, "region_rules.parquet"), os.path.join(folder, "region_rules.parquet"))
+    files = split_into_files(sf001, scratch_dir, 2)
+    for part, file in enumerate(files):
+        os.link(file, os.path.join(folder, "listing_items.parquet", f"part-{part}.parquet"))
+        streamed = jobs.daily_new_listings_stream(spark, f"file://{folder}", state)
+    batch = ST.daily_counts(tables.listing_items(spark, sf001), tables.region_rules(spark, sf001))
+    assert normalized(streamed.collect()) == normalized(batch.collect())
+    assert streamed.count() > 0
+    batches = spark.read.parquet(f"{state}/log").select(upsert_log.BATCH).distinct().count()
+    assert batches == 2
+    jobs.merge_rescrapes(spark, f"file://{folder}")
+    assert spark.table("latest_scrapes").count() == tables.listing_items(spark, sf001).select("id").distinct().count()
+
+
 def test_compacted_log_resolves_the_same_and_takes_later_batches(spark, sf001, scratch_dir):
     rules = tables.region_rules(spark, sf001)
     incoming, release = staged_source(scratch_dir, sf001, 4)
