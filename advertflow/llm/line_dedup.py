@@ -21,24 +21,35 @@ LEAST_WORDS = 5
 FILTER_WORDS = 1 << 16
 
 
-def _words(line: Column) -> Column:
-    """The lower-case words of ``line``; regular expressions run only on lines with odd blanks."""
+def _plain(line: Column) -> Column:
+    """``line`` in lower case with single spaces between its words; regular expressions run only on lines with odd blanks."""
     odd = [F.contains(line, F.lit(c)) for c in "\t\v\f\r"]
     line = F.trim(F.when(odd[0] | odd[1] | odd[2] | odd[3], F.translate(line, "\t\v\f\r", "    ")).otherwise(line))
-    return F.split(F.lower(F.when(F.contains(line, F.lit("  ")), F.regexp_replace(line, " +", " ")).otherwise(line)), " ")
+    return F.lower(F.when(F.contains(line, F.lit("  ")), F.regexp_replace(line, " +", " ")).otherwise(line))
 
 
-def _halves(words: Column) -> Column:
-    """Hashes of the first and the last half, with the longer line of a pair having as many words or one more."""
+def _halves(plain: Column, n: Column) -> Column:
+    """Hashes of the first and the last half of a line's ``n`` words, with the longer line of a pair having as many words or one more."""
 
     def both(half: Column) -> list[Column]:
-        return [F.xxhash64(half, F.lit(0), F.slice(words, F.lit(1), half)), F.xxhash64(half, F.lit(1), F.slice(words, -half, half))]
+        cut = lambda count: F.call_function("substring_index", plain, F.lit(" "), count)
+        return [F.xxhash64(half, F.lit(0), cut(half)), F.xxhash64(half, F.lit(1), cut(-half))]
 
-    n = F.size(words)
     same, longer = (F.floor(x / 2).cast("int") for x in (n - 1, n))
     return F.when(n < 3, F.array().cast("array<bigint>")).when(n % 2 == 1, F.array(*both(same))).otherwise(F.array(*both(same), *both(longer)))
 
 
+def _without_lines(text: Column, cuts: Column) -> Column:
+    """``text`` without the lines numbered in ``cuts``, copied in runs between them."""
+
+    lines = F.split(text, "\n")
+    ends = F.concat(F.array(F.lit(-1)), F.array_sort(cuts), F.array(F.size(lines)))
+    run = lambda d, k: F.slice(d["lines"], F.get(d["ends"], k) + 2, F.get(d["ends"], k + 1) - F.get(d["ends"], k) - 1)
+    runs = lambda d: F.flatten(F.transform(F.sequence(F.lit(0), F.size(d["ends"]) - 2), lambda k: run(d, k)))
+    # in an array of one, so that the text is split once and not once a run
+    return F.array_join(F.get(F.transform(F.array(F.struct(lines.alias("lines"), ends.alias("ends"))), runs), F.lit(0)), "\n")
+
+
 def _without(words: Column, place: Column) -> Column:
     return F.concat(F.slice(words, F.lit(1), place), F.slice(words, place + 2, F.size(words)))
 
@@ -103,8 +114,9 @@ def without_repeated_lines(docs: DataFrame, least_words: int = LEAST_WORDS) -> D
     row = F.xxhash64("doc_id", "text")
     rows = docs.select("doc_id", row.alias("row"), "text")
     lines = rows.select("doc_id", "row", F.posexplode(F.split("text", "\n")).alias("at", "text"))
-    worded = lines.withColumn("words", _words(F.col("text")))
-    described = worded.select("doc_id", "row", "at", F.xxhash64("text").alias("raw"), F.xxhash64("words").alias("line"), F.size("words").alias("n"), _halves(F.col("words")).alias("halves"))
+    plain = lines.withColumn("plain", _plain(F.col("text")))
+    plain = plain.withColumn("n", F.octet_length("plain") - F.octet_length(F.replace("plain", F.lit(" "), F.lit(""))) + 1)
+    described = plain.select("doc_id", "row", "at", F.xxhash64("text").alias("raw"), F.xxhash64("plain").alias("line"), "n", _halves(F.col("plain"), F.col("n")).alias("halves"))
     narrow = stored(described, "lines").where(F.col("n") >= least_words)
 
     place = F.struct("doc_id", "row", "at")
@@ -113,7 +125,7 @@ def without_repeated_lines(docs: DataFrame, least_words: int = LEAST_WORDS) -> D
     common = halves.groupBy("half").agg(F.min("line").alias("low"), F.max("line").alias("high")).where("low != high").select("half")
     alike = stored(halves.join(common, "half", "left_semi").select("line").distinct().join(distinct.select("line", "first", "raw"), "line"), "alike-lines")
     texts = lines.select("text", F.xxhash64("text").alias("raw")).where(_may_hold(alike, F.col("raw")))
-    words = texts.join(alike, "raw").select("line", "first", _words(F.col("text")).alias("words"))
+    words = texts.join(alike, "raw").select("line", "first", F.split(_plain(F.col("text")), " ").alias("words"))
     words = stored(words.dropDuplicates(["line"]), "alike-words")
     gone = near_copies(words).withColumn("gone", F.lit(True))
 
@@ -121,8 +133,7 @@ def without_repeated_lines(docs: DataFrame, least_words: int = LEAST_WORDS) -> D
     repeats = narrow.select("doc_id", "row", "at", "line").join(stored(decided, "repeated-lines"), "line").where(F.col("gone") | (place != F.col("first")))
     cuts = stored(repeats.groupBy("row").agg(F.collect_set("at").alias("cut_lines")), "line-cuts")
 
-    kept = F.filter(F.split("text", "\n"), lambda line, i: ~F.array_contains("cut_lines", i))
-    text = F.when(F.col("cut_lines").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))
+    text = F.when(F.col("cut_lines").isNull(), F.col("text")).otherwise(_without_lines(F.col("text"), F.col("cut_lines")))
     joined = docs.withColumn("line_row", row).join(cuts.withColumnRenamed("row", "line_row"), "line_row", "left").withColumn("text", text)
     if "n_chars" in docs.columns:
         joined = joined.withColumn("n_chars", F.when(F.col("cut_lines").isNull(), F.col("n_chars")).otherwise(F.length("text")).cast(docs.schema["n_chars"].dataType))
