@@ -17,8 +17,9 @@ copies cost nothing beyond their own row:
    left.  Members are compared in blocks of bounded size wherever the triangle inequality over part digests leaves a link possible.
 4. Every remaining pair is verified on the full sets.
 
-For sets of under 128 shingles the parts are single shingles, the first fifth
-in hash order, of which linked sets share at least one.  Larger sets miss a link
+For sets of under 128 shingles the parts are single shingles, the rarest fifth,
+of which linked sets share at least one; so a passage that many documents quote
+makes no region of them all.  Larger sets miss a link
 only if every one of their parts that isn't empty differs, with a chance
 below that of a 64-bit hash collision.
 """
@@ -42,6 +43,8 @@ SMALL = 128
 GROWTH = 1.6
 BLOCK = 1000
 FINE = 4
+#: Shingles are counted by this many hash slots, however many there are.
+SLOTS = 1 << 18
 
 
 def _classes(n: int) -> list[tuple[int, int]]:
@@ -58,7 +61,32 @@ def _classes(n: int) -> list[tuple[int, int]]:
     return found
 
 
-def _posts(shingles: np.ndarray, k: int, parts: int) -> tuple[np.ndarray, bytes]:
+def _slot(shingles: np.ndarray) -> np.ndarray:
+    return (shingles & np.uint64(SLOTS - 1)).astype(np.int64)
+
+
+def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How often the shingles of each slot occur in a task's texts."""
+    times = np.zeros(SLOTS, np.int64)
+    for batch in batches:
+        for at in range(0, len(batch), 2000):
+            hashes, bounds = words.hash_words(batch["text"].slice(at, 2000))
+            runs = words.hash_runs(hashes, SHINGLE)
+            ends = np.repeat(bounds[1:], np.diff(bounds))[: len(runs)]
+            times += np.bincount(_slot(runs[np.arange(SHINGLE, len(runs) + SHINGLE) <= ends]), minlength=SLOTS)
+    slots = np.flatnonzero(times)
+    yield pa.RecordBatch.from_arrays([pa.array(slots), pa.array(times[slots])], ["slot", "times"])
+
+
+def _frequencies(docs: DataFrame) -> np.ndarray:
+    """Occurrences by slot over all texts: a table of fixed size that puts shingles in the same order everywhere."""
+    counted = docs.select("text").mapInArrow(_count, "slot bigint, times bigint").groupBy("slot").agg(F.sum("times").alias("times")).toPandas()
+    times = np.zeros(SLOTS, np.int64)
+    times[counted["slot"].to_numpy(np.int64)] = counted["times"].to_numpy(np.int64)
+    return times
+
+
+def _posts(shingles: np.ndarray, k: int, parts: int, times: np.ndarray) -> tuple[np.ndarray, bytes]:
     """The signatures of a set in class ``k``, and a digest byte for each of ``FINE`` times as many parts.
 
     Sets differ in at least as many shingles as digest bytes.
@@ -73,7 +101,8 @@ def _posts(shingles: np.ndarray, k: int, parts: int) -> tuple[np.ndarray, bytes]
     np.add.at(sums, fine, words.mix(shingles))
     digest = (sums >> np.uint64(56)).astype(np.uint8)
     if k == 0:
-        content = shingles[: len(shingles) - (4 * len(shingles) + 4) // 5 + 1]
+        rarest = np.lexsort((shingles, times[_slot(shingles)]))
+        content = shingles[rarest[: len(shingles) - (4 * len(shingles) + 4) // 5 + 1]]
     return words.mix(content + np.uint64(k)), digest.tobytes()
 
 
@@ -86,7 +115,7 @@ def _fingerprint(shingles: np.ndarray) -> int:
     return int(words.mix(np.add.reduce(words.mix(shingles ^ size), keepdims=True)).view(np.int64)[0])
 
 
-def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _describe(batches: Iterator[pa.RecordBatch], times: np.ndarray) -> Iterator[pa.RecordBatch]:
     """Per document its set's size, fingerprint and posts; a set is posted once a task."""
     seen: set[int] = set()
     for batch in batches:
@@ -102,7 +131,7 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 if len(seen) < 1_000_000:
                     seen.add(node)
                 for i, (k, parts) in enumerate(_classes(len(s)) if new else [(None, 0)]):
-                    posts, digest = _posts(s, k, parts) if new else (None, None)
+                    posts, digest = _posts(s, k, parts, times) if new else (None, None)
                     rows.append((doc if i == 0 else None, len(s), node, k, posts.view(np.int64) if new else None, digest))
             names = ["doc_id", "n", "node", "class", "posts", "digest"]
             kinds = [pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.list_(pa.int64()), pa.binary()]
@@ -165,17 +194,21 @@ def _cells(frame: pd.DataFrame, cuts: list[int], nearest: bool) -> pd.DataFrame:
 def _blocks(regions: DataFrame, digests: DataFrame, cells: DataFrame, nearest: bool) -> DataFrame:
     """Possible links ``(a, b)`` between components ``cells`` inside the regions that hold several.
 
-    A region's members are numbered by component and cut into blocks; two
-    blocks meet unless both lie within the same component.
+    A region's members are dealt to blocks, components of over ``BLOCK``
+    members to blocks of their own; two blocks meet unless both lie within the
+    same component.
     """
     members = regions.select("class", "post", "node").join(cells, "node", "left").withColumn("component", F.coalesce("component", "node"))
     # a region of two was settled by its pivot; regions with the same members need one look
     alike = [F.count("*").alias("members"), F.bit_xor(F.xxhash64("node")).alias("who")]
     open_regions = members.groupBy("class", "post").agg(F.min("component").alias("low"), F.max("component").alias("high"), *alike)
     open_regions = open_regions.where("low != high and members > 2").groupBy("class", "members", "who").agg(F.min("post").alias("post"))
-    members = members.join(open_regions.select("class", "post"), ["class", "post"])
-    region = Window.partitionBy("class", "post")
-    members = members.withColumn("block", F.floor((F.row_number().over(region.orderBy("component", "node")) - 1) / BLOCK).cast("int"))
+    members = members.join(open_regions.select("class", "post", "members"), ["class", "post"])
+    large = members.groupBy("class", "post", "component").agg(F.count("*").alias("size")).where(F.col("size") > BLOCK)
+    members = members.join(large, ["class", "post", "component"], "left")
+    deal = lambda what, count: F.pmod(F.xxhash64(what), F.ceil(F.col(count) / BLOCK))
+    own = F.xxhash64("component", deal("node", "size"))
+    members = members.withColumn("block", F.when(F.col("size").isNull(), deal("component", "members")).otherwise(own)).drop("size", "members")
     blocks = members.groupBy("class", "post", "block").agg(F.min("component").alias("low"), F.max("component").alias("high"))
     other = blocks.select("class", "post", *[F.col(c).alias(f"{c}_2") for c in ("block", "low", "high")])
     cells = blocks.join(other, ["class", "post"]).where("block <= block_2 and not (low = high and low_2 = high_2 and low = low_2)")
@@ -197,7 +230,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     other columns are ignored.
     """
     docs = docs.select(F.coalesce(F.col("doc_id").cast("bigint"), F.lit(-(2**63))).alias("doc_id"), "text")
-    described = stored(docs.mapInArrow(_describe, SET_SCHEMA), "shingle-sets")
+    times = docs.sparkSession.sparkContext.broadcast(_frequencies(docs))
+    described = stored(docs.mapInArrow(lambda batches: _describe(batches, times.value), SET_SCHEMA), "shingle-sets")
     documents = described.where("doc_id is not null").select("doc_id", "n", "node")
     posted = described.where("posts is not null")
 
