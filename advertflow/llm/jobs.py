@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from advertflow.llm import language, mixing, permutation_index, quality, shingle_join, tiling, token_counts, warc
+from advertflow.llm import language, mixing, outliers, permutation_index, quality, shingle_join, tiling, token_counts, warc
 from advertflow.llm import line_dedup as lines
 from advertflow.llm.store import shared_folder
 from advertflow.sources.tables import scan
@@ -69,3 +69,9 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = scan(spark, data_dir, "documents")
     found = language.identify_languages(docs, language.learn_languages(docs.where(~_fold(5, 0))))
     return found.select("doc_id", _fold(5, 0).alias("held_out"), "lang_pred", "score", "ambiguous")
+
+
+def document_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Statistics of every document, and whether it is kept as one like the others of its language and source."""
+    found = outliers.judge_documents(scan(spark, data_dir, "documents"))
+    return found.select("doc_id", *outliers.COUNTS, "base_failed", "kept", "distance")

@@ -18,7 +18,9 @@ _BLANK = np.zeros(256, bool)
 _BLANK[[0x20, *range(0x09, 0x0E)]] = True
 #: Bytes that end a word when punctuation is not part of words: ASCII without letters and digits.
 PUNCTUATED = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
-_CODES = np.random.default_rng(20).integers(1, 2**63, 256, np.uint64) * np.uint64(2) + np.uint64(1)
+#: Factors of the bytes in a word's hash: with letter case, and without.
+CASED = np.random.default_rng(20).integers(1, 2**63, 256, np.uint64) * np.uint64(2) + np.uint64(1)
+_CODES = CASED.copy()
 _CODES[65:91] = _CODES[97:123]
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
@@ -57,8 +59,11 @@ def slices(data: np.ndarray, size: int = SLICE):
         start = end
 
 
-def hash_words(texts: pa.Array, gaps: np.ndarray = _BLANK) -> tuple[np.ndarray, np.ndarray]:
-    """One hash per word of all texts in order, and each text's offsets in that array; ``gaps`` marks the bytes between words."""
+def hash_words(texts: pa.Array, gaps: np.ndarray = _BLANK, codes: np.ndarray = _CODES) -> tuple[np.ndarray, np.ndarray]:
+    """One hash per word of all texts in order, and each text's offsets in that array.
+
+    ``gaps`` marks the bytes between words; with the ``codes`` ``CASED`` letter case counts.
+    """
     data, bounds = text_bytes(texts)
     hashes, starts = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
     for a, b in slices(data):
@@ -75,7 +80,7 @@ def hash_words(texts: pa.Array, gaps: np.ndarray = _BLANK) -> tuple[np.ndarray,
         lengths = np.diff(begins, append=len(at))
         place = np.arange(len(at)) - np.repeat(begins, lengths)
         powers = np.cumprod(np.full(int(lengths.max()), _STEP))
-        hashes.append(mix(np.add.reduceat(_CODES[part[at]] * powers[place], begins)))
+        hashes.append(mix(np.add.reduceat(codes[part[at]] * powers[place], begins)))
         starts.append(at[begins] + a)
     return np.concatenate(hashes), np.searchsorted(np.concatenate(starts), bounds)
 
