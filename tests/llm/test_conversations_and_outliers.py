@@ -157,7 +157,7 @@ def test_core_estimate_ignores_a_cluster_of_outliers():
 def test_unlike_documents_are_rejected(spark):
     rng, names = random.Random(2), ["river", "stone", "garden", "window", "paper", "light", "morning", "winter", "table", "music", "letter", "road"]
     plain = lambda: " ".join(rng.choices(names, k=rng.randrange(40, 200)))
-    texts = [plain() for _ in range(200)] + [plain().replace(" ", " ### | ") for _ in range(20)] + ["same words over and over again here now " * 20, "too short", "", None]
+    texts = [plain() for _ in range(200)] + [plain().replace(" ", "### ") for _ in range(20)] + ["same words over and over again here now " * 20, "too short", "", None]
     sources = [None if i % 5 == 0 else f"s{i % 3}" for i in range(len(texts))]
     docs = spark.createDataFrame([(i, t, None, s, "clash", 1) for i, (t, s) in enumerate(zip(texts, sources))], "doc_id long, text string, lang string, source string, cell string, n int")
     found = {r.doc_id: r for r in outliers.judge_documents(docs).collect()}
