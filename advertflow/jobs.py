@@ -20,20 +20,29 @@ from advertflow.operators import dedup as DD
 from advertflow.operators import relational as R
 from advertflow.plans import analytics as A
 from advertflow.plans import listings as L
+from advertflow.plans import market as MK
 from advertflow.plans import models as M
+from advertflow.plans import neighbourhood as N
 from advertflow.plans import profiles as P
+from advertflow.plans import properties as PR
 from advertflow.plans import raw as RAW
+from advertflow.plans import rejects as RJ
 from advertflow.plans import reviews as V
 from advertflow.plans import side_tables as S
+from advertflow.plans import versions as VS
 from advertflow.schemas import LISTING_COLUMNS
 from advertflow.sources import tables as TB
 from advertflow.streaming import listings_stream as ST
+from advertflow.streaming import market_spells as SP
 from advertflow.streaming import upsert_log
 
 MAIN_TABLE = "main_table"
 SALARY_TABLE = "salary_table"
 SCRAPES_TABLE = "latest_scrapes"
 INFLATION_TABLE = "InflationRate_Table"
+PROPERTY_TABLE = "advert_properties"
+REJECTS_TABLE = "rejected_listings"
+VERSIONS_TABLE = "listing_versions"
 
 
 # --- inputs ----------------------------------------------------------------
@@ -47,6 +56,10 @@ def _listings(spark: SparkSession, data_dir: str, rules: CleaningRules = DEFAULT
     return L.build_listings(_raw(spark, data_dir), TB.region_rules(spark, data_dir), rules)
 
 
+def _scraped(spark: SparkSession, data_dir: str) -> DataFrame:
+    return L.scraped_listings(_raw(spark, data_dir), TB.region_rules(spark, data_dir))
+
+
 def traced_adverts(spark: SparkSession, data_dir: str, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
     """Deduplicated adverts with every cleaning step's outcome recorded per row."""
     return L.cleaning_trace(_listings(spark, data_dir, rules), rules)
@@ -446,6 +459,69 @@ def price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return P.price_changes(_raw(spark, data_dir))
 
 
+def region_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly price index per region, net of property type, layout and area."""
+    return MK.region_price_index(cleaned_adverts(spark, data_dir))
+
+
+def comparable_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every cleaned advert's price per m² against that of similar recent adverts within 2 km."""
+    return N.comparable_prices(cleaned_adverts(spark, data_dir))
+
+
+def description_premiums(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words of apartment descriptions with how their adverts' prices compare with the usual."""
+    return A.description_premiums(cleaned_adverts(spark, data_dir))
+
+
+# --- adverts over time ----------------------------------------------------------------
+
+
+def property_histories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Adverts of the same property with their first and last price; stores each advert's property as ``advert_properties``."""
+    listings = _scraped(spark, data_dir)
+    properties = TB.replace_table(PR.advert_properties(listings), PROPERTY_TABLE)
+    return PR.property_histories(listings, properties)
+
+
+def market_stock(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Adverts on the market at each month end with their median price then."""
+    return MK.market_stock(_scraped(spark, data_dir))
+
+
+def selling_time_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of adverts still on the market after each number of days."""
+    return MK.selling_time_curve(_scraped(spark, data_dir))
+
+
+def listing_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dated history of every advert, stored as ``listing_versions``."""
+    return TB.replace_table(VS.versions(VS.scrapes(_raw(spark, data_dir))), VERSIONS_TABLE).drop("scrapes")
+
+
+def merge_listing_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored ``listing_versions`` after merging the scrapes in ``data_dir`` into it, late and repeated ones included."""
+    return TB.replace_table(VS.merged(spark.table(VERSIONS_TABLE), _raw(spark, data_dir)), VERSIONS_TABLE).drop("scrapes")
+
+
+# --- rows and regions to check ----------------------------------------------------------
+
+
+def rejected_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every raw row missing from the cleaned table, with the step that dropped it; stored as ``rejected_listings``."""
+    return TB.replace_table(RJ.rejected_listings(_raw(spark, data_dir), TB.region_rules(spark, data_dir)), REJECTS_TABLE)
+
+
+def region_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Adverts that an address fragment puts into another region than their district's own."""
+    return RJ.region_conflicts(_listings(spark, data_dir), TB.region_rules(spark, data_dir))
+
+
+def recover_regions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Usable adverts without a recognised region, with the region of the adverts around them."""
+    return N.recover_regions(_raw(spark, data_dir), TB.region_rules(spark, data_dir))
+
+
 # --- streaming --------------------------------------------------------------------------
 # Each run processes every file available and returns the result.  Its checkpoint and
 # change log lie in ``state_dir``, from which a later run goes on; without one, a run starts
@@ -453,8 +529,9 @@ def price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _advert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw adverts as a stream: the ``listing_items*.parquet`` files of ``data_dir``, or the files in folders of such names."""
-    return ST.raw_stream(spark, f"{data_dir}/listing_items*.parquet", file_glob="*.parquet")
+    """The raw adverts as a stream: the file ``listing_items.parquet`` of ``data_dir``, or the files in a folder of that name."""
+    # A stream reads a single file only by a pattern; this one matches no other name.
+    return ST.raw_stream(spark, TB.table_path(data_dir, "{listing_items}"), file_glob="*.parquet")
 
 
 def daily_new_listings_stream(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
@@ -485,6 +562,13 @@ def merge_rescrapes(spark: SparkSession, data_dir: str, state_dir: str | None =
     return TB.replace_table(ST.current_rescrapes(spark, f"{run}/log"), SCRAPES_TABLE)
 
 
+def market_spells(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Streaming: the periods in which each advert was online."""
+    run = state_dir or upsert_log.run_folder(spark, "market_spells")
+    SP.start_market_spells(_advert_stream(spark, data_dir), f"{run}/checkpoint", f"{run}/log").awaitTermination()
+    return SP.current_market_spells(spark, f"{run}/log")
+
+
 # --- models -------------------------------------------------------------------------------
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from advertflow.functions.columns import NUMERAL_DECIMAL, posting_date
 from advertflow.operators.dedup import LISTING_TIEBREAK, newest_first_fields
+from advertflow.operators.medians import lower_medians
 
 
 def region_month_price_summary(clean: DataFrame) -> DataFrame:
@@ -163,6 +164,25 @@ def rental_yield(clean: DataFrame) -> DataFrame:
     return grouped.withColumn("gross_yield", gross)
 
 
+def description_premiums(clean: DataFrame) -> DataFrame:
+    """Words of apartment descriptions with the lower median of how their adverts' prices compare with the usual.
+
+    An advert's price per m² is compared with the lower median of its region, offer
+    type and year.  Words are runs of letters in lower case and count once
+    per advert.  An advert is reduced to its ratio before its words are spread out, and equal
+    ratios of a word are counted before they are shuffled.
+    """
+    usual = ["Region", "offerType", "year"]
+    rows = clean.where(F.col("propertyType") == "apartment").withColumn("year", F.year("Date"))
+    medians = lower_medians(rows, usual, "PricePerM2").select(*[F.col(c).alias(f"__{c}") for c in usual], "median")
+    same = [F.col(c).eqNullSafe(F.col(f"__{c}")) for c in usual]
+    ratio = F.col("PricePerM2") / F.nullif(F.col("median"), F.lit(0))
+    words = F.array_distinct(F.regexp_extract_all(F.lower("Description"), F.lit(r"\p{L}+"), F.lit(0)))
+    spread = rows.join(medians, same).select("offerType", ratio.alias("ratio"), F.explode(words).alias("word"))
+    found = lower_medians(spread, ["offerType", "word"], "ratio")
+    return found.withColumnsRenamed({"n": "listings", "median": "median_ratio"})
+
+
 def time_on_market(clean: DataFrame, raw: DataFrame) -> DataFrame:
     """Days on market of the cleaned adverts, by region, offer type, property type and posting month.
 

@@ -113,6 +113,13 @@ def build_listings(raw: DataFrame, region_rules: DataFrame, rules: CleaningRules
     return located(classify_region(typed, region_rules)).select(*LISTING_COLUMNS)
 
 
+def scraped_listings(raw: DataFrame, region_rules: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
+    """The rows of ``build_listings`` with the instant they were ``Scraped``."""
+    scraped = F.col("updatedAt").try_cast("timestamp").alias("Scraped")
+    typed = raw.where(usable_raw_adverts(raw, rules)).select(*typed_listing_columns(), scraped)
+    return located(classify_region(typed, region_rules)).select(*LISTING_COLUMNS, "Scraped")
+
+
 # ---------------------------------------------------------------------------
 # Stages 2-6: per-row trace of every cleaning step, then deduplication.
 # ---------------------------------------------------------------------------

@@ -12,6 +12,7 @@ import pytest
 from advertflow import jobs
 from advertflow.plans import analytics_sql as A
 from advertflow.plans import listings_sql as L
+from advertflow.plans import market_sql as M
 from advertflow.plans import raw_sql as R
 from advertflow.plans import side_tables_sql as S
 
@@ -74,6 +75,16 @@ CASES = {
     "daily_new_listings_stream": L.DAILY_NEW_LISTINGS_STREAM_SQL,
     "clean_listings_stream": L.CLEAN_LISTINGS_STREAM_SQL,
     "merge_rescrapes": R.MERGE_RESCRAPES_SQL,
+    "property_histories": M.PROPERTY_HISTORIES_SQL,
+    "comparable_prices": M.COMPARABLE_PRICES_SQL,
+    "market_stock": M.MARKET_STOCK_SQL,
+    "selling_time_curve": M.SELLING_TIME_CURVE_SQL,
+    "rejected_listings": M.REJECTED_LISTINGS_SQL,
+    "region_conflicts": M.REGION_CONFLICTS_SQL,
+    "recover_regions": M.RECOVER_REGIONS_SQL,
+    "listing_versions": M.LISTING_VERSIONS_SQL,
+    "market_spells": M.MARKET_SPELLS_SQL,
+    "description_premiums": M.DESCRIPTION_PREMIUMS_SQL,
 }
 CASES.update({f"{name}": sql for name, sql in L.STAGE_SQL.items()})
 
@@ -103,6 +114,10 @@ SPLIT_CASES = [
     "exact_duplicate_rows",
     "daily_new_listings_stream",
     "merge_rescrapes",
+    "property_histories",
+    "rejected_listings",
+    "listing_versions",
+    "market_spells",
 ]
 
 
