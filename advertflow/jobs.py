@@ -32,6 +32,7 @@ from advertflow.plans import side_tables as S
 from advertflow.plans import versions as VS
 from advertflow.schemas import LISTING_COLUMNS
 from advertflow.sources import tables as TB
+from advertflow.sources.intermediate import stored
 from advertflow.streaming import listings_stream as ST
 from advertflow.streaming import market_spells as SP
 from advertflow.streaming import upsert_log
@@ -198,8 +199,13 @@ def rank_within_key(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def list_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Adverts deduplication removes, with key and rank, by key then newest first."""
-    dups = DD.duplicates(keyed_adverts(spark, data_dir), L.KEY, rest=DD.LISTING_TIEBREAK)
-    dups = dups.select(L.KEY, F.col("cc").cast("int"), *LISTING_COLUMNS)
+    adverts = keyed_adverts(spark, data_dir)
+    digest = F.md5("Description")
+    dups = DD.duplicates(adverts.withColumn("Description", digest), L.KEY, rest=DD.LISTING_TIEBREAK)
+    # Only the texts of ranked-out adverts are fetched, each once.
+    texts = adverts.select(digest.alias("digest"), F.col("Description").alias("text")).join(dups, F.col("digest") == F.col("Description"), "left_semi")
+    dups = dups.join(texts.groupBy("digest").agg(F.first("text").alias("text")), F.col("Description") == F.col("digest"))
+    dups = dups.withColumn("Description", F.col("text")).select(L.KEY, F.col("cc").cast("int"), *LISTING_COLUMNS)
     return R.sort(dups, [(L.KEY, "asc"), ("Date", "desc")])
 
 
@@ -574,7 +580,7 @@ def market_spells(spark: SparkSession, data_dir: str, state_dir: str | None = No
 
 def price_per_m2_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every cleaned advert scored by a price-per-m² model trained on four fifths of them."""
-    clean = cleaned_adverts(spark, data_dir)
+    clean = stored(cleaned_adverts(spark, data_dir).drop("Description"), "cleaned-adverts")
     return M.score_price_per_m2(clean, M.fit_price_per_m2(clean))
 
 

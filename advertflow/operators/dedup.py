@@ -11,9 +11,8 @@ per-partition top-1 before the shuffle and a final top-1 after it
 key holding a large share of the rows cannot overload one task.
 
 ``rank_latest`` numbers every row of a key.  A plain window over the key
-would sort a hot key's rows in one task; instead positions are assembled
-from pieces no larger than one input split plus a running sum over one small
-row per piece, over rows checkpointed once (see its docstring).
+would sort a hot key's rows in one task; instead the table is cut into sorted
+ranges, and a key's rows go on counting from one range to the next.
 """
 
 from __future__ import annotations
@@ -24,6 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from advertflow.functions.columns import joined_key
+from advertflow.sources.intermediate import stored
 
 # Parts of the key that identifies the same advert across reposts, in order.
 LISTING_KEY_PARTS = ("propertyType", "offerType", "livingArea", "Price", "__year", "City", "District", "Region", "Title")
@@ -58,56 +58,30 @@ def rank_latest(
     rest: Sequence[str] = (),
     out: str = "cc",
 ) -> DataFrame:
-    """Numbers the rows of each key from 1, newest first, ties by smallest id.
-
-    Rows equal in key, date and id (a tie group) take consecutive numbers; among
-    them, rows from earlier input partitions come first, then ``rest`` decides.
-    Positions are assembled from bounded pieces, so neither a key nor a group of
-    identical rows holding a large share of the table lands in one task:
-
-    1. The rows, tagged with their input partition, are checkpointed once to
-       the session's checkpoint directory, so every later step sees the same
-       rows in the same partitions even if the input is not deterministic or
-       executors are lost.
-    2. Every row is numbered within its tie group *and* input partition (a
-       piece no larger than one input split).
-    3. Piece sizes come from a map-side combined count.  A piece's starting
-       offset is the number of the key's rows on earlier dates (a running sum
-       over the key's dates, which the calendar bounds) plus those of earlier
-       pieces on its own date (a running sum over one narrow row per piece of
-       that key and date).  No window reads a whole key or the rows themselves.
-    4. Offsets are joined back on the piece; the join reuses the partitioning
-       of step 2, so the rows are shuffled once.
+    """Numbers the rows of each key from 1, newest first, ties by smallest id, then by ``rest``.
+
+    Equal rows take consecutive numbers.  They are counted first and numbered
+    last, so copies cost one row; give long texts as digests, as all columns are compared.
+
+    The distinct rows are sorted in ranges of about equal size, whatever their keys, ids or
+    dates, and stored so that every later step sees the same ranges.  A key's
+    number at the start of a range is the sum over the ranges before it, one small row each.
     """
-    part, local, start, count = "__part", "__local", "__start", "__n"
-    # Non-null sort columns whose ascending order is: date descending with NULL
-    # first, then id ascending with NULL last.
-    tie = {
-        "__k": F.col(key),
-        "__o": F.coalesce(-F.unix_date(F.col(date)), F.lit(-(2**31))),
-        "__in": F.col(tiebreak).isNull(),
-        "__i": F.coalesce(F.col(tiebreak), F.lit("")),
-    }
-    pieces = list(tie) + [part]
-    rows = df.withColumns(tie).withColumn(part, F.spark_partition_id()).checkpoint(eager=True)
-    # Within a piece any order is right; ``rest`` makes it deterministic.
-    within = Window.partitionBy(*pieces).orderBy(*([tie_value(c).asc_nulls_first() for c in rest] or [F.col(part)]))
-    numbered = rows.withColumn(local, F.row_number().over(within))
-    sizes = rows.groupBy(*pieces).agg(F.count(F.lit(1)).alias(count))
-    before = Window.unboundedPreceding, -1
-    # Offsets in two levels, so no window reads a whole key: the dates of a key
-    # (bounded by the calendar), then the pieces of one key on one date.
-    per_date = sizes.groupBy("__k", "__o").agg(F.sum(count).alias("__nd"))
-    date_start = per_date.withColumn(
-        "__ds", F.coalesce(F.sum("__nd").over(Window.partitionBy("__k").orderBy("__o").rowsBetween(*before)), F.lit(0))
-    ).drop("__nd")
-    same_date = Window.partitionBy("__k", "__o").orderBy("__in", "__i", part).rowsBetween(*before)
-    piece_start = sizes.withColumn("__ps", F.coalesce(F.sum(count).over(same_date), F.lit(0))).drop(count)
-    offsets = piece_start.join(date_start, ["__k", "__o"]).select(
-        *pieces, (F.col("__ds") + F.col("__ps")).alias(start)
-    )
-    ranked = numbered.join(offsets, pieces)
-    return ranked.withColumn(out, (F.col(start) + F.col(local)).cast("int")).drop(*pieces, local, start)
+    part, n, before = "__part", "__n", "__before"
+    order = [F.col(key), *latest_first(date, tiebreak), *[F.col(c).asc_nulls_first() for c in rest]]
+    order += [F.col(c).asc_nulls_first() for c in df.columns if c not in (key, date, tiebreak, *rest)]
+    distinct = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias(n))
+    ranges = stored(distinct.repartitionByRange(*order).withColumn(part, F.spark_partition_id()), "ranked-ranges")
+    earlier = Window.unboundedPreceding, -1
+    in_range = Window.partitionBy(part, key).orderBy(*order[1:]).rowsBetween(*earlier)
+    sizes = ranges.groupBy(F.col(key).alias("__key"), F.col(part).alias("__range")).agg(F.sum(n).alias("__size"))
+    start = F.coalesce(F.sum("__size").over(Window.partitionBy("__key").orderBy("__range").rowsBetween(*earlier)), F.lit(0))
+    starts = sizes.select("__key", "__range", start.alias("__start"))
+    counted = ranges.withColumn(before, F.coalesce(F.sum(n).over(in_range), F.lit(0)))
+    placed = counted.join(starts, F.col(key).eqNullSafe(F.col("__key")) & (F.col(part) == F.col("__range")))
+    first = F.col("__start") + F.col(before) + 1
+    numbers = F.explode(F.sequence(first, first + F.col(n) - 1))
+    return placed.select(*df.columns, numbers.alias(out)).withColumn(out, F.col(out).cast("int"))
 
 
 def duplicates(
@@ -170,12 +144,13 @@ def ranked_out_ids(
 
     No ranking is needed: an id has such a row in a key when the key holds more
     of its rows than the one survivor it may own.  One map-side combined
-    aggregation per (key, id), and a window over one narrow row per (key, id).
+    aggregation per (key, id), whose minimum by key is joined back to it.
     Ids may repeat in the result.
     """
     first = F.min(F.struct(*newest_first_fields(date, tiebreak, rest)))
     per_id = df.groupBy(key, tiebreak).agg(F.count(F.lit(1)).alias("__n"), first.alias("__first"))
-    marked = per_id.withColumn("__survivor", F.min(F.col("__first")).over(Window.partitionBy(key)))
+    survivors = per_id.groupBy(F.col(key).alias("__key")).agg(F.min("__first").alias("__survivor"))
+    marked = per_id.join(survivors, F.col(key).eqNullSafe(F.col("__key")))
     owns_survivor = F.col("__survivor").eqNullSafe(F.col("__first"))
     extra = F.col("__n") - F.when(owns_survivor, 1).otherwise(0)
     return marked.where(extra > 0).select(tiebreak)

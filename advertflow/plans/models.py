@@ -124,16 +124,19 @@ def price_features(clean: DataFrame) -> DataFrame:
         "PricePerM2",
         F.log(F.col("PricePerM2").cast("double")).alias("log_ppm2"),
         holdout().alias("__holdout"),
-    ).where(F.col("PricePerM2") > 0)
+    )
 
 
 def fit_price_per_m2(clean: DataFrame) -> Fitted:
     """The price-per-m² model with its held-out accuracy."""
-    return _fit(price_features(clean), _regression(PRICE_CATEGORIES, PRICE_NUMERIC, "log_ppm2"), "log_ppm2")
+    return _fit(price_features(clean).where("PricePerM2 > 0"), _regression(PRICE_CATEGORIES, PRICE_NUMERIC, "log_ppm2"), "log_ppm2")
 
 
 def score_price_per_m2(clean: DataFrame, fitted: Fitted, outlier_sigmas: float = 3.0) -> DataFrame:
-    """Every advert with its predicted price per m², the actual-to-predicted ratio and an outlier flag."""
+    """Every advert with its predicted price per m², the actual-to-predicted ratio and an outlier flag.
+
+    An advert whose price per m² rounds to 0 has no ratio and counts as an outlier.
+    """
     scored = fitted.model.transform(price_features(clean))
     residual = F.col("log_ppm2") - F.col("__prediction")
     return scored.select(
@@ -145,7 +148,7 @@ def score_price_per_m2(clean: DataFrame, fitted: Fitted, outlier_sigmas: float =
         "PricePerM2",
         F.exp("__prediction").alias("predicted_ppm2"),
         F.exp(residual).alias("price_ratio"),
-        (F.abs(residual) > F.lit(outlier_sigmas * fitted.holdout_rmse)).alias("is_outlier"),
+        F.coalesce(F.abs(residual) > F.lit(outlier_sigmas * fitted.holdout_rmse), F.lit(True)).alias("is_outlier"),
         F.col("__holdout").alias("held_out"),
     )
 

@@ -74,16 +74,22 @@ def unreadable_values(raw: DataFrame) -> DataFrame:
     )
 
 
+def _row_digest() -> F.Column:
+    """128 bits that stand for a whole raw row, so that long texts are read but not shuffled; NULL is told apart from ''."""
+    return F.md5(F.to_json(F.struct(*[F.col(c) for c in RAW_COLUMNS])))
+
+
 def repeated_ids(raw: DataFrame) -> DataFrame:
     """Ids found on two or more rows, with row and distinct-version counts and scrape range."""
-    row = F.struct(*[F.col(c) for c in RAW_COLUMNS])
     return (
-        raw.groupBy("id")
+        raw.groupBy("id", _row_digest().alias("version"))
+        .agg(F.count(F.lit(1)).alias("n"), F.min("updatedAt").alias("scraped"))
+        .groupBy("id")
         .agg(
-            F.count(F.lit(1)).alias("n_rows"),
-            F.count_distinct(row).alias("n_versions"),
-            F.min("updatedAt").alias("first_scraped"),
-            F.max("updatedAt").alias("last_scraped"),
+            F.sum("n").alias("n_rows"),
+            F.count(F.lit(1)).alias("n_versions"),
+            F.min("scraped").alias("first_scraped"),
+            F.max("scraped").alias("last_scraped"),
         )
         .where(F.col("n_rows") >= 2)
     )
@@ -91,8 +97,8 @@ def repeated_ids(raw: DataFrame) -> DataFrame:
 
 def exact_copies(raw: DataFrame) -> DataFrame:
     """One row: all rows, distinct rows (all columns, NULL equal to NULL), copies."""
-    row = F.struct(*[F.col(c) for c in RAW_COLUMNS])
-    counts = raw.agg(F.count(F.lit(1)).alias("total_rows"), F.count_distinct(row).alias("distinct_rows"))
+    versions = raw.groupBy(_row_digest().alias("version")).agg(F.count(F.lit(1)).alias("n"))
+    counts = versions.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("total_rows"), F.count(F.lit(1)).alias("distinct_rows"))
     return counts.withColumn("copy_rows", F.col("total_rows") - F.col("distinct_rows"))
 
 
