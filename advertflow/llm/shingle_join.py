@@ -42,7 +42,7 @@ SHINGLE = 5
 SMALL = 128
 GROWTH = 1.6
 BLOCK = 1000
-FINE = 4
+FINE = 2
 #: Shingles are counted by this many hash slots, however many there are.
 SLOTS = 1 << 18
 
@@ -86,27 +86,29 @@ def _frequencies(docs: DataFrame) -> np.ndarray:
     return times
 
 
-def _posts(shingles: np.ndarray, k: int, parts: int, times: np.ndarray) -> tuple[np.ndarray, bytes]:
-    """The signatures of a set in class ``k``, and a digest byte for each of ``FINE`` times as many parts.
+def _parts(shingles: np.ndarray, k: int, parts: int) -> np.ndarray:
+    return (words.mix(shingles + np.uint64(k)) % np.uint64(parts)).astype(np.int64)
 
-    Sets differ in at least as many shingles as digest bytes.
-    """
-    part = (words.mix(shingles + np.uint64(k)) % np.uint64(parts)).astype(np.int64)
-    order = np.argsort(part, kind="stable")
-    part = part[order]
-    starts = np.flatnonzero(np.diff(part, prepend=-1))
-    content = words.mix(np.add.reduceat(words.mix(shingles[order]), starts) + part[starts].astype(np.uint64))
-    fine = (words.mix(shingles + np.uint64(k)) % np.uint64(parts * FINE)).astype(np.int64)
-    sums = np.zeros(parts * FINE, np.uint64)
-    np.add.at(sums, fine, words.mix(shingles))
-    digest = (sums >> np.uint64(56)).astype(np.uint8)
+
+def _posts(shingles: np.ndarray, k: int, parts: int, times: np.ndarray) -> np.ndarray:
+    """The signatures of a set in class ``k``."""
     if k == 0:
         rarest = np.lexsort((shingles, times[_slot(shingles)]))
         content = shingles[rarest[: len(shingles) - (4 * len(shingles) + 4) // 5 + 1]]
-    return words.mix(content + np.uint64(k)), digest.tobytes()
+    else:
+        part = _parts(shingles, k, parts)
+        order = np.argsort(part, kind="stable")
+        part = part[order]
+        starts = np.flatnonzero(np.diff(part, prepend=-1))
+        content = words.mix(np.add.reduceat(words.mix(shingles[order]), starts) + part[starts].astype(np.uint64))
+    return words.mix(content + np.uint64(k))
 
 
-SET_SCHEMA = "doc_id bigint, n bigint, node bigint, class int, posts array<bigint>, digest binary"
+def _digest(shingles: np.ndarray, k: int, parts: int) -> bytes:
+    """A byte for each of ``FINE`` times as many parts; sets differ in at least as many shingles as digest bytes."""
+    sums = np.zeros(parts * FINE, np.uint64)
+    np.add.at(sums, _parts(shingles, k, parts * FINE), words.mix(shingles))
+    return (sums >> np.uint64(56)).astype(np.uint8).tobytes()
 
 
 def _fingerprint(shingles: np.ndarray) -> int:
@@ -115,27 +117,42 @@ def _fingerprint(shingles: np.ndarray) -> int:
     return int(words.mix(np.add.reduce(words.mix(shingles ^ size), keepdims=True)).view(np.int64)[0])
 
 
-def _describe(batches: Iterator[pa.RecordBatch], times: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """Per document its set's size, fingerprint and posts; a set is posted once a task."""
-    seen: set[int] = set()
+def _sizes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Per document the size and fingerprint of its set."""
     for batch in batches:
         for at in range(0, len(batch), 500):
-            rows: list[tuple] = []
             part = batch.slice(at, 500)
-            for doc, s in zip(part["doc_id"].to_pylist(), words.shingle_sets(part["text"], SHINGLE)):
-                if not len(s):
-                    rows.append((doc, 0, None, None, None, None))
+            sets = words.shingle_sets(part["text"], SHINGLE)
+            columns = [part["doc_id"], pa.array([len(s) for s in sets], pa.int64()), pa.array([_fingerprint(s) if len(s) else None for s in sets], pa.int64())]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n", "node"])
+
+
+def _posted(batches: Iterator[pa.RecordBatch], times: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """The posts of every set by class; a set is posted once a task."""
+    seen: set[int] = set()
+    for batch in batches:
+        for at in range(0, len(batch), 500):
+            rows = []
+            for s in words.shingle_sets(batch["text"].slice(at, 500), SHINGLE):
+                if not len(s) or (node := _fingerprint(s)) in seen:
                     continue
-                node = _fingerprint(s)
-                new = node not in seen
                 if len(seen) < 1_000_000:
                     seen.add(node)
-                for i, (k, parts) in enumerate(_classes(len(s)) if new else [(None, 0)]):
-                    posts, digest = _posts(s, k, parts, times) if new else (None, None)
-                    rows.append((doc if i == 0 else None, len(s), node, k, posts.view(np.int64) if new else None, digest))
-            names = ["doc_id", "n", "node", "class", "posts", "digest"]
-            kinds = [pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.list_(pa.int64()), pa.binary()]
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), kinds)], names)
+                rows += [(k, node, _posts(s, k, parts, times).view(np.int64)) for k, parts in _classes(len(s))]
+            if rows:
+                kinds = [pa.int32(), pa.int64(), pa.list_(pa.int64())]
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), kinds)], ["class", "node", "posts"])
+
+
+def _digested(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The digests of every set by class."""
+    for batch in batches:
+        for at in range(0, len(batch), 500):
+            sets = [s for s in words.shingle_sets(batch["text"].slice(at, 500), SHINGLE) if len(s)]
+            rows = [(k, _fingerprint(s), len(s), _digest(s, k, parts)) for s in sets for k, parts in _classes(len(s))]
+            if rows:
+                kinds = [pa.int32(), pa.int64(), pa.int64(), pa.binary()]
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), kinds)], ["class", "node", "n", "digest"])
 
 
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -231,17 +248,17 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     """
     docs = docs.select(F.coalesce(F.col("doc_id").cast("bigint"), F.lit(-(2**63))).alias("doc_id"), "text")
     times = docs.sparkSession.sparkContext.broadcast(_frequencies(docs))
-    described = stored(docs.mapInArrow(lambda batches: _describe(batches, times.value), SET_SCHEMA), "shingle-sets")
-    documents = described.where("doc_id is not null").select("doc_id", "n", "node")
-    posted = described.where("posts is not null")
+    documents = stored(docs.mapInArrow(_sizes, "doc_id bigint, n bigint, node bigint"), "shingle-sets")
 
+    # The posts are by far the most data.  They are never stored, only shuffled once, and most occur in one set alone.
+    posted = docs.select("text").mapInArrow(lambda batches: _posted(batches, times.value), "class int, node bigint, posts array<bigint>")
     posts = posted.select("class", "node", F.explode("posts").alias("post"))
     region = Window.partitionBy("class", "post").orderBy("node")
     posts = posts.withColumn("pivot", F.first("node").over(region)).withColumn("next", F.lead("node").over(region))
     regions = stored(posts.where("pivot != node or next != node").select("class", "post", "node", "pivot").distinct(), "regions")
-    digests = stored(
-        posted.select("class", "node", "n", "digest").join(regions.select("class", "node").distinct(), ["class", "node"], "left_semi").dropDuplicates(["class", "node"]), "digests"
-    )
+    members = regions.select("class", "node").distinct()
+    digests = _texts(members.select("node").distinct(), docs, documents).mapInArrow(_digested, "class int, node bigint, n bigint, digest binary")
+    digests = stored(digests.join(members, ["class", "node"], "left_semi").dropDuplicates(["class", "node"]), "digests")
     near = stored(_differ(regions.where("pivot != node").select("class", F.col("pivot").alias("a"), F.col("node").alias("b")).distinct(), digests), "pivot-pairs")
     links = _verified(near, docs, documents)
     cells = connected_components(links)
@@ -274,11 +291,15 @@ def without_near_duplicates(docs: DataFrame) -> DataFrame:
     return kept.join(repeated, "doc_id", "left_anti").unionByName(once).select(*docs.columns)
 
 
+def _texts(nodes: DataFrame, docs: DataFrame, documents: DataFrame) -> DataFrame:
+    """The ``text`` of one document for each of the sets ``nodes``."""
+    chosen = documents.join(nodes, "node").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
+    return docs.join(stored(chosen.select("doc_id").distinct(), "chosen"), "doc_id").select("text")
+
+
 def _verified(pairs: DataFrame, docs: DataFrame, documents: DataFrame) -> DataFrame:
     """The pairs ``(a, b)`` of sets that have a similarity of 0.8 or more, their shingles taken from the texts again."""
-    needed = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    chosen = documents.join(needed, "node").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
-    texts = docs.join(stored(chosen.select("doc_id").distinct(), "chosen"), "doc_id").select("text")
+    texts = _texts(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct(), docs, documents)
     sets = stored(texts.mapInArrow(_sets, "node bigint, shingles array<bigint>").dropDuplicates(["node"]), "sets")
     both = pairs.join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("x")), "a").join(sets.select(F.col("node").alias("b"), F.col("shingles").alias("y")), "b")
     common = F.size(F.array_intersect("x", "y"))
