@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gzip
 import hashlib
 from collections.abc import Iterator
 
@@ -13,7 +14,8 @@ from advertflow.llm.store import stored
 
 END = "\r\n"
 LEAST_BYTES = 100
-RECORDS_PER_FILE = 2000
+#: Records per file for payloads below so many bytes, so that no file holds over 128 MB but for a single larger page.
+RECORDS_PER_FILE = [(1 << 16, 2000), (1 << 22, 32), (1 << 31, 1)]
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 RECORD_SCHEMA = "record string, page_id bigint, url string, record_type string, payload_digest string, payload_bytes bigint, refers_to_record string"
 
@@ -34,7 +36,7 @@ def write_archive(pages: DataFrame, path: str, date: str = "1970-01-01T00:00:00Z
 
     Only headers are gathered by payload digest, partly combined before the
     shuffle; payloads are dealt out by record, so a payload that a third of
-    the pages share is no burden to any task.  The files are plain text to
+    the pages share is no burden to any task.  The files are compressed text to
     Spark: records joined by the blank lines that end a WARC record.
     """
     text = F.coalesce("html", F.lit(""))
@@ -64,16 +66,28 @@ def write_archive(pages: DataFrame, path: str, date: str = "1970-01-01T00:00:00Z
     ]
     refers = [_header("WARC-Refers-To", uuid(F.col("original"), F.lit(1))), _header("WARC-Profile", F.lit(PROFILE))]
     revisits = decided.where("revisit").select(F.concat(*common, *refers, _header("Content-Length", F.octet_length(http)), F.lit(END), http).alias("value"))
-    payloads = rows.select("name", "html").dropDuplicates(["name"])
     length = F.octet_length(http) + F.col("bytes")
-    responses = decided.where("not revisit").join(payloads, "name").select(F.concat(*common, _header("Content-Length", length), F.lit(END), http, "html").alias("value"))
-    responses.unionByName(revisits).write.option("lineSep", END + END).option("maxRecordsPerFile", RECORDS_PER_FILE).text(path)
+    full = F.concat(*common, _header("Content-Length", length), F.lit(END), http, "html").alias("value")
+    # Only rows that are there several times have to be reduced to one before they meet their records.
+    written = decided.where("not revisit")
+    once = rows.select("name", "html").join(written.where("copies = 1"), "name")
+    repeated = rows.select("name", "html").join(written.where("copies > 1").select("name").distinct(), "name", "left_semi")
+    again = repeated.dropDuplicates(["name"]).join(written.where("copies > 1"), "name")
+    responses = once.unionByName(again).select("bytes", full)
+    records = responses.unionByName(revisits.select(F.lit(0).cast("bigint").alias("bytes"), "value"))
+    least, largest = 0, headers.agg(F.max("bytes")).first()[0] or 0
+    for most, count in RECORDS_PER_FILE:
+        if least and least > largest:
+            break
+        part = records.where((F.col("bytes") >= least) & (F.col("bytes") < most)).select("value")
+        part.write.mode("append").option("lineSep", END + END).option("maxRecordsPerFile", count).option("compression", "gzip").text(path)
+        least = most
 
 
 def _parse(content: memoryview) -> Iterator[tuple]:
     """The records of one archive file, payload digests and sizes measured on the payloads."""
     at = 0
-    data = bytes(content)
+    data = gzip.decompress(content)
     while (start := data.find(b"WARC/", at)) >= 0:
         stop = data.index(b"\r\n\r\n", start)
         lines = data[start:stop].decode("utf-8").split(END)[1:]

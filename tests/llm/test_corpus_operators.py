@@ -5,6 +5,7 @@ The texts are made up for the tests.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import random
 from itertools import combinations
@@ -102,6 +103,15 @@ def test_archive_round_trip_with_revisits(spark):
     assert found == sorted(expected, key=str)
 
 
+def test_large_pages_come_back_whole(spark):
+    texts = ["é" * 3_000_000, "a" * 70_000, "b" * 70_000, "c" * 200]
+    pages = spark.createDataFrame([(i, None, t) for i, t in enumerate(texts)], "page_id bigint, url string, html string")
+    path = shared_folder(spark, "archive-test")
+    warc.write_archive(pages.repartition(1), path)
+    found = {r.page_id: (r.payload_bytes, r.payload_digest) for r in warc.read_archive(spark, path).collect()}
+    assert found == {i: (len(t.encode()), hashlib.sha256(t.encode()).hexdigest()) for i, t in enumerate(texts)}
+
+
 def test_permutation_index_recall_and_odd_vectors(spark):
     rng = random.Random(5)
     rows = [(i, [rng.gauss(0, 1) for _ in range(8)]) for i in range(600)]
