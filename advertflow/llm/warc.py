@@ -68,19 +68,22 @@ def write_archive(pages: DataFrame, path: str, date: str = "1970-01-01T00:00:00Z
     revisits = decided.where("revisit").select(F.concat(*common, *refers, _header("Content-Length", F.octet_length(http)), F.lit(END), http).alias("value"))
     length = F.octet_length(http) + F.col("bytes")
     full = F.concat(*common, _header("Content-Length", length), F.lit(END), http, "html").alias("value")
-    # Only rows that are there several times have to be reduced to one before they meet their records.
     written = decided.where("not revisit")
-    once = rows.select("name", "html").join(written.where("copies = 1"), "name")
-    repeated = rows.select("name", "html").join(written.where("copies > 1").select("name").distinct(), "name", "left_semi")
-    again = repeated.dropDuplicates(["name"]).join(written.where("copies > 1"), "name")
-    responses = once.unionByName(again).select("bytes", full)
-    records = responses.unionByName(revisits.select(F.lit(0).cast("bigint").alias("bytes"), "value"))
+    repeated = not headers.where("copies > 1").isEmpty()
     least, largest = 0, headers.agg(F.max("bytes")).first()[0] or 0
     for most, count in RECORDS_PER_FILE:
-        if least and least > largest:
+        within = lambda size: (size >= least) & (size < most)
+        texts, here = rows.where(within(F.octet_length("html"))).select("name", "html"), written.where(within(F.col("bytes")))
+        records = texts.join(here.where("copies = 1"), "name").select(full)
+        if repeated:  # rows that are there several times are reduced to one before they meet their records
+            again = here.where("copies > 1")
+            one = texts.join(again.select("name").distinct(), "name", "left_semi").dropDuplicates(["name"])
+            records = records.unionByName(one.join(again, "name").select(full))
+        if least == 0:
+            records = records.unionByName(revisits)
+        elif least > largest:
             break
-        part = records.where((F.col("bytes") >= least) & (F.col("bytes") < most)).select("value")
-        part.write.mode("append").option("lineSep", END + END).option("maxRecordsPerFile", count).option("compression", "gzip").text(path)
+        records.write.mode("append").option("lineSep", END + END).option("maxRecordsPerFile", count).option("compression", "gzip").text(path)
         least = most
 
 
