@@ -42,7 +42,7 @@ SHINGLE = 5
 SMALL = 128
 GROWTH = 1.6
 BLOCK = 1000
-FINE = 2
+FINE = 4
 #: Shingles are counted by this many hash slots, however many there are.
 SLOTS = 1 << 18
 
