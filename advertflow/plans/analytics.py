@@ -3,8 +3,7 @@
 Aggregations use partial (map-side) aggregation, so a region or a portal
 holding a large share of the adverts is pre-aggregated on every mapper; the
 exact median uses a discrete percentile, whose buffer grows with the number of
-distinct prices per m², not with the number of rows.  Lookups against the
-fixed-size side tables broadcast them after checking their size.
+distinct prices per m², not with the number of rows.  Spark broadcasts the small side tables where their size allows.
 """
 
 from __future__ import annotations
@@ -212,8 +211,7 @@ def real_rent_to_wage(clean: DataFrame, salaries: DataFrame, inflation: DataFram
     Each rent is divided by the price index of its posting month; the year's
     average wage is divided by the mean index of that year's months.  Rents
     posted in a month without an index are left out of the real average
-    (``real_rent_listings`` counts the rest).  The inflation and wage tables
-    are broadcast after a size check.
+    (``real_rent_listings`` counts the rest).
     """
     index = (
         inflation.select(F.col("Year").alias("__y"), F.col("Month").alias("__m"), F.col("InflationIndex"))
