@@ -105,10 +105,17 @@ def _posts(shingles: np.ndarray, k: int, parts: int, times: np.ndarray) -> np.nd
 
 
 def _digest(shingles: np.ndarray, k: int, parts: int) -> bytes:
-    """A byte for each of ``FINE`` times as many parts; sets differ in at least as many shingles as digest bytes."""
+    """Two bits for each of ``FINE`` times as many parts, ``FINE`` of them in a byte."""
     sums = np.zeros(parts * FINE, np.uint64)
     np.add.at(sums, _parts(shingles, k, parts * FINE), words.mix(shingles))
-    return (sums >> np.uint64(56)).astype(np.uint8).tobytes()
+    fields = (sums >> np.uint64(62)).astype(np.uint8).reshape(parts, FINE)
+    return (fields << np.arange(0, 2 * FINE, 2, dtype=np.uint8)).sum(1, dtype=np.uint8).tobytes()
+
+
+def _differing(x: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """In how many parts digests differ; their sets differ in at least as many shingles."""
+    bits = x ^ y
+    return np.bitwise_count((bits | bits >> 1) & 0x55).sum(-1, dtype=np.int64)
 
 
 def _fingerprint(shingles: np.ndarray) -> int:
@@ -169,7 +176,7 @@ def _differ(pairs: DataFrame, digests: DataFrame) -> DataFrame:
     def keep(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for f in frames:
             near = [
-                np.count_nonzero(np.frombuffer(x, np.uint8) != np.frombuffer(y, np.uint8)) * 9 <= n
+                _differing(np.frombuffer(x, np.uint8), np.frombuffer(y, np.uint8)) * 9 <= n
                 for x, y, n in zip(f["digest_a"], f["digest_b"], f["n_a"] + f["n_b"])
             ]
             yield f.loc[near, ["a", "b"]]
@@ -192,24 +199,24 @@ def _boundary(frames: Iterator[pd.DataFrame], nearest: bool) -> Iterator[pd.Data
 
 
 def _cells(frame: pd.DataFrame, cuts: list[int], nearest: bool) -> pd.DataFrame:
-    nodes, sizes, components, sides = (frame[c].to_numpy() for c in ("node", "n", "component", "side"))
-    digests, found = frame["digest"].tolist(), [np.zeros((0, 2), np.int64)]
+    nodes, sizes, components, sides, posts = (frame[c].to_numpy() for c in ("node", "n", "component", "side", "post"))
+    digests, found = frame["digest"].tolist(), [np.zeros((0, 3), np.int64)]
     for a, b in zip(cuts, cuts[1:]):
         parts = np.frombuffer(b"".join(digests[a:b]), np.uint8).reshape(b - a, -1)
         right = np.flatnonzero(sides[a:b] == 1)
         for i in np.flatnonzero(sides[a:b] == 0):
             others = right[components[a:b][right] != components[a + i]]
-            differ = np.count_nonzero(parts[others] != parts[i], axis=1)
+            differ = _differing(parts[others], parts[i])
             possible = differ * 9 <= sizes[a:b][others] + sizes[a + i]
             near = others[possible]
             if nearest and len(near):
                 near = near[[np.argmin(differ[possible])]]
-            found.append(np.stack([np.full(len(near), nodes[a + i]), nodes[a:b][near]], 1))
-    return pd.DataFrame(np.concatenate(found), columns=["a", "b"])
+            found.append(np.stack([np.full(len(near), nodes[a + i]), nodes[a:b][near], posts[a:b][near]], 1))
+    return pd.DataFrame(np.concatenate(found), columns=["a", "b", "post"])
 
 
 def _blocks(regions: DataFrame, digests: DataFrame, cells: DataFrame, nearest: bool) -> DataFrame:
-    """Possible links ``(a, b)`` between components ``cells`` inside the regions that hold several.
+    """Possible links ``(a, b)`` between components ``cells`` inside the regions that hold several, with the region's ``post``.
 
     A region's members are dealt to blocks, components of over ``BLOCK``
     members to blocks of their own; two blocks meet unless both lie within the
@@ -233,8 +240,9 @@ def _blocks(regions: DataFrame, digests: DataFrame, cells: DataFrame, nearest: b
     cells = cells.select("class", "post", F.col("block").alias("i"), F.col("block_2").alias("j"), "s.side", F.col("s.of").alias("block"))
     rows = members.join(cells, ["class", "post", "block"]).join(digests, ["class", "node"])
     rows = rows.select(F.struct("class", "post", "i", "j").alias("key"), "side", "node", "n", "component", "digest")
-    rows = rows.repartition("key").sortWithinPartitions("key").select(F.xxhash64("key").alias("cell"), "side", "node", "n", "component", "digest")
-    return rows.mapInPandas(lambda frames: _boundary(frames, nearest), "a bigint, b bigint").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    rows = rows.repartition("key").sortWithinPartitions("key").select(F.xxhash64("key").alias("cell"), "key.post", "side", "node", "n", "component", "digest")
+    found = rows.mapInPandas(lambda frames: _boundary(frames, nearest), "a bigint, b bigint, post bigint")
+    return found.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), "post")
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -263,9 +271,11 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     links = _verified(near, docs, documents)
     cells = connected_components(links)
 
-    # first each boundary set's nearest candidate, which joins most cells; then every pair still open
+    # first each boundary set's nearest candidate, which joins most cells; then every pair still open, in the regions that had candidates
     for nearest in (True, False):
-        rest = stored(_blocks(regions, digests, cells, nearest).join(near, ["a", "b"], "left_anti"), "boundary-pairs")
+        possible = stored(_blocks(regions, digests, cells, nearest), "boundary-pairs")
+        regions = regions.join(possible.select("post").distinct(), "post", "left_semi")
+        rest = stored(possible.select("a", "b").distinct().join(near, ["a", "b"], "left_anti"), "open-pairs")
         near = near.unionByName(rest)
         links = links.unionByName(_verified(rest, docs, documents))
         cells = connected_components(links)
