@@ -94,7 +94,7 @@ def learn_languages(docs: DataFrame) -> LanguageModel:
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, sure: float = 0.7) -> DataFrame:
-    """``docs`` with ``lang_pred``, ``score`` and ``ambiguous``, judged by ``text`` alone.
+    """``docs`` with ``lang_pred``, ``score`` and ``ambiguous`` (in place of any it has by these names), judged by ``text`` alone.
 
     ``score`` is the chosen language's share among all codewords, from 0 to 1;
     below ``sure`` the text is ``ambiguous``.  A text that is null or has no letter is
@@ -113,7 +113,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, sure: float = 0.7)
             yield pd.DataFrame({"lang": np.concatenate(langs), "score": np.concatenate(scores)})
 
     kept = docs.select(*[c for c in docs.columns if c not in ("lang_pred", "score", "ambiguous")])
-    found = kept.withColumn("language_found", F.pandas_udf(predict, "lang string, score double")("text"))
-    lettered = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
-    found = found.withColumns({"lang_pred": F.when(lettered, F.col("language_found.lang")).otherwise(UNKNOWN), "score": F.when(lettered, F.col("language_found.score")).otherwise(0.0)})
-    return found.withColumn("ambiguous", F.col("score") < sure).drop("language_found")
+    found = kept.select(F.struct("*").alias("doc"), F.pandas_udf(predict, "lang string, score double")("text").alias("found"))
+    lettered = F.coalesce(F.col("doc.text").rlike(r"\p{L}"), F.lit(False))
+    lang, score = F.when(lettered, F.col("found.lang")).otherwise(UNKNOWN), F.when(lettered, F.col("found.score")).otherwise(0.0)
+    return found.select("doc.*", lang.alias("lang_pred"), score.alias("score")).withColumn("ambiguous", F.col("score") < sure)

@@ -133,8 +133,10 @@ def without_repeated_lines(docs: DataFrame, least_words: int = LEAST_WORDS) -> D
     repeats = narrow.select("doc_id", "row", "at", "line").join(stored(decided, "repeated-lines"), "line").where(F.col("gone") | (place != F.col("first")))
     cuts = stored(repeats.groupBy("row").agg(F.collect_set("at").alias("cut_lines")), "line-cuts")
 
-    text = F.when(F.col("cut_lines").isNull(), F.col("text")).otherwise(_without_lines(F.col("text"), F.col("cut_lines")))
-    joined = docs.withColumn("line_row", row).join(cuts.withColumnRenamed("row", "line_row"), "line_row", "left").withColumn("text", text)
+    whole = F.col("cut_lines").isNull()
+    text = F.when(whole, F.col("doc.text")).otherwise(_without_lines(F.col("doc.text"), F.col("cut_lines")))
+    joined = docs.select(F.struct("*").alias("doc"), row.alias("row")).join(cuts, "row", "left").select("doc", "cut_lines", text.alias("text"))
+    changed = {"text": F.col("text")}
     if "n_chars" in docs.columns:
-        joined = joined.withColumn("n_chars", F.when(F.col("cut_lines").isNull(), F.col("n_chars")).otherwise(F.length("text")).cast(docs.schema["n_chars"].dataType))
-    return joined.select(*docs.columns)
+        changed["n_chars"] = F.when(whole, F.col("doc.n_chars")).otherwise(F.length("text")).cast(docs.schema["n_chars"].dataType)
+    return joined.select(*[changed.get(c, F.col("doc")[c]).alias(c) for c in docs.columns])

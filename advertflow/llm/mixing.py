@@ -47,7 +47,7 @@ def source_targets(sizes: DataFrame, weights: Sequence[int] = WEIGHTS, share: fl
 
 
 def mix_sources(docs: DataFrame, weights: Sequence[int] = WEIGHTS, share: float = 1.5, most: int = 2, seed: int = 7) -> DataFrame:
-    """``docs`` with the columns ``size``, ``source_size``, ``target`` and ``taken``.
+    """``docs`` with the columns ``size``, ``source_size``, ``target`` and ``taken``, in place of any it has by these names.
 
     ``taken`` is how many of the document's words the mix takes, repeats
     counted: whole epochs, then one more pass for the documents in front of
@@ -82,11 +82,11 @@ def mix_sources(docs: DataFrame, weights: Sequence[int] = WEIGHTS, share: float
     last = near.where("start <= room and room < start + size").select("source", F.col("key").alias("cut_key"), F.floor((F.col("room") - F.col("start")) / F.col("copies")).alias("part"))
     plan = stored(targets.join(last, same(targets, last), "left").select(targets["source"].alias("mix_source"), "source_size", "target", "epochs", "cut_key", "part"), "mix-plan")
 
-    sized = docs.withColumns({"mix_size": word_count(F.col("text")), "mix_key": key})
-    joined = sized.join(plan, F.col("source").eqNullSafe(F.col("mix_source")), "left")
+    sized = docs.select(F.struct("*").alias("doc"), word_count(F.col("text")).alias("mix_size"), key.alias("mix_key"))
+    joined = sized.join(plan, F.col("doc.source").eqNullSafe(F.col("mix_source")), "left")
     order, edge = (F.struct(F.shiftrightunsigned(c, 52), F.col(c)) for c in ("mix_key", "cut_key"))
     again = F.when(F.col("cut_key").isNull(), 0).when(order < edge, F.col("mix_size")).when(order == edge, F.col("part")).otherwise(0)
-    return joined.select(*[docs[c] for c in docs.columns if c not in ("size", "source_size", "target", "taken")], F.col("mix_size").alias("size"), "source_size", "target", (F.col("epochs") * F.col("mix_size") + again).cast("bigint").alias("taken"))
+    return joined.select(*[F.col("doc")[c].alias(c) for c in docs.columns if c not in ("size", "source_size", "target", "taken")], F.col("mix_size").alias("size"), "source_size", "target", (F.col("epochs") * F.col("mix_size") + again).cast("bigint").alias("taken"))
 
 
 def mixed_texts(mixed: DataFrame) -> DataFrame:

@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 SPACE = "▁"
 #: Distinct words that a Python worker keeps; when full the memory starts afresh, which only costs time.
 REMEMBERED = 1_000_000
+#: Longer words, such as whole texts without spaces, are counted each time and not kept.
+LONGEST = 64
 _WORDS = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 _counters: dict[str, Counter] = {}
 
@@ -47,7 +49,7 @@ class Counter(dict):
         self.together = {piece[i : i + 2] for piece in ranks for i in range(len(piece) - 1)}
 
     def __missing__(self, word: str) -> int:
-        if len(self) >= REMEMBERED:
+        if len(self) + len(self.parts) >= REMEMBERED:
             self.clear()
             self.parts.clear()
         marked = SPACE + word
@@ -59,10 +61,14 @@ class Counter(dict):
             cuts = [i for i, pair in enumerate(pairs, 1) if pair not in self.together]
             for a, b in zip([0, *cuts], [*cuts, len(marked)]):
                 part = marked[a:b]
-                if part not in self.parts:
-                    self.parts[part] = self.count(part, pairs[a : b - 1])
-                count += self.parts[part]
-        self[word] = count
+                known = self.parts.get(part)
+                if known is None:
+                    known = self.count(part, pairs[a : b - 1])
+                    if len(part) <= LONGEST:
+                        self.parts[part] = known
+                count += known
+        if len(word) <= LONGEST:
+            self[word] = count
         return count
 
     def text(self, text: str) -> int:

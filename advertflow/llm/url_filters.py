@@ -38,14 +38,15 @@ def judge_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
 
     ``blocked_by`` holds, sorted, the lists that named the page on the day it was
     fetched: by its address, its host or a domain above the host.  Rows
-    without a readable URL or a date are on no list.  All rows and other columns are kept.
+    without a readable URL or a date are on no list.  All rows and other columns are kept;
+    columns that already have one of the two names are replaced.
 
     Only the distinct hosts and addresses of each day meet the lists, so a site that
     holds a third of all captures is looked up once a day.
     """
     intervals = stored(validity(entries), "list-intervals")
     kept = captures.select(*[c for c in captures.columns if c not in ("blocked_by", "blocked")])
-    keyed = kept.withColumns({"url_host": host(F.col("url")), "url_address": F.lower(address(F.col("url")))})
+    keyed = kept.select(F.struct("*").alias("capture"), "fetched", host(F.col("url")).alias("url_host"), F.lower(address(F.col("url"))).alias("url_address"))
 
     def on_lists(key: str, patterns: Column) -> DataFrame:
         """Lists by ``key`` and day, for the keys that are on any."""
@@ -60,4 +61,4 @@ def judge_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
     joined = keyed.join(by_host, ["url_host", "fetched"], "left").join(by_address, ["url_address", "fetched"], "left")
     none = F.array().cast("array<string>")
     lists = F.array_sort(F.array_union(F.coalesce("url_host_lists", none), F.coalesce("url_address_lists", none)))
-    return joined.select(*kept.columns, lists.alias("blocked_by")).withColumn("blocked", F.size("blocked_by") > 0)
+    return joined.select("capture.*", lists.alias("blocked_by")).withColumn("blocked", F.size("blocked_by") > 0)

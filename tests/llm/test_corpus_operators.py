@@ -175,3 +175,34 @@ def test_empty_tables_give_empty_results(spark):
     vectors = spark.createDataFrame([], "vec_id bigint, embedding array<float>")
     for result in (shingle_join.near_duplicates(docs), mixing.mix_sources(docs), tiling.leaked_items(docs, benchmark), line_dedup.without_repeated_lines(docs), permutation_index.nearest_neighbours(vectors, vectors)):
         assert result.count() == 0
+
+
+def test_extra_columns_come_back_unchanged(spark):
+    """Names that the operators use for columns of their own are free for the input."""
+    line = " ".join(sentence(1, 12))
+    names = "row doc found part epochs cut_key mix_source mix_size mix_key cut_lines line_row at line first url_host url_address url_host_lists capture pattern language_found words n kept_text".split()
+    docs = documents(spark, [line, f"{line}\nother", None, ""]).withColumns({c: F.concat(F.lit(c), F.col("doc_id")) for c in names})
+    pages = docs.withColumns({"url": F.lit("http://a.example/"), "fetched": F.lit("2024-01-01").cast("date")})
+    entries = spark.createDataFrame([("l", "a.example", "add", "2024-01-01")], "list string, pattern string, action string, day string").withColumn("day", F.to_date("day"))
+    results = {
+        "mix": mixing.mix_sources(docs),
+        "lines": line_dedup.without_repeated_lines(docs),
+        "languages": language.identify_languages(docs, language.learn_languages(docs)),
+        "lists": url_filters.judge_captures(pages, entries),
+        "near copies": shingle_join.without_near_duplicates(docs),
+        "leaks": tiling.without_leaks(docs, spark.createDataFrame([], "item_id bigint, text string")),
+    }
+    for name, result in results.items():
+        rows = result.select("doc_id", *names).collect()
+        assert len(rows) >= 3, name
+        assert all(r[c] == f"{c}{r.doc_id}" for r in rows for c in names), name
+
+
+def test_long_words_are_not_remembered():
+    """Texts without spaces would otherwise fill a worker's memory."""
+    letters = {c: 1 for c in "abc"}
+    counts = token_counts.Counter(letters | {"ab": 2, "▁": 1})
+    assert counts.text("ab" * 5000) == 5001 and counts.text("ab") == 2
+    for n in range(100, 200):
+        counts.text("abc" * n)
+    assert sum(map(len, counts)) + sum(map(len, counts.parts)) < 100
