@@ -265,7 +265,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     posts = posts.withColumn("pivot", F.first("node").over(region)).withColumn("next", F.lead("node").over(region))
     regions = stored(posts.where("pivot != node or next != node").select("class", "post", "node", "pivot").distinct(), "regions")
     members = regions.select("class", "node").distinct()
-    digests = _texts(members.select("node").distinct(), docs, documents).mapInArrow(_digested, "class int, node bigint, n bigint, digest binary")
+    # digests of all sets take far less room in a shuffle than the texts of those that are in regions
+    digests = docs.select("text").mapInArrow(_digested, "class int, node bigint, n bigint, digest binary")
     digests = stored(digests.join(members, ["class", "node"], "left_semi").dropDuplicates(["class", "node"]), "digests")
     near = stored(_differ(regions.where("pivot != node").select("class", F.col("pivot").alias("a"), F.col("node").alias("b")).distinct(), digests), "pivot-pairs")
     links = _verified(near, docs, documents)
