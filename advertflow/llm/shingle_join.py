@@ -45,6 +45,8 @@ BLOCK = 1000
 FINE = 4
 #: Shingles are counted by this many hash slots, however many there are.
 SLOTS = 1 << 18
+#: The lowest bits of a signature name its size class.
+CLASS_BITS = 6
 
 
 def _classes(n: int) -> list[tuple[int, int]]:
@@ -101,7 +103,7 @@ def _posts(shingles: np.ndarray, k: int, parts: int, times: np.ndarray) -> np.nd
         part = part[order]
         starts = np.flatnonzero(np.diff(part, prepend=-1))
         content = words.mix(np.add.reduceat(words.mix(shingles[order]), starts) + part[starts].astype(np.uint64))
-    return words.mix(content + np.uint64(k))
+    return words.mix(content) >> np.uint64(CLASS_BITS) << np.uint64(CLASS_BITS) | np.uint64(k)
 
 
 def _digest(shingles: np.ndarray, k: int, parts: int) -> bytes:
@@ -135,7 +137,7 @@ def _sizes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _posted(batches: Iterator[pa.RecordBatch], times: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """The posts of every set by class; a set is posted once a task."""
+    """The posts of every set in all its classes; a set is posted once a task."""
     seen: set[int] = set()
     for batch in batches:
         for at in range(0, len(batch), 500):
@@ -145,10 +147,10 @@ def _posted(batches: Iterator[pa.RecordBatch], times: np.ndarray) -> Iterator[pa
                     continue
                 if len(seen) < 1_000_000:
                     seen.add(node)
-                rows += [(k, node, _posts(s, k, parts, times).view(np.int64)) for k, parts in _classes(len(s))]
+                rows += [(node, _posts(s, k, parts, times).view(np.int64)) for k, parts in _classes(len(s))]
             if rows:
-                kinds = [pa.int32(), pa.int64(), pa.list_(pa.int64())]
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), kinds)], ["class", "node", "posts"])
+                kinds = [pa.int64(), pa.list_(pa.int64())]
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), kinds)], ["node", "posts"])
 
 
 def _digested(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -259,11 +261,12 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     documents = stored(docs.mapInArrow(_sizes, "doc_id bigint, n bigint, node bigint"), "shingle-sets")
 
     # The posts are by far the most data.  They are never stored, only shuffled once, and most occur in one set alone.
-    posted = docs.select("text").mapInArrow(lambda batches: _posted(batches, times.value), "class int, node bigint, posts array<bigint>")
-    posts = posted.select("class", "node", F.explode("posts").alias("post"))
-    region = Window.partitionBy("class", "post").orderBy("node")
+    posted = docs.select("text").mapInArrow(lambda batches: _posted(batches, times.value), "node bigint, posts array<bigint>")
+    posts = posted.select("node", F.explode("posts").alias("post"))
+    region = Window.partitionBy("post").orderBy("node")
     posts = posts.withColumn("pivot", F.first("node").over(region)).withColumn("next", F.lead("node").over(region))
-    regions = stored(posts.where("pivot != node or next != node").select("class", "post", "node", "pivot").distinct(), "regions")
+    size_class = F.col("post").bitwiseAND(F.lit((1 << CLASS_BITS) - 1)).cast("int").alias("class")
+    regions = stored(posts.where("pivot != node or next != node").select(size_class, "post", "node", "pivot").distinct(), "regions")
     members = regions.select("class", "node").distinct()
     # digests of all sets take far less room in a shuffle than the texts of those that are in regions
     digests = docs.select("text").mapInArrow(_digested, "class int, node bigint, n bigint, digest binary")
