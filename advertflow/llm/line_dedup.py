@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from advertflow.llm.store import stored
+from advertflow.llm.store import settled, stored
 
 LEAST_WORDS = 5
 FILTER_WORDS = 1 << 16
@@ -102,17 +102,13 @@ def near_copies(lines: DataFrame) -> DataFrame:
     return matched.where(one_edit).select(later.alias("line")).distinct()
 
 
-def without_repeated_lines(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
-    """``docs`` with every line cut from ``text`` that repeats an earlier line but for one word at most.
+def _row() -> Column:
+    return F.xxhash64("doc_id", "text")
 
-    Lines of fewer than ``least_words`` words are left alone (with a bound under 3, lines of
-    one or two words are only compared for equality), as are null and
-    empty texts.  All rows and columns stay; a document whose lines all repeat
-    earlier ones is left with an empty text, and ``n_chars``, where there is such a column, follows
-    the text.  A null ``doc_id`` comes first; rows that agree in ``doc_id`` and text are treated alike.
-    """
-    row = F.xxhash64("doc_id", "text")
-    rows = docs.select("doc_id", row.alias("row"), "text")
+
+def _repeats(docs: DataFrame, least_words: int) -> DataFrame:
+    """The numbers ``cut_lines`` of the lines to cut, for every ``row`` that has any."""
+    rows = docs.select("doc_id", _row().alias("row"), "text")
     lines = rows.select("doc_id", "row", F.posexplode(F.split("text", "\n")).alias("at", "text"))
     plain = lines.withColumn("plain", _plain(F.col("text")))
     plain = plain.withColumn("n", F.octet_length("plain") - F.octet_length(F.replace("plain", F.lit(" "), F.lit(""))) + 1)
@@ -131,11 +127,22 @@ def without_repeated_lines(docs: DataFrame, least_words: int = LEAST_WORDS) -> D
 
     decided = distinct.join(gone, "line", "left").where("gone or times > 1").select("line", "first", F.coalesce("gone", F.lit(False)).alias("gone"))
     repeats = narrow.select("doc_id", "row", "at", "line").join(stored(decided, "repeated-lines"), "line").where(F.col("gone") | (place != F.col("first")))
-    cuts = stored(repeats.groupBy("row").agg(F.collect_set("at").alias("cut_lines")), "line-cuts")
+    return repeats.groupBy("row").agg(F.collect_set("at").alias("cut_lines"))
+
 
+def without_repeated_lines(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
+    """``docs`` with every line cut from ``text`` that repeats an earlier line but for one word at most.
+
+    Lines of fewer than ``least_words`` words are left alone (with a bound under 3, lines of
+    one or two words are only compared for equality), as are null and
+    empty texts.  All rows and columns stay; a document whose lines all repeat
+    earlier ones is left with an empty text, and ``n_chars``, where there is such a column, follows
+    the text.  A null ``doc_id`` comes first; rows that agree in ``doc_id`` and text are treated alike.
+    """
+    cuts = settled(lambda: _repeats(docs, least_words), "line-cuts")
     whole = F.col("cut_lines").isNull()
     text = F.when(whole, F.col("doc.text")).otherwise(_without_lines(F.col("doc.text"), F.col("cut_lines")))
-    joined = docs.select(F.struct("*").alias("doc"), row.alias("row")).join(cuts, "row", "left").select("doc", "cut_lines", text.alias("text"))
+    joined = docs.select(F.struct("*").alias("doc"), _row().alias("row")).join(cuts, "row", "left").select("doc", "cut_lines", text.alias("text"))
     changed = {"text": F.col("text")}
     if "n_chars" in docs.columns:
         changed["n_chars"] = F.when(whole, F.col("doc.n_chars")).otherwise(F.length("text")).cast(docs.schema["n_chars"].dataType)

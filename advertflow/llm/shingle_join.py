@@ -36,7 +36,7 @@ from pyspark.sql import functions as F
 
 from advertflow.llm import words
 from advertflow.llm.components import connected_components
-from advertflow.llm.store import stored
+from advertflow.llm.store import settled, stored
 
 SHINGLE = 5
 SMALL = 128
@@ -272,7 +272,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     digests = docs.select("text").mapInArrow(_digested, "class int, node bigint, n bigint, digest binary")
     digests = stored(digests.join(members, ["class", "node"], "left_semi").dropDuplicates(["class", "node"]), "digests")
     near = stored(_differ(regions.where("pivot != node").select("class", F.col("pivot").alias("a"), F.col("node").alias("b")).distinct(), digests), "pivot-pairs")
-    links = _verified(near, docs, documents)
+    links = settled(lambda: _verified(near, docs, documents), "links")
     cells = connected_components(links)
 
     # first each boundary set's nearest candidate, which joins most cells; then every pair still open, in the regions that had candidates
@@ -281,7 +281,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         regions = regions.join(possible.select("post").distinct(), "post", "left_semi")
         rest = stored(possible.select("a", "b").distinct().join(near, ["a", "b"], "left_anti"), "open-pairs")
         near = near.unionByName(rest)
-        links = links.unionByName(_verified(rest, docs, documents))
+        links = links.unionByName(settled(lambda: _verified(rest, docs, documents), "links"))
         cells = connected_components(links)
 
     labelled = documents.join(cells, "node", "left").withColumn("component", F.coalesce("component", "node"))
@@ -297,7 +297,7 @@ def without_near_duplicates(docs: DataFrame) -> DataFrame:
 
     Repeated rows are kept once; documents without words and rows with a null ``doc_id`` stay.
     """
-    ids = stored(near_duplicates(docs), "components")
+    ids = settled(lambda: near_duplicates(docs), "components")
     others = stored(ids.where("doc_id != component_id").select("doc_id").distinct(), "duplicates")
     repeated = stored(ids.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id"), "repeated-ids")
     kept = docs.join(others, "doc_id", "left_anti")
@@ -317,4 +317,4 @@ def _verified(pairs: DataFrame, docs: DataFrame, documents: DataFrame) -> DataFr
     sets = stored(texts.mapInArrow(_sets, "node bigint, shingles array<bigint>").dropDuplicates(["node"]), "sets")
     both = pairs.join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("x")), "a").join(sets.select(F.col("node").alias("b"), F.col("shingles").alias("y")), "b")
     common = F.size(F.array_intersect("x", "y"))
-    return stored(both.where(common * 9 >= (F.size("x") + F.size("y")) * 4).select("a", "b"), "links")
+    return both.where(common * 9 >= (F.size("x") + F.size("y")) * 4).select("a", "b")

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from advertflow.llm import jobs
+from advertflow.llm.store import settled, stored
 
 WORDS = [a + b + c for a in ("ba", "de", "ki", "lo", "mu", "ra") for b in ("n", "st", "v", "x", "p") for c in ("a", "en", "il", "o", "ur")]
 TABLES = {
@@ -94,3 +95,17 @@ def test_held_out_rows_teach_nothing(spark, scratch_dir, job, folds, held_out, j
         found.append({r.doc_id: (r.held_out, r[judged]) for r in job(spark, folder).collect()})
     assert found[0] == found[1]
     assert {i for i, (out, _) in found[0].items() if out} == {i for i in texts if zlib.crc32(str(i).encode()) % folds == held_out}
+
+
+def test_tables_stored_on_the_way_are_removed(spark):
+    on_the_way = []
+
+    def work():
+        inner = settled(lambda: stored(spark.range(5), "inmost").where("id > 0"), "inner")
+        on_the_way.extend([*inner.inputFiles(), *(other := stored(spark.range(3), "other")).inputFiles()])
+        return inner.join(other, "id")
+
+    before = stored(spark.range(2), "before")
+    found = settled(work, "result")
+    assert sorted(r.id for r in found.collect()) == [1, 2] and before.count() == 2
+    assert on_the_way and not any(os.path.exists(f.removeprefix("file://")) for f in on_the_way)
