@@ -19,20 +19,24 @@ def advert_properties(listings: DataFrame) -> DataFrame:
     NULL) and have descriptions with 0.8 or more of their distinct words in common; letter
     case is ignored.  Any chain of such rows is one property.
 
-    Equal descriptions are compared once, as one word set.  Ids are linked to their word sets and
-    word sets to similar ones, so neither copies nor hot blocks of them are ever paired row by row.
+    Equal descriptions are compared once, as one word set.  Similar word sets are linked, and the
+    word sets of an advert scraped with several; what is linked with nothing takes no part in following
+    the links.  Neither copies nor hot blocks of them are ever paired row by row.
     """
     words = F.array_except(F.array_distinct(F.split(F.lower("Description"), r"(?U)\s+")), F.array(F.lit("")))
     block = F.md5(F.to_json(F.struct(*SAME)))
     rows = listings.select("Id", block.alias("block"), F.sort_array(F.coalesce(words, F.array())).alias("words"))
-    # 'i' sorts before 't', so that the smallest node of a group is an Id.
     text = F.concat(F.lit("t"), F.md5(F.concat("block", F.array_join("words", " "))))
-    rows = rows.select(F.concat(F.lit("i"), "Id").alias("advert"), "block", "words", F.when(F.size("words") > 0, text).alias("set_id"))
+    # A text without words stands for its advert alone.
+    rows = rows.withColumn("set_id", F.when(F.size("words") > 0, text).otherwise(F.concat(F.lit("i"), "Id")))
     rows = stored(rows, "described-adverts")
-    sets = stored(rows.where("set_id is not null").groupBy("set_id", "block").agg(F.first("words").alias("words")), "descriptions")
-    of_text = rows.select(F.col("advert").alias("a"), F.coalesce("set_id", "advert").alias("b")).distinct()
-    groups = linked_groups(of_text.unionByName(similar_sets(sets)))
-    return groups.where("node < 't'").select(F.substr("node", F.lit(2)).alias("Id"), F.substr("leader", F.lit(2)).alias("property_id"))
+    sets = stored(rows.where(F.size("words") > 0).groupBy("set_id", "block").agg(F.first("words").alias("words")), "descriptions")
+    texts = stored(rows.where("Id is not null").select("Id", F.col("set_id").alias("node")).distinct(), "texts-of-adverts")
+    several = texts.groupBy("Id").agg(F.min("node").alias("a"), F.max("node").alias("last")).where("a != last")
+    same_advert = texts.join(several, "Id").where("node != a").select("a", F.col("node").alias("b"))
+    groups = linked_groups(same_advert.unionByName(similar_sets(sets, spanning=True)))
+    grouped = texts.join(groups, "node", "left").select("Id", F.coalesce("leader", "node").alias("leader")).distinct()
+    return grouped.join(grouped.groupBy("leader").agg(F.min("Id").alias("property_id")), "leader").select("Id", "property_id")
 
 
 def property_histories(listings: DataFrame, properties: DataFrame) -> DataFrame:

@@ -15,6 +15,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from advertflow import jobs
+from advertflow.operators import linking
 from advertflow.operators.linking import linked_groups, similar_sets
 from advertflow.operators.medians import lower_medians
 from advertflow.operators.nearby import nearest_places
@@ -66,6 +67,19 @@ def test_similar_sets_match_all_pairs(spark):
     assert found == alike and len(alike) > 20
 
 
+def test_spanning_links_stay_few_where_very_many_texts_are_alike(spark, monkeypatch):
+    monkeypatch.setattr(linking, "PART", 40)
+    common = [f"w{i}" for i in range(40)]
+    rows = [(f"{i:03}", block, [*common, f"{i}", f"{i % 7}x"]) for block in "xy" for i in range(150)] + [("far", "x", common[:20])]
+    sets = spark.createDataFrame([(block + i, block, words) for i, block, words in rows], "set_id string, block string, words array<string>")
+    every, few = ({(r.a, r.b) for r in similar_sets(sets, spanning).collect()} for spanning in (False, True))
+    assert len(every) == 150 * 149 and few < every
+    # Four or five parts of each block meet in pairs, each with fewer links than sets.
+    assert len(few) < 2 * 5 * 150
+    groups = linked_groups(spark.createDataFrame(sorted(few), "a string, b string")).groupBy("leader").count().collect()
+    assert sorted(map(tuple, groups)) == [("x000", 150), ("y000", 150)]
+
+
 def test_linked_groups_follow_long_chains(spark):
     chain = [f"{i:03}" for i in range(90)]
     random.Random(1).shuffle(chain)
