@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -21,3 +22,15 @@ def lower_medians(df: DataFrame, keys: Sequence[str], value: str, weight: Column
     middle = F.floor((F.col("n") + 1) / 2)
     ranked = counts.withColumns({"__up_to": up_to, "n": n})
     return ranked.where((F.col("__up_to") >= middle) & (F.col("__up_to") - F.col("__count") < middle)).select(*keys, "n", "median")
+
+
+def lower_medians_of_runs(group: np.ndarray, weight: np.ndarray, groups: int) -> tuple[np.ndarray, np.ndarray]:
+    """``lower_medians`` of rows that a task holds sorted by ``group`` (0 to ``groups`` - 1) and value.
+
+    Returns each group's number of rows ``n``, counted by ``weight``, and the position of its median row; for
+    an empty group the position means nothing.
+    """
+    up_to = np.append(0, np.cumsum(weight))
+    bounds = np.searchsorted(group, np.arange(groups + 1))
+    n = np.diff(up_to[bounds])
+    return n, np.searchsorted(up_to[1:], up_to[bounds[:-1]] + (n + 1) // 2)

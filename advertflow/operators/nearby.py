@@ -6,6 +6,7 @@ large everywhere and there are no seams at poles or the date line.
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,6 +20,13 @@ def distance_km(lon_a: Column, lat_a: Column, lon_b: Column, lat_b: Column) -> C
     return 2 * EARTH_KM * F.asin(F.sqrt(F.least(h, F.lit(1.0))))
 
 
+def kilometres(lon_a: np.ndarray, lat_a: np.ndarray, lon_b: np.ndarray, lat_b: np.ndarray) -> np.ndarray:
+    """``distance_km`` of pairs of places that a task holds as arrays."""
+    lon_a, lat_a, lon_b, lat_b = map(np.radians, (lon_a, lat_a, lon_b, lat_b))
+    h = np.sin((lat_b - lat_a) / 2) ** 2 + np.cos(lat_a) * np.cos(lat_b) * np.sin((lon_b - lon_a) / 2) ** 2
+    return 2 * EARTH_KM * np.arcsin(np.sqrt(np.minimum(h, 1.0)))
+
+
 def placed(lon: str = "Longitude", lat: str = "Latitude") -> Column:
     """Whether a row has both coordinates."""
     known = lambda c: F.col(c).isNotNull() & ~F.isnan(c)

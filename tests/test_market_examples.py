@@ -105,6 +105,19 @@ def test_a_property_is_followed_across_reposts_and_portals(spark, rules):
     assert tuple(first) == ("t0001", 2, 2, DAY("2021-05-05"), DAY("2021-05-05"), Decimal(20000), Decimal(18000))
 
 
+@pytest.mark.parametrize("part", [20_000, 7])
+def test_comparable_prices_shuffle_adverts_and_no_pairs(spark, monkeypatch, part):
+    monkeypatch.setattr(neighbourhood, "_PART", part)
+    rows = [flat(f"p{i:02}", ppm2=100 + i) for i in range(40)]
+    found = neighbourhood.comparable_prices(clean(spark, rows))
+    got = {r.Id: (r.comparables, r.median_ppm2) for r in found.collect()}
+    # Of 39 others the 20th: one further for adverts up to that price.
+    assert got == {f"p{i:02}": (39, 120 if i < 20 else 119) for i in range(40)}
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    # The only join adds the number of parts of dense cells.
+    assert plan.count("Join ") == 1 and "Window" not in plan
+
+
 def test_comparable_prices_with_most_adverts_in_one_place(spark):
     rng = random.Random(6)
     rows = [flat(f"c{i}", f"202{i % 3}-05-{1 + i % 28:02}", rng.randrange(90, 130), rng.randrange(40, 70)) for i in range(150)]
