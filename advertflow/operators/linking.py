@@ -23,8 +23,8 @@ def similar_sets(sets: DataFrame, spanning: bool = False) -> DataFrame:
     Words are told apart by 64-bit hashes.  All sets of a block are compared where they lie
     together, so only they and the pairs found are shuffled, never pairs that might be alike.
 
-    With ``spanning``, pairs that join nothing new to what other pairs already connect are left
-    out: the groups are the same, with fewer pairs than sets in every comparison, however many sets are alike.
+    With ``spanning``, the sets that any chain of such pairs connects within a comparison are returned as pairs of
+    one of them with every other: the groups are the same, with fewer pairs than sets, however many sets are alike.
     """
     hashed = sets.where(F.size("words") > 0).select("set_id", "block", F.transform("words", lambda w: F.xxhash64(w)).alias("words"))
     # At most one row for every PART sets.
@@ -90,7 +90,9 @@ def _alike(cell: pa.Table, spanning: bool) -> pa.Table:
             for a, b in zip(left[x[real]].tolist(), right[y[real]].tolist()):
                 if group[a] != group[b]:
                     group[group == group[b]] = group[a]
-                    pairs.append((a, b))
+    if spanning:
+        _, first, of = np.unique(group, return_index=True, return_inverse=True)
+        pairs = [(a, b) for b, a in enumerate(first[of].tolist()) if a != b]
     ids = cell["set_id"].to_pylist()
     ordered = [sorted((ids[a], ids[b])) for a, b in pairs]
     return pa.table({"a": pa.array([a for a, _ in ordered], pa.string()), "b": pa.array([b for _, b in ordered], pa.string())})
