@@ -12,10 +12,13 @@ copies cost nothing beyond their own row:
    classes is posted in both.
 2. *Pivots.*  Every region's smallest set is its pivot; all members are
    compared with it, and those within reach form its cell, already connected.
-3. *Boundary sets.*  Regions that still hold several components are joined
-   again: every set with its nearest of another component, then all that are
-   left.  Members are compared in blocks of bounded size wherever the triangle inequality over part digests leaves a link possible.
-4. Every remaining pair is verified on the full sets.
+3. *Boundary sets.*  In regions that still hold several components, members are
+   compared in blocks of bounded size wherever the triangle inequality over part
+   digests leaves a link between components possible.  Sets that such possible links
+   connect form one group, whatever the number of regions they share.
+4. Pairs with a pivot are verified on the full sets.  So are those of a group, which
+   meet in one place; only links that join two components leave it, so a group
+   yields fewer rows than it has sets, not one for every pair.
 
 For sets of under 128 shingles the parts are single shingles, the rarest fifth,
 of which linked sets share at least one; so a passage that many documents quote
@@ -43,6 +46,8 @@ SMALL = 128
 GROWTH = 1.6
 BLOCK = 1000
 FINE = 4
+#: A block of a group's full sets holds about this many shingles at most.
+BLOCK_SHINGLES = 1_000_000
 #: Shingles are counted by this many hash slots, however many there are.
 SLOTS = 1 << 18
 #: The lowest bits of a signature name its size class.
@@ -187,38 +192,40 @@ def _differ(pairs: DataFrame, digests: DataFrame) -> DataFrame:
     return pairs.join(side("a"), ["class", "a"]).join(side("b"), ["class", "b"]).mapInPandas(keep, "a bigint, b bigint").distinct()
 
 
-def _boundary(frames: Iterator[pd.DataFrame], nearest: bool) -> Iterator[pd.DataFrame]:
-    """Pairs of different components in the same cell that may be linked, or only each set's nearest; rows come sorted by cell."""
+def _boundary(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Pairs that connect all sets of a cell with possible links between components; rows come sorted by cell."""
     rest = None
     for frame in frames:
         frame = frame if rest is None else pd.concat([rest, frame], ignore_index=True)
         cell = frame["cell"].to_numpy()
         cuts = np.flatnonzero(cell[1:] != cell[:-1]) + 1
         rest = frame.iloc[cuts[-1] if len(cuts) else 0 :]
-        yield _cells(frame, [0, *cuts.tolist()], nearest)
+        yield _cells(frame, [0, *cuts.tolist()])
     if rest is not None:
-        yield _cells(rest.reset_index(drop=True), [0, len(rest)], nearest)
+        yield _cells(rest.reset_index(drop=True), [0, len(rest)])
 
 
-def _cells(frame: pd.DataFrame, cuts: list[int], nearest: bool) -> pd.DataFrame:
-    nodes, sizes, components, sides, posts = (frame[c].to_numpy() for c in ("node", "n", "component", "side", "post"))
-    digests, found = frame["digest"].tolist(), [np.zeros((0, 3), np.int64)]
+def _cells(frame: pd.DataFrame, cuts: list[int]) -> pd.DataFrame:
+    nodes, sizes, components, sides = (frame[c].to_numpy() for c in ("node", "n", "component", "side"))
+    digests, found = frame["digest"].tolist(), [np.zeros((0, 2), np.int64)]
     for a, b in zip(cuts, cuts[1:]):
         parts = np.frombuffer(b"".join(digests[a:b]), np.uint8).reshape(b - a, -1)
         right = np.flatnonzero(sides[a:b] == 1)
+        # a block that meets itself has every set on both sides
+        group = np.unique(nodes[a:b], return_inverse=True)[1]
         for i in np.flatnonzero(sides[a:b] == 0):
             others = right[components[a:b][right] != components[a + i]]
-            differ = _differing(parts[others], parts[i])
-            possible = differ * 9 <= sizes[a:b][others] + sizes[a + i]
-            near = others[possible]
-            if nearest and len(near):
-                near = near[[np.argmin(differ[possible])]]
-            found.append(np.stack([np.full(len(near), nodes[a + i]), nodes[a:b][near], posts[a:b][near]], 1))
-    return pd.DataFrame(np.concatenate(found), columns=["a", "b", "post"])
+            others = others[group[others] != group[i]]
+            near = others[_differing(parts[others], parts[i]) * 9 <= sizes[a:b][others] + sizes[a + i]]
+            if len(near):
+                joined, first = np.unique(group[near], return_index=True)
+                found.append(np.stack([np.full(len(first), nodes[a + i]), nodes[a:b][near[first]]], 1))
+                group[np.isin(group, joined)] = group[i]
+    return pd.DataFrame(np.concatenate(found), columns=["a", "b"])
 
 
-def _blocks(regions: DataFrame, digests: DataFrame, cells: DataFrame, nearest: bool) -> DataFrame:
-    """Possible links ``(a, b)`` between components ``cells`` inside the regions that hold several, with the region's ``post``.
+def _blocks(regions: DataFrame, digests: DataFrame, cells: DataFrame) -> DataFrame:
+    """Possible links ``(a, b)`` between components ``cells`` inside the regions that hold several, as many as connect their sets.
 
     A region's members are dealt to blocks, components of over ``BLOCK``
     members to blocks of their own; two blocks meet unless both lie within the
@@ -242,9 +249,48 @@ def _blocks(regions: DataFrame, digests: DataFrame, cells: DataFrame, nearest: b
     cells = cells.select("class", "post", F.col("block").alias("i"), F.col("block_2").alias("j"), "s.side", F.col("s.of").alias("block"))
     rows = members.join(cells, ["class", "post", "block"]).join(digests, ["class", "node"])
     rows = rows.select(F.struct("class", "post", "i", "j").alias("key"), "side", "node", "n", "component", "digest")
-    rows = rows.repartition("key").sortWithinPartitions("key").select(F.xxhash64("key").alias("cell"), "key.post", "side", "node", "n", "component", "digest")
-    found = rows.mapInPandas(lambda frames: _boundary(frames, nearest), "a bigint, b bigint, post bigint")
-    return found.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), "post")
+    rows = rows.repartition("key").sortWithinPartitions("key", "node").select(F.xxhash64("key").alias("cell"), "side", "node", "n", "component", "digest")
+    return rows.mapInPandas(_boundary, "a bigint, b bigint").distinct()
+
+
+def _joining(sets: pd.DataFrame) -> pd.DataFrame:
+    """Links ``(a, b)`` that join the components of a group's sets as far as any link does; two blocks are only compared with each other."""
+    nodes, blocks, components = sets["node"].to_numpy(), sets["block"].to_numpy(), sets["component"].to_numpy().copy()
+    shingles = [s.view(np.uint64) for s in sets["shingles"]]
+    sizes = np.array([len(s) for s in shingles])
+    # a byte for each field of hashed shingles: sets differ in at least as many shingles as fields
+    fields = np.zeros((len(sets), int(sizes.mean()) + 1), np.uint8)
+    for row, s in zip(fields, shingles):
+        np.add.at(row, (words.mix(s) % np.uint64(len(row))).astype(np.int64), (s >> np.uint64(56)).astype(np.uint8))
+    two, found = blocks.min() != blocks.max(), [np.zeros((0, 2), np.int64)]
+    for i, own in enumerate(shingles):
+        others = i + 1 + np.flatnonzero((components[i + 1 :] != components[i]) & ((blocks[i + 1 :] != blocks[i]) | (not two)))
+        both = sizes[others] + sizes[i]
+        possible = np.count_nonzero(fields[others] != fields[i], axis=1) * 9 <= both
+        others, both = others[possible], both[possible]
+        if not len(others):
+            continue
+        theirs = np.concatenate([shingles[o] for o in others])
+        shared = own[np.minimum(np.searchsorted(own, theirs), len(own) - 1)] == theirs
+        common = np.add.reduceat(shared.astype(np.int64), np.cumsum(sizes[others]) - sizes[others])
+        linked = others[common * 9 >= both * 4]
+        joined, first = np.unique(components[linked], return_index=True)
+        found.append(np.stack([np.full(len(first), nodes[i]), nodes[linked[first]]], 1))
+        components[np.isin(components, joined)] = components[i]
+    return pd.DataFrame(np.concatenate(found), columns=["a", "b"])
+
+
+def _between(possible: DataFrame, cells: DataFrame, docs: DataFrame, documents: DataFrame) -> DataFrame:
+    """The links ``(a, b)`` that join components ``cells``, found on the full sets of each group that ``possible`` connects."""
+    groups = connected_components(possible).withColumnRenamed("component", "group")
+    texts = _texts(groups.select("node"), docs, documents)
+    sets = stored(texts.mapInArrow(_sets, "node bigint, shingles array<bigint>").dropDuplicates(["node"]).join(groups, "node"), "sets")
+    blocks = F.greatest(F.sum(F.size("shingles")) / BLOCK_SHINGLES, F.count("*") / (4 * BLOCK))
+    blocks = sets.groupBy("group").agg(F.ceil(blocks).alias("blocks"))
+    members = sets.join(blocks, "group").join(cells, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    members = members.withColumn("block", F.pmod(F.xxhash64("node"), "blocks")).withColumn("other", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1)))
+    members = members.select("group", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"), "block", "node", "component", "shingles")
+    return members.groupBy("group", "i", "j").applyInPandas(_joining, "a bigint, b bigint")
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -275,14 +321,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     links = settled(lambda: _verified(near, docs, documents), "links")
     cells = connected_components(links)
 
-    # first each boundary set's nearest candidate, which joins most cells; then every pair still open, in the regions that had candidates
-    for nearest in (True, False):
-        possible = stored(_blocks(regions, digests, cells, nearest), "boundary-pairs")
-        regions = regions.join(possible.select("post").distinct(), "post", "left_semi")
-        rest = stored(possible.select("a", "b").distinct().join(near, ["a", "b"], "left_anti"), "open-pairs")
-        near = near.unionByName(rest)
-        links = links.unionByName(settled(lambda: _verified(rest, docs, documents), "links"))
-        cells = connected_components(links)
+    possible = stored(_blocks(regions, digests, cells), "boundary-pairs")
+    cells = connected_components(links.unionByName(settled(lambda: _between(possible, cells, docs, documents), "links")))
 
     labelled = documents.join(cells, "node", "left").withColumn("component", F.coalesce("component", "node"))
     labelled = labelled.withColumn("doc_id", F.nullif("doc_id", F.lit(-(2**63))))

@@ -51,6 +51,30 @@ def test_near_duplicates_match_all_pairs(spark):
     assert found == {i: (len(s), component[i]) for i, s in enumerate(sets)}
 
 
+def test_near_duplicates_list_no_pairs_of_a_large_group_that_almost_links(spark, monkeypatch):
+    words, texts = sentence(1, 84), []
+    for own in range(40):  # any two of them share 70 of 90 shingles
+        texts.append(" ".join([*words[:20], f"a{own}", *words[21:50], f"b{own}", *words[51:]]))
+    texts.append(texts[7] + " end")
+    rows = {}
+
+    def counted(df, name):
+        table = shared(df, name)
+        rows[name] = max(rows.get(name, 0), table.count())
+        return table
+
+    shared = shingle_join.stored
+    monkeypatch.setattr(shingle_join, "stored", counted)
+    found = {r.doc_id: r.component_id for r in shingle_join.near_duplicates(documents(spark, texts)).collect()}
+    assert found == {i: i for i in range(40)} | {40: 7}
+    assert 0 < rows["boundary-pairs"] < 2 * len(texts)
+
+
+def test_sets_of_a_group_meet_across_blocks(spark, monkeypatch):
+    monkeypatch.setattr(shingle_join, "BLOCK_SHINGLES", 300)
+    test_near_duplicates_match_all_pairs(spark)
+
+
 def test_quality_tables_learn_and_score_any_text(spark):
     texts = [" ".join(sentence(i, 40)) + ("" if i % 2 else " !!! ### |") * 8 for i in range(80)] + [None, ""]
     docs = documents(spark, texts)
